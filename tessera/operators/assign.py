@@ -109,14 +109,28 @@ def score_pairs(
             f"{len(anchors)} anchors exceed the literal limit of {MAX_LITERAL_ANCHORS}; "
             "split the anchor set and score each part"
         )
-    cols = [
-        F.struct(
-            F.lit(aid).cast(anchor_type).alias(anchor_col),
-            metric(point_vec, _literal_vec(vec, sparse, point_vec)).alias(value_col),
-        )
-        for aid, vec in anchors
-    ]
-    if not cols:
+    if not anchors:
         empty = F.array().cast(f"array<struct<{anchor_col}:{anchor_type},{value_col}:double>>")
         return points.select(*keep, F.inline(empty))
-    return points.select(*keep, F.inline(F.array(*cols)))
+    dims = 0 if sparse else len(anchors[0][1])
+    if sparse or len(anchors) * max(dims, 1) <= UNROLL_LIMIT:
+        cols = [
+            F.struct(
+                F.lit(aid).cast(anchor_type).alias(anchor_col),
+                metric(point_vec, _literal_vec(vec, sparse, point_vec)).alias(value_col),
+            )
+            for aid, vec in anchors
+        ]
+        return points.select(*keep, F.inline(F.array(*cols)))
+    # Many anchors: one array literal of anchor vectors, scored by a higher-order
+    # function, so the plan holds one constant instead of anchors × dims terms.
+    point = point_vec if isinstance(point_vec, ArrayVec) else ArrayVec(F.array(*point_vec.elems))
+    ids = F.lit([aid for aid, _ in anchors]).cast(f"array<{anchor_type}>")
+    vecs = F.lit([[float(v) for v in vec] for _, vec in anchors])
+    scored = F.transform(
+        F.sequence(F.lit(0), F.lit(len(anchors) - 1)),
+        lambda i: F.struct(
+            F.get(ids, i).alias(anchor_col), metric(point, ArrayVec(F.get(vecs, i))).alias(value_col)
+        ),
+    )
+    return points.select(*keep, F.inline(scored))

@@ -101,11 +101,16 @@ def history_frame(spark: SparkSession, fit: lloyd.Fit) -> DataFrame:
 
 
 def labelled_points(points: DataFrame, fit: lloyd.Fit, keep: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """Every point with its final cluster and that cluster's mean from the last round."""
+    """Every point with its final cluster and that cluster's mean from the last round.
+
+    ``keep`` names columns of ``points`` carried through; ``names`` name the
+    coordinates (``center_<name>`` for the centre).
+    """
     space = fit.space
     cid, _, dims = lloyd.label_columns(space, fit.assign_centers, fit.relabel, fit.centers, fit.metric)
+    projected = space.project(points, keep=[*keep, "features"])
     f = F.col("features")
-    return points.select(
+    return projected.select(
         *keep,
         *[f.getItem(i).alias(n) for i, n in enumerate(names)],
         cid.alias("cluster_id"),
