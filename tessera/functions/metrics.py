@@ -25,6 +25,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tessera.functions import expr as E
 from tessera.functions.vectors import Vec
 
 # Earth radius in metres used by the great-circle metric.
@@ -34,7 +35,7 @@ Metric = Callable[[Vec, Vec], Column]
 
 
 def euclidean(a: Vec, b: Vec) -> Column:
-    return F.sqrt(a.fold(b, lambda x, y: (y - x) * (y - x)))
+    return E.sqrt(a.fold(b, lambda x, y: (y - x) * (y - x)))
 
 
 def squared_euclidean(a: Vec, b: Vec) -> Column:
@@ -42,37 +43,37 @@ def squared_euclidean(a: Vec, b: Vec) -> Column:
 
 
 def manhattan(a: Vec, b: Vec) -> Column:
-    return a.fold(b, lambda x, y: F.abs(x - y))
+    return a.fold(b, lambda x, y: E.abs_(x - y))
 
 
 def cosine(a: Vec, b: Vec) -> Column:
     dot = a.fold(b, lambda x, y: x * y)
-    den = F.greatest(F.sqrt(a.sumsq()) * F.sqrt(b.sumsq()), dot)
-    return F.when(den == 0, F.lit(1.0)).otherwise(F.lit(1.0) - dot / den)
+    den = E.greatest(E.sqrt(a.sumsq()) * E.sqrt(b.sumsq()), dot)
+    return E.when(den == 0, 1.0, 1.0 - dot / den)
 
 
 def tanimoto(a: Vec, b: Vec) -> Column:
     dot = a.fold(b, lambda x, y: x * y)
     den = a.sumsq() + b.sumsq() - dot
-    return F.when(den == 0, F.lit(None).cast("double")).otherwise(F.lit(1.0) - dot / den)
+    return E.when(den == 0, None, 1.0 - dot / den)
 
 
 def zero(a: Vec, b: Vec) -> Column:
-    return F.lit(0.0)
+    return 0.0 if a.is_sql() else F.lit(0.0)
 
 
-def radians(deg: Column) -> Column:
+def radians(deg):
     """Degrees to radians written as ``x / 180 * pi``."""
-    return deg / F.lit(180.0) * F.lit(math.pi)
+    return deg / 180.0 * math.pi
 
 
-def great_circle_metres(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+def great_circle_metres(lat1, lon1, lat2, lon2):
     """Metres between two (lat, lon) points in degrees, spherical law of cosines."""
     p1, p2 = radians(lat1), radians(lat2)
     l1, l2 = radians(lon1), radians(lon2)
-    c = F.sin(p1) * F.sin(p2) + F.cos(p1) * F.cos(p2) * F.cos(l1 - l2)
-    clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), c))
-    return F.lit(EARTH_RADIUS_M) * F.acos(clamped)
+    c = E.sin(p1) * E.sin(p2) + E.cos(p1) * E.cos(p2) * E.cos(l1 - l2)
+    clamped = E.greatest(-1.0, E.least(1.0, c))
+    return EARTH_RADIUS_M * E.acos(clamped)
 
 
 def great_circle_lonlat(a: Vec, b: Vec) -> Column:
@@ -114,6 +115,6 @@ def similarity(metric: Metric) -> Metric:
     """``1 - distance`` for any metric; not bounded to [0, 1]."""
 
     def sim(a: Vec, b: Vec) -> Column:
-        return F.lit(1.0) - metric(a, b)
+        return 1.0 - metric(a, b)
 
     return sim

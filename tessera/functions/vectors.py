@@ -23,6 +23,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tessera.functions.expr import SqlExpr, column, double_literal
+
 Pairwise = Callable[[Column, Column], Column]
 
 
@@ -33,6 +35,9 @@ def _add(a: Column, b: Column) -> Column:
 class Vec:
     """A vector expression: supports element-wise folds with another vector."""
 
+    def is_sql(self) -> bool:
+        return False
+
     def fold(self, other: "Vec", f: Pairwise) -> Column:
         raise NotImplementedError
 
@@ -57,6 +62,18 @@ class Unrolled(Vec):
     def literal(cls, values: Sequence[float]) -> "Unrolled":
         return cls([F.lit(float(v)) for v in values])
 
+    @classmethod
+    def sql_columns(cls, names: Sequence[str]) -> "Unrolled":
+        """Named columns as SQL text (see :mod:`tessera.functions.expr`)."""
+        return cls([column(n) for n in names])
+
+    @classmethod
+    def sql_literal(cls, values: Sequence[float]) -> "Unrolled":
+        return cls([SqlExpr(double_literal(v)) for v in values])
+
+    def is_sql(self) -> bool:
+        return any(isinstance(e, SqlExpr) for e in self.elems)
+
     def fold(self, other: Vec, f: Pairwise) -> Column:
         if not isinstance(other, Unrolled):
             raise TypeError("an unrolled vector folds only with another unrolled vector")

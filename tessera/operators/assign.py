@@ -16,12 +16,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions import expr as E
 from tessera.functions.metrics import Metric
 from tessera.functions.vectors import ArrayVec, MapVec, Unrolled, Vec, literal_map
 
 # Above this many centre coordinates the unrolled argmin expression is replaced by a
-# higher-order function over one literal array, which keeps generated code small.
-UNROLL_LIMIT = 4096
+# higher-order function over one literal array, which keeps generated code small
+# and identical from round to round.
+UNROLL_LIMIT = 256
 
 # Largest anchor set embedded in a plan as literals.
 MAX_LITERAL_ANCHORS = 50_000
@@ -38,27 +40,37 @@ def nearest(point: Vec, centers: Sequence, metric: Metric, sparse: bool = False)
     """``struct<distance double, cluster_id int>`` of the nearest centre.
 
     ``centers`` holds model-sized vectors: lists of floats, or dicts for sparse
-    centres.  Ids are positions in ``centers``.
+    centres.  Ids are positions in ``centers``.  When ``point`` is written as SQL
+    text (:meth:`Unrolled.sql_columns`) the whole argmin is sent to the JVM as one
+    expression string.
     """
     if not centers:
         raise ValueError("no centres to assign to")
     dims = 0 if sparse else len(centers[0])
     unrolled = sparse or len(centers) * max(dims, 1) <= UNROLL_LIMIT
+    if unrolled and point.is_sql():
+        cands = []
+        for j, c in enumerate(centers):
+            d = E.sql(metric(point, Unrolled.sql_literal(c)))
+            cands.append(f"named_struct('distance', coalesce({d}, double('Infinity')), 'cluster_id', {j})")
+        text = cands[0] if len(cands) == 1 else f"least({', '.join(cands)})"
+        return F.expr(text)
+    if point.is_sql():
+        point = Unrolled([E.to_column(e) for e in point.elems])
     if unrolled or not isinstance(point, Unrolled):
         cands = [
-            _candidate(metric(point, _literal_vec(c, sparse, point)), j)
+            _candidate(E.to_column(metric(point, _literal_vec(c, sparse, point))), j)
             for j, c in enumerate(centers)
         ]
         return cands[0] if len(cands) == 1 else F.least(*cands)
     # Large models: one literal array of centres folded by higher-order functions.
     array_point = ArrayVec(F.array(*point.elems))
-    table = F.array(
-        *[
-            F.struct(F.lit(j).cast("int").alias("id"), F.array(*[F.lit(float(v)) for v in c]).alias("v"))
-            for j, c in enumerate(centers)
-        ]
+    rows = ", ".join(
+        f"named_struct('id', {j}, 'v', array({', '.join(E.double_literal(v) for v in c)}))"
+        for j, c in enumerate(centers)
     )
-    scored = F.transform(table, lambda c: _candidate_col(metric(array_point, ArrayVec(c["v"])), c["id"]))
+    table = F.expr(f"array({rows})")
+    scored = F.transform(table, lambda c: _candidate_col(E.to_column(metric(array_point, ArrayVec(c["v"]))), c["id"]))
     return F.array_min(scored)
 
 
@@ -117,7 +129,7 @@ def score_pairs(
         cols = [
             F.struct(
                 F.lit(aid).cast(anchor_type).alias(anchor_col),
-                metric(point_vec, _literal_vec(vec, sparse, point_vec)).alias(value_col),
+                E.to_column(metric(point_vec, _literal_vec(vec, sparse, point_vec))).alias(value_col),
             )
             for aid, vec in anchors
         ]
@@ -130,7 +142,7 @@ def score_pairs(
     scored = F.transform(
         F.sequence(F.lit(0), F.lit(len(anchors) - 1)),
         lambda i: F.struct(
-            F.get(ids, i).alias(anchor_col), metric(point, ArrayVec(F.get(vecs, i))).alias(value_col)
+            F.get(ids, i).alias(anchor_col), E.to_column(metric(point, ArrayVec(F.get(vecs, i)))).alias(value_col)
         ),
     )
     return points.select(*keep, F.inline(scored))

@@ -68,7 +68,7 @@ class DenseSpace:
         return df.select(*keep, *[arr.getItem(i).alias(c) for i, c in enumerate(self.cols)])
 
     def point(self) -> Vec:
-        return Unrolled([F.col(c) for c in self.cols])
+        return Unrolled.sql_columns(self.cols)
 
     def sums(self) -> list[Column]:
         return [F.sum(c).alias(f"_s{i}") for i, c in enumerate(self.cols)]
