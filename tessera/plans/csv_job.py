@@ -242,3 +242,14 @@ def clustering_k_stride_sweep(
         cached.unpersist()
     schema = "k int, stride int, n_points bigint, n_clusters int, iterations int, converged boolean, sse double"
     return spark.createDataFrame(rows, schema)
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statement over the same table (registered as a view under its name).
+
+STRIDE_SAMPLE_SQL = """
+WITH d AS (SELECT DISTINCT source_file, line_no, line FROM trip_lines),
+l AS (SELECT * FROM d WHERE line_no <> 0 AND regexp_replace(line, '\\r$', '') <> ''),
+n AS (SELECT source_file, line_no, row_number() OVER (ORDER BY source_file, line_no) - 1 AS ordinal FROM l)
+SELECT source_file, line_no, ordinal FROM n WHERE ordinal % 100 = 0
+"""

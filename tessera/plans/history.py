@@ -196,3 +196,52 @@ def resume_clustering_after_stop(spark: SparkSession, data_dir: str) -> DataFram
     points = pickup_points(trips(spark, data_dir))
     path = join_path(job_dir(spark, "resumed_rounds"), "history")
     return resume_runs(spark, history, configs, points, path)
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the same tables (registered as views under their names).
+
+_COMPLETE_ROUNDS = """
+WITH r AS (SELECT DISTINCT * FROM saved_rounds),
+st AS (SELECT run_id, iteration, count(DISTINCT cluster_id) AS n_rows, max(n_clusters) AS nc
+       FROM r GROUP BY run_id, iteration),
+c AS (SELECT DISTINCT r.run_id, r.iteration, r.cluster_id, r.center
+      FROM r JOIN st USING (run_id, iteration) WHERE st.n_rows = st.nc)
+"""
+
+CENTROID_SHIFT_SQL = _COMPLETE_ROUNDS + """
+SELECT a.run_id, a.iteration, a.cluster_id,
+       sqrt(list_sum(list_transform(range(1, len(a.center) + 1), lambda i: abs(a.center[i] - b.center[i])))) AS shift
+FROM c a JOIN c b ON a.run_id = b.run_id AND a.iteration = b.iteration + 1 AND a.cluster_id = b.cluster_id
+"""
+
+MOVED_COUNT_SQL = _COMPLETE_ROUNDS + """,
+s AS (
+  SELECT a.run_id, a.iteration,
+         sqrt(list_sum(list_transform(range(1, len(a.center) + 1), lambda i: abs(a.center[i] - b.center[i])))) AS shift
+  FROM c a JOIN c b ON a.run_id = b.run_id AND a.iteration = b.iteration + 1 AND a.cluster_id = b.cluster_id
+),
+pairs AS (
+  SELECT DISTINCT a.run_id, a.iteration FROM c a JOIN c b ON a.run_id = b.run_id AND a.iteration = b.iteration + 1
+)
+SELECT p.run_id, p.iteration, count(s.shift) FILTER (WHERE s.shift > 0 OR isnan(s.shift)) AS n_moved
+FROM pairs p LEFT JOIN s USING (run_id, iteration)
+GROUP BY p.run_id, p.iteration
+"""
+
+KMEANS_MODEL_SCORING_SQL = _COMPLETE_ROUNDS + """,
+last AS (SELECT max(iteration) AS it FROM c WHERE run_id = 104),
+m AS (SELECT cluster_id, center FROM c WHERE run_id = 104 AND iteration = (SELECT it FROM last)),
+p AS (
+  SELECT row_number() OVER () AS rid, trip_id, pickup_lon, pickup_lat FROM taxi_trips
+  WHERE pickup_lon IS NOT NULL AND pickup_lat IS NOT NULL AND isfinite(pickup_lon) AND isfinite(pickup_lat)
+),
+d AS (
+  SELECT p.rid, p.trip_id, m.cluster_id,
+         sqrt((m.center[1] - p.pickup_lon) * (m.center[1] - p.pickup_lon)
+            + (m.center[2] - p.pickup_lat) * (m.center[2] - p.pickup_lat)) AS distance
+  FROM p, m
+)
+SELECT trip_id, cluster_id, distance FROM d
+QUALIFY row_number() OVER (PARTITION BY rid ORDER BY distance, cluster_id) = 1
+"""

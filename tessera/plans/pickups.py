@@ -438,3 +438,89 @@ def merge_partial_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
         "cluster_id", F.col("sum_0").alias("sum_lon"), F.col("sum_1").alias("sum_lat"), "n",
         F.col("mean_0").alias("mean_lon"), F.col("mean_1").alias("mean_lat"),
     )
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the same tables (registered as views under their names)
+# that state what the one-round queries return; tests compare the jobs with them.
+
+VALID_PICKUPS_SQL = """
+SELECT trip_id AS point_id, [pickup_lon, pickup_lat] AS features
+FROM taxi_trips
+WHERE pickup_lon IS NOT NULL AND pickup_lat IS NOT NULL AND isfinite(pickup_lon) AND isfinite(pickup_lat)
+"""
+
+PICKUP_BOUNDS_SQL = """
+WITH p AS (""" + VALID_PICKUPS_SQL + """)
+SELECT 0 AS dim, min(features[1]) AS lo, max(features[1]) AS hi FROM p
+UNION ALL
+SELECT 1 AS dim, min(features[2]) AS lo, max(features[2]) AS hi FROM p
+"""
+
+FLOORED_PICKUP_BOUNDS_SQL = """
+SELECT dim, lo, greatest(hi, 0.0) AS hi FROM (""" + PICKUP_BOUNDS_SQL + """)
+"""
+
+NEAREST_SEED_CENTRE_SQL = """
+WITH p AS (SELECT row_number() OVER () AS rid, * FROM (""" + VALID_PICKUPS_SQL + """)),
+s AS (SELECT DISTINCT cluster_id, center FROM centroid_seeds WHERE seed_set = 'pickup10'),
+d AS (
+  SELECT p.rid, p.point_id, p.features, s.cluster_id,
+         sqrt((s.center[1] - p.features[1]) * (s.center[1] - p.features[1])
+            + (s.center[2] - p.features[2]) * (s.center[2] - p.features[2])) AS distance
+  FROM p, s
+)
+SELECT rid, point_id, features, cluster_id, distance FROM d
+QUALIFY row_number() OVER (PARTITION BY rid ORDER BY distance, cluster_id) = 1
+"""
+
+NEAREST_CENTROID_SQL = """
+SELECT point_id AS trip_id, cluster_id, distance FROM (""" + NEAREST_SEED_CENTRE_SQL + """)
+"""
+
+CLUSTER_SIZES_SQL = """
+SELECT cluster_id, count(*) AS n_points FROM (""" + NEAREST_SEED_CENTRE_SQL + """) GROUP BY cluster_id
+"""
+
+CENTROID_MEANS_SQL = """
+SELECT cluster_id, avg(features[1]) AS mean_lon, avg(features[2]) AS mean_lat
+FROM (""" + NEAREST_SEED_CENTRE_SQL + """) GROUP BY cluster_id
+"""
+
+CLUSTER_MEMBERS_SQL = """
+SELECT cluster_id, list(point_id ORDER BY point_id) AS trip_ids
+FROM (""" + NEAREST_SEED_CENTRE_SQL + """) GROUP BY cluster_id
+"""
+
+COMPACT_CLUSTERS_SQL = """
+WITH m AS (
+  SELECT cluster_id AS old_cluster_id, avg(features[1]) AS center_lon, avg(features[2]) AS center_lat,
+         count(*) AS n_points
+  FROM (""" + NEAREST_SEED_CENTRE_SQL + """) GROUP BY cluster_id
+)
+SELECT CAST(row_number() OVER (ORDER BY old_cluster_id) - 1 AS INTEGER) AS cluster_id,
+       old_cluster_id, center_lon, center_lat, n_points
+FROM m
+"""
+
+LABEL_WITH_NEW_CENTROID_SQL = """
+WITH a AS (""" + NEAREST_SEED_CENTRE_SQL + """),
+c AS (""" + COMPACT_CLUSTERS_SQL + """)
+SELECT a.point_id AS trip_id, c.cluster_id, c.center_lon, c.center_lat
+FROM a JOIN c ON a.cluster_id = c.old_cluster_id
+"""
+
+KMEANS_STEP_SQL = """
+WITH c AS (""" + COMPACT_CLUSTERS_SQL + """),
+s AS (SELECT DISTINCT cluster_id, center FROM centroid_seeds WHERE seed_set = 'pickup10')
+SELECT c.cluster_id, c.old_cluster_id, c.center_lon, c.center_lat, c.n_points,
+       sqrt(abs(c.center_lon - s.center[1]) + abs(c.center_lat - s.center[2])) AS shift,
+       sqrt(abs(c.center_lon - s.center[1]) + abs(c.center_lat - s.center[2])) > 0 AS moved
+FROM c JOIN s ON c.old_cluster_id = s.cluster_id
+"""
+
+MERGED_PARTIAL_CENTROIDS_SQL = """
+SELECT cluster_id, sum(features[1]) AS sum_lon, sum(features[2]) AS sum_lat, count(*) AS n,
+       sum(features[1]) / count(*) AS mean_lon, sum(features[2]) / count(*) AS mean_lat
+FROM (""" + NEAREST_SEED_CENTRE_SQL + """) GROUP BY cluster_id
+"""

@@ -110,3 +110,67 @@ def late_trip_rows(spark: SparkSession, data_dir: str, late_after_s: int = 3600)
             F.max("s").alias("max_delay_s"),
         )
     )
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the same tables (registered as views under their names).
+
+_GC = """{r} * acos(greatest(-1.0, least(1.0,
+      sin({lat1} / 180.0 * pi()) * sin({lat2} / 180.0 * pi())
+    + cos({lat1} / 180.0 * pi()) * cos({lat2} / 180.0 * pi()) * cos({lon1} / 180.0 * pi() - {lon2} / 180.0 * pi()))))"""
+
+_VALID = (
+    "pickup_lon IS NOT NULL AND pickup_lat IS NOT NULL AND isfinite(pickup_lon) AND isfinite(pickup_lat)"
+)
+
+GREAT_CIRCLE_DISTANCES_SQL = f"""
+SELECT t.trip_id, a.place_id,
+       {_GC.format(r=6372797.560856, lat1='t.pickup_lat', lon1='t.pickup_lon', lat2='a.lat', lon2='a.lon')} AS metres
+FROM taxi_trips t, anchor_places a
+WHERE {_VALID} AND a.lat IS NOT NULL AND a.lon IS NOT NULL AND isfinite(a.lat) AND isfinite(a.lon)
+"""
+
+NEAREST_LANDMARK_SQL = f"""
+WITH t AS (SELECT row_number() OVER () AS rid, * FROM taxi_trips WHERE {_VALID}),
+d AS (
+  SELECT t.rid, t.trip_id, a.place_id,
+         {_GC.format(r=6372797.560856, lat1='t.pickup_lat', lon1='t.pickup_lon', lat2='a.lat', lon2='a.lon')} AS metres
+  FROM t, anchor_places a
+  WHERE a.lat IS NOT NULL AND a.lon IS NOT NULL AND isfinite(a.lat) AND isfinite(a.lon)
+)
+SELECT trip_id, place_id, metres FROM d
+QUALIFY row_number() OVER (PARTITION BY rid ORDER BY metres, place_id) = 1
+"""
+
+LANDMARK_CATCHMENT_SQL = """
+SELECT n.place_id, lower(trim(a.kind)) AS kind, count(*) AS n_pickups, avg(n.metres) AS mean_metres,
+       max(n.metres) AS max_metres
+FROM (""" + NEAREST_LANDMARK_SQL + """) n JOIN anchor_places a USING (place_id)
+GROUP BY n.place_id, a.kind
+"""
+
+PICKUP_DROPOFF_GREAT_CIRCLE_SQL = f"""
+SELECT trip_id,
+       {_GC.format(r=6372797.560856, lat1='pickup_lat', lon1='pickup_lon', lat2='dropoff_lat', lon2='dropoff_lon')} AS metres,
+       trip_distance
+FROM taxi_trips
+WHERE {_VALID} AND dropoff_lon IS NOT NULL AND dropoff_lat IS NOT NULL
+  AND isfinite(dropoff_lon) AND isfinite(dropoff_lat)
+"""
+
+REPEATED_TRIP_ROWS_SQL = """
+SELECT trip_id, count(*) AS n_rows, count(DISTINCT t) AS n_versions
+FROM taxi_trips t GROUP BY trip_id HAVING count(*) > 1
+"""
+
+LATE_TRIP_ROWS_SQL = """
+WITH d AS (
+  SELECT CAST(pickup_ts AS DATE) AS pickup_date,
+         epoch_us(ingested_at) - epoch_us(CASE WHEN dropoff_ts IS NULL THEN pickup_ts
+                                              ELSE greatest(pickup_ts, dropoff_ts) END) AS us
+  FROM taxi_trips
+)
+SELECT pickup_date, count(*) AS n_rows, count(*) FILTER (WHERE us > 3600000000) AS n_late,
+       CAST(floor(max(us) / 1000000.0) AS BIGINT) AS max_delay_s
+FROM d GROUP BY pickup_date
+"""

@@ -264,3 +264,68 @@ def seed_set_check(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_bad", "n_repeated",
         ((F.col("_ids") == F.col("n_centres")) & (F.col("_lo") == 0) & (F.col("_hi") == F.col("n_centres") - 1)).alias("ids_dense"),
     )
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the same tables (registered as views under their names).
+
+_VALID_VECTORS = """
+SELECT vec_id, features FROM trip_vectors
+WHERE features IS NOT NULL AND len(features) = 8
+  AND list_bool_and(list_transform(features, lambda x: x IS NOT NULL AND isfinite(x)))
+"""
+
+_PROFILE8 = "SELECT DISTINCT cluster_id, center FROM centroid_seeds WHERE seed_set = 'profile8'"
+
+
+def _pairs_sql(value: str) -> str:
+    return f"""
+SELECT v.vec_id, a.cluster_id, {value} AS distance
+FROM ({_VALID_VECTORS}) v, ({_PROFILE8}) a
+"""
+
+
+_FOLD = "list_sum(list_transform(range(1, 9), lambda i: {f}))"
+_DOT = _FOLD.format(f="v.features[i] * a.center[i]")
+_AA = _FOLD.format(f="v.features[i] * v.features[i]")
+_BB = _FOLD.format(f="a.center[i] * a.center[i]")
+
+EUCLIDEAN_DISTANCES_SQL = _pairs_sql(
+    "sqrt(" + _FOLD.format(f="(a.center[i] - v.features[i]) * (a.center[i] - v.features[i])") + ")"
+)
+MANHATTAN_DISTANCES_SQL = _pairs_sql(_FOLD.format(f="abs(v.features[i] - a.center[i])"))
+_COS_DEN = f"greatest(sqrt({_AA}) * sqrt({_BB}), {_DOT})"
+COSINE_DISTANCES_SQL = _pairs_sql(f"CASE WHEN {_COS_DEN} = 0 THEN 1.0 ELSE 1.0 - {_DOT} / {_COS_DEN} END")
+_TAN_DEN = f"({_AA} + {_BB} - {_DOT})"
+TANIMOTO_DISTANCES_SQL = _pairs_sql(f"CASE WHEN {_TAN_DEN} = 0 THEN NULL ELSE 1.0 - {_DOT} / {_TAN_DEN} END")
+
+ZONE_PROFILE_SIMILARITY_SQL = """
+WITH p AS (
+  SELECT zone_id, hourly_share AS h FROM zone_profiles
+  WHERE hourly_share IS NOT NULL AND len(hourly_share) = 24
+    AND list_bool_and(list_transform(hourly_share, lambda x: x IS NOT NULL AND isfinite(x)))
+),
+q AS (
+  SELECT a.zone_id AS zone_a, b.zone_id AS zone_b,
+         list_sum(list_transform(range(1, 25), lambda i: a.h[i] * b.h[i])) AS dot,
+         list_sum(list_transform(range(1, 25), lambda i: a.h[i] * a.h[i])) AS aa,
+         list_sum(list_transform(range(1, 25), lambda i: b.h[i] * b.h[i])) AS bb
+  FROM p a, p b WHERE a.zone_id <> b.zone_id
+)
+SELECT zone_a, zone_b,
+       1.0 - CASE WHEN greatest(sqrt(aa) * sqrt(bb), dot) = 0 THEN 1.0
+                  ELSE 1.0 - dot / greatest(sqrt(aa) * sqrt(bb), dot) END AS similarity
+FROM q
+"""
+
+PAIRWISE_CENTROID_DISTANCES_SQL = """
+WITH s AS (SELECT DISTINCT cluster_id, center FROM centroid_seeds WHERE seed_set = 'pickup10')
+SELECT a.cluster_id AS cluster_a, b.cluster_id AS cluster_b,
+       sqrt((b.center[1] - a.center[1]) * (b.center[1] - a.center[1])
+          + (b.center[2] - a.center[2]) * (b.center[2] - a.center[2])) AS euclidean,
+       6372797.560856 * acos(greatest(-1.0, least(1.0,
+          sin(a.center[2] / 180.0 * pi()) * sin(b.center[2] / 180.0 * pi())
+        + cos(a.center[2] / 180.0 * pi()) * cos(b.center[2] / 180.0 * pi())
+          * cos(a.center[1] / 180.0 * pi() - b.center[1] / 180.0 * pi())))) AS metres
+FROM s a, s b WHERE a.cluster_id <> b.cluster_id
+"""
