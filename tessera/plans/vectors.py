@@ -149,7 +149,7 @@ def zone_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_profile_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cosine similarity between the hourly profiles of every ordered pair of zones.
 
-    Zone profiles are a fixed-size reference table (one row per zone); its size is
+    Zone profiles are a fixed-size lookup table (one row per zone); its size is
     checked before the profiles are embedded as anchors.
     """
     profiles = zone_profiles(spark, data_dir)

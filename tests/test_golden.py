@@ -45,7 +45,7 @@ def test_max_iter_stops_and_labels_with_latest_means(spark):
     fit = lloyd.fit(pts, lloyd.DenseSpace(2), F1_INIT, max_iter=1)
     assert fit.iterations == 1 and not fit.converged
     labelled = lloyd.label(pts, fit, ["point_id"]).orderBy("point_id").collect()
-    # Round 1 put points 0..2 in cluster 0 with mean (2/3, 2/3).
+    # The first round put points 0..2 in cluster 0 with mean (2/3, 2/3).
     assert [r.cluster_id for r in labelled] == [0, 0, 0, 1, 1, 1, 1, 1]
     assert labelled[0]["_c0"] == pytest.approx(2 / 3)
 
