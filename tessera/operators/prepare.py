@@ -59,13 +59,17 @@ def validity_counts(points: DataFrame, dims: int | None = None) -> DataFrame:
     )
 
 
-def pickup_points(trips: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def pickup_points(trips: DataFrame, keep: Sequence[str] = (), strict: bool = False) -> DataFrame:
     """Valid pickups: ``point_id = trip_id`` and ``features = [pickup_lon, pickup_lat]``.
 
     Form, not plausibility, is checked: (0, 0) and out-of-range coordinates stay.
-    Repeated rows stay repeated.
+    Repeated rows stay repeated.  ``strict`` fails the job on the first row whose
+    pickup is missing or not finite instead of dropping it.
     """
     ok = is_finite(F.col("pickup_lon")) & is_finite(F.col("pickup_lat"))
+    if strict:
+        bad = F.concat(F.lit("invalid pickup in trip "), F.col("trip_id").cast("string"))
+        trips = trips.withColumn("pickup_lon", F.when(ok, F.col("pickup_lon")).otherwise(F.raise_error(bad)))
     return trips.where(ok).select(
         F.col("trip_id").alias("point_id"),
         F.array(F.col("pickup_lon"), F.col("pickup_lat")).alias("features"),
@@ -73,6 +77,14 @@ def pickup_points(trips: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def pickup_validity_counts(trips: DataFrame) -> DataFrame:
+    """One row: trip rows read, rows kept as pickups and rows dropped."""
+    ok = is_finite(F.col("pickup_lon")) & is_finite(F.col("pickup_lat"))
+    return trips.agg(
+        F.count(F.lit(1)).alias("rows_read"), F.count_if(ok).alias("rows_valid"), F.count_if(~ok).alias("rows_dropped")
+    )
+
+
 def bounds_row(points: DataFrame, dims: int) -> list[tuple[float, float]]:
     """Per-dimension (min, max) collected to the driver: ``dims`` pairs."""
     f = F.col("features")

@@ -19,9 +19,10 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.metrics import euclidean
 from tessera.operators import lloyd
 from tessera.operators.prepare import bounds_row, random_centers
 from tessera.plans.fitting import DEFAULT_K, DEFAULT_MAX_ITER, DEFAULT_SEED, labelled_points
@@ -107,25 +108,35 @@ def ingest_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass
 class Prepared:
-    """Valid points with ordinals, stored, plus the bounds of all of them."""
+    """Valid points with ordinals, stored, plus the bounds and line counts."""
 
     points: DataFrame
     bounds: list[tuple[float, float]]
     out_dir: str
+    counts: dict
 
 
 def prepare_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> Prepared:
-    """Parse, validate, quarantine and store the points; bounds over all valid lines."""
+    """Parse, validate, quarantine and store the points; bounds over all valid lines.
+
+    Lines read and valid are counted by an observation on the write of the
+    points, so counting costs no extra pass over the lines.
+    """
     parsed = csv_lines.parsed_lines(lines, numbered=True)
     write_table(quarantine(parsed), join_path(out_dir, "quarantine"))
-    valid = csv_lines.line_points(parsed).select(
+    seen = Observation("csv_ingest")
+    observed = parsed.observe(
+        seen, F.count(F.lit(1)).alias("lines_read"), F.count_if(F.col("reason").isNull()).alias("lines_valid")
+    )
+    valid = csv_lines.line_points(observed).select(
         "source_file", "line_no", "ordinal", F.array("x", "y").alias("features")
     )
     points = stored(spark, valid, join_path(out_dir, "points"))
+    counts = dict(seen.get)
     bounds = bounds_row(points, 2)
     if any(lo is None for lo, _ in bounds):
         raise ValueError("no valid lines to cluster")
-    return Prepared(points, bounds, out_dir)
+    return Prepared(points, bounds, out_dir, counts)
 
 
 def write_rounds(spark: SparkSession, init: list, fit: lloyd.Fit, path: str) -> None:
@@ -151,6 +162,7 @@ def fit_lines(
     metric: str = "euclidean",
     store_rounds: bool = True,
     prepared_cache: DataFrame | None = None,
+    on_round=None,
 ) -> tuple[DataFrame, lloyd.Fit]:
     """Fit on the stride sample of prepared points; returns (sample, fit)."""
     if k < 1:
@@ -161,10 +173,10 @@ def fit_lines(
     init = random_centers(prep.bounds, k, seed)
     space = lloyd.DenseSpace(2)
     if prepared_cache is None:
-        fit = lloyd.fit(sample, space, init, metric=metric, tol=tol, max_iter=max_iter)
+        fit = lloyd.fit(sample, space, init, metric=metric, tol=tol, max_iter=max_iter, on_round=on_round)
     else:
         cached = prepared_cache.where(F.col("ordinal") % stride == 0)
-        fit = lloyd.fit_prepared(cached, space, init, metric=metric, tol=tol, max_iter=max_iter)
+        fit = lloyd.fit_prepared(cached, space, init, metric=metric, tol=tol, max_iter=max_iter, on_round=on_round)
     if store_rounds:
         write_rounds(spark, init, fit, join_path(prep.out_dir, f"centroids_k{k}_n{stride}"))
     return sample, fit
@@ -179,22 +191,49 @@ def cluster_lines(
     seed: int = DEFAULT_SEED,
     tol: float = 0.0,
     max_iter: int = DEFAULT_MAX_ITER,
+    snapshots: bool = False,
 ) -> DataFrame:
     """The whole CSV job; returns each sampled valid line with its final cluster.
 
-    Fails before reading anything when ``k`` or ``stride`` is below 1.
+    Fails before reading anything when ``k`` or ``stride`` is below 1.  Writes,
+    under ``out_dir``: the quarantine, the prepared points, the line counts
+    (``counts``: read, valid, sampled), the initial and per-round centres and,
+    with ``snapshots``, every round's full assignment partitioned by iteration.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     if stride < 1:
         raise ValueError("the stride must be at least 1")
     prep = prepare_lines(spark, lines, out_dir)
-    sample, fit = fit_lines(spark, prep, k, stride, seed, tol, max_iter)
+    hook = _snapshot_hook(prep, stride, join_path(out_dir, "snapshots")) if snapshots else None
+    sample, fit = fit_lines(spark, prep, k, stride, seed, tol, max_iter, on_round=hook)
+    counts = [(prep.counts["lines_read"], prep.counts["lines_valid"], fit.n_points)]
+    write_table(
+        spark.createDataFrame(counts, "lines_read bigint, lines_valid bigint, points_sampled bigint"),
+        join_path(out_dir, "counts"),
+    )
     labelled = labelled_points(sample, fit, ["source_file", "line_no"], ("x", "y"))
     result = labelled.select("source_file", "line_no", "x", "y", "cluster_id", "center_x", "center_y")
     return stored(spark, result, join_path(out_dir, "labelled_points"))
 
 
+def _snapshot_hook(prep: Prepared, stride: int, path: str):
+    """A round hook storing each round's assignment of the sample as partition ``iteration``."""
+    sample = prep.points.where(F.col("ordinal") % stride == 0)
+
+    def hook(record: lloyd.Round, assign_centers: list, relabel: list) -> None:
+        space = lloyd.DenseSpace(2)
+        cid, _, dims = lloyd.label_columns(space, assign_centers, relabel, record.centers, euclidean)
+        snap = space.project(sample, keep=["source_file", "line_no", "features"]).select(
+            F.lit(record.iteration).cast("int").alias("iteration"), "source_file", "line_no",
+            F.col("features").getItem(0).alias("x"), F.col("features").getItem(1).alias("y"),
+            cid.alias("cluster_id"), dims[0].alias("center_x"), dims[1].alias("center_y"),
+        )
+        write_table(snap, path, partition_by=["iteration"])
+
+    return hook
+
+
 def trip_csv_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw export lines to labelled pickup points (k = 10, stride 1, seed 42)."""
     return cluster_lines(spark, lines_of(spark, data_dir), job_dir(spark, "trip_csv_clustering"))

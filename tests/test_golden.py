@@ -191,3 +191,36 @@ def test_merged_partials_equal_the_direct_mean(spark):
     parts = spark.createDataFrame([(0, 2.0, 2.0, 3), (0, 2.0, 2.0, 1)], "cluster_id int, sum_0 double, sum_1 double, n long")
     row = clusters.merge_partials(parts, 2).first()
     assert (row.sum_0, row.n, row.mean_0, row.mean_1) == (4.0, 4, 1.0, 1.0)
+
+
+def test_csv_job_counts_and_snapshots(spark):
+    from tessera.plans.csv_job import cluster_lines
+    from tessera.workspace import job_dir
+
+    # Lines made up for the test: eight valid points and two bad lines.
+    rows = [("f", 0, "a,b,c,d,e,x,y")] + [
+        ("f", i + 1, f"{i},b,c,d,e,{x},{y}") for i, (x, y) in enumerate(F1_POINTS)
+    ] + [("f", 9, "8,b,c,d,e,,1"), ("f", 10, "9,b")]
+    out = job_dir(spark, "csv_job_test")
+    labelled = cluster_lines(spark, _lines(spark, rows), out, k=3, snapshots=True)
+    assert labelled.count() == 8
+    counts = spark.read.parquet(out + "/counts").first()
+    assert (counts.lines_read, counts.lines_valid, counts.points_sampled) == (10, 8, 8)
+    snaps = spark.read.parquet(out + "/snapshots")
+    last = snaps.agg(F.max("iteration")).first()[0]
+    assert snaps.where(F.col("iteration") == last).count() == 8
+    with pytest.raises(ValueError):
+        cluster_lines(spark, _lines(spark, rows), out, k=0)
+
+
+def test_strict_pickups_fail_on_bad_rows(spark):
+    from tessera.operators.prepare import pickup_points, pickup_validity_counts
+
+    trips = spark.createDataFrame(
+        [(1, -73.9, 40.7), (2, None, 40.7), (3, float("nan"), 1.0)], "trip_id long, pickup_lon double, pickup_lat double"
+    )
+    assert pickup_points(trips).count() == 1
+    c = pickup_validity_counts(trips).first()
+    assert (c.rows_read, c.rows_valid, c.rows_dropped) == (3, 1, 2)
+    with pytest.raises(Exception):
+        pickup_points(trips, strict=True).collect()
