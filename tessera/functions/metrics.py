@@ -76,6 +76,23 @@ def great_circle_metres(lat1, lon1, lat2, lon2):
     return EARTH_RADIUS_M * E.acos(clamped)
 
 
+def great_circle_parts(lat, lon):
+    """Per-point terms of the great-circle formula: (sin lat, cos lat, lon in radians).
+
+    Computing them once per point and reusing them for every anchor gives the
+    same values as :func:`great_circle_metres` with fewer trigonometric calls.
+    """
+    p = radians(lat)
+    return E.sin(p), E.cos(p), radians(lon)
+
+
+def great_circle_from_parts(sin1, cos1, lon1_rad, lat2, lon2):
+    """:func:`great_circle_metres` from one point's precomputed parts."""
+    p2 = radians(lat2)
+    c = sin1 * E.sin(p2) + cos1 * E.cos(p2) * E.cos(lon1_rad - radians(lon2))
+    return EARTH_RADIUS_M * E.acos(E.greatest(-1.0, E.least(1.0, c)))
+
+
 def great_circle_lonlat(a: Vec, b: Vec) -> Column:
     """Great-circle metres between two vectors stored as (lon, lat)."""
     return great_circle_metres(a.elem(1), a.elem(0), b.elem(1), b.elem(0))

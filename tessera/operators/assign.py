@@ -48,12 +48,8 @@ def nearest(point: Vec, centers: Sequence, metric: Metric, sparse: bool = False)
         raise ValueError("no centres to assign to")
     dims = 0 if sparse else len(centers[0])
     unrolled = sparse or len(centers) * max(dims, 1) <= UNROLL_LIMIT
-    if unrolled and point.is_sql():
-        cands = []
-        for j, c in enumerate(centers):
-            d = E.sql(metric(point, Unrolled.sql_literal(c)))
-            cands.append(f"named_struct('distance', coalesce({d}, double('Infinity')), 'cluster_id', {j})")
-        text = cands[0] if len(cands) == 1 else f"least({', '.join(cands)})"
+    text = nearest_sql(point, centers, metric) if not sparse else None
+    if text is not None:
         return F.expr(text)
     if point.is_sql():
         point = Unrolled([E.to_column(e) for e in point.elems])
@@ -74,6 +70,17 @@ def nearest(point: Vec, centers: Sequence, metric: Metric, sparse: bool = False)
     return F.array_min(scored)
 
 
+def nearest_sql(point: Vec, centers: Sequence, metric: Metric) -> str | None:
+    """The argmin of :func:`nearest` as SQL text, or None when it is not written as text."""
+    if not centers or not point.is_sql() or len(centers) * max(len(centers[0]), 1) > UNROLL_LIMIT:
+        return None
+    cands = []
+    for j, c in enumerate(centers):
+        d = E.sql(metric(point, Unrolled.sql_literal(c)))
+        cands.append(f"named_struct('distance', coalesce({d}, double('Infinity')), 'cluster_id', {j})")
+    return cands[0] if len(cands) == 1 else f"least({', '.join(cands)})"
+
+
 def _candidate_col(distance: Column, cluster_id: Column) -> Column:
     safe = F.coalesce(distance, F.lit(INF))
     return F.struct(safe.alias("distance"), cluster_id.alias("cluster_id"))
@@ -87,6 +94,28 @@ def _literal_vec(center, sparse: bool, point: Vec) -> Vec:
     return Unrolled.literal(center)
 
 
+def collect_bounded(df: DataFrame, limit: int = MAX_LITERAL_ANCHORS, what: str = "rows") -> list:
+    """Collect a small table, refusing it if it holds more than ``limit`` rows.
+
+    One job reads at most ``limit + 1`` rows, so an unexpectedly large table is
+    never pulled to the driver.
+    """
+    rows = df.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"more than {limit} {what}; too many to embed in a plan")
+    return rows
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a small input over the default parallelism before an expanding step.
+
+    Inputs already split into at least that many partitions (any large table)
+    are returned unchanged, so this never adds a shuffle at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def lookup(values: Sequence, index: Column) -> Column:
     """``values[index]`` for a model-sized Python list, as a literal-array lookup."""
     return F.element_at(F.array(*[F.lit(v) for v in values]), index + 1)
@@ -121,6 +150,7 @@ def score_pairs(
             f"{len(anchors)} anchors exceed the literal limit of {MAX_LITERAL_ANCHORS}; "
             "split the anchor set and score each part"
         )
+    points = spread(points)
     if not anchors:
         empty = F.array().cast(f"array<struct<{anchor_col}:{anchor_type},{value_col}:double>>")
         return points.select(*keep, F.inline(empty))

@@ -33,6 +33,7 @@ and the fit converges as it would with exact sums.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
@@ -42,7 +43,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.metrics import Metric, resolve
 from tessera.functions.vectors import MapVec, Unrolled, Vec
-from tessera.operators.assign import lookup, nearest
+from tessera.operators.assign import lookup, nearest, nearest_sql
 
 UID = "_uid"
 CID = "_cid"
@@ -73,12 +74,29 @@ class DenseSpace:
     def sums(self) -> list[Column]:
         return [F.sum(c).alias(f"_s{i}") for i, c in enumerate(self.cols)]
 
-    def round_stats(self, assigned: DataFrame) -> dict[int, tuple[int, int, list[float]]]:
-        rows = (
-            assigned.groupBy(CID)
-            .agg(F.count(F.lit(1)).alias("_n"), F.bit_xor(F.xxhash64(UID)).alias("_fp"), *self.sums())
-            .collect()
-        )
+    def round_stats(
+        self, prepared: DataFrame, assign: Column | str, view: str | None = None
+    ) -> dict[int, tuple[int, int, list[float]]]:
+        """Per cluster: member count, membership fingerprint and mean, in one job.
+
+        ``assign`` is the argmin expression; as SQL text the whole round is one
+        statement over a temporary view of the cached points, analysed once.
+        """
+        if isinstance(assign, str) and view is not None:
+            sums = ", ".join(f"sum(`{c}`) AS `_s{i}`" for i, c in enumerate(self.cols))
+            query = (
+                f"SELECT `{CID}`, count(1) AS `_n`, bit_xor(xxhash64(`{UID}`)) AS `_fp`, {sums} "
+                f"FROM (SELECT ({assign}).cluster_id AS `{CID}`, * FROM `{view}`) GROUP BY `{CID}`"
+            )
+            rows = prepared.sparkSession.sql(query).collect()
+        else:
+            if isinstance(assign, str):
+                assign = F.expr(assign)
+            rows = (
+                prepared.groupBy(assign["cluster_id"].alias(CID))
+                .agg(F.count(F.lit(1)).alias("_n"), F.bit_xor(F.xxhash64(UID)).alias("_fp"), *self.sums())
+                .collect()
+            )
         out = {}
         for r in rows:
             n = int(r["_n"])
@@ -109,9 +127,12 @@ class SparseSpace:
     def point(self) -> Vec:
         return MapVec(F.col("_m"))
 
-    def round_stats(self, assigned: DataFrame) -> dict[int, tuple[int, int, dict[int, float]]]:
+    def round_stats(
+        self, prepared: DataFrame, assign: Column, view: str | None = None
+    ) -> dict[int, tuple[int, int, dict[int, float]]]:
         # One pass: each point contributes a marker entry (count and fingerprint)
         # plus one entry per stored key; grouping by (cluster, key) sums the values.
+        assigned = prepared.select(UID, "_m", assign["cluster_id"].alias(CID))
         entry = "struct<marker:boolean,key:int,value:double>"
         marker = F.array(
             F.struct(F.lit(True).alias("marker"), F.lit(None).cast("int").alias("key"), F.lit(1.0).alias("value"))
@@ -210,6 +231,20 @@ def assign_column(space, centers: Sequence, metric: Metric) -> Column:
     return nearest(space.point(), centers, metric, sparse=space.sparse)
 
 
+def _assign_for_round(space, centers: Sequence, metric: Metric) -> Column | str:
+    """The round's argmin: SQL text when it can be written as text, else a Column."""
+    if not space.sparse:
+        text = nearest_sql(space.point(), centers, metric)
+        if text is not None:
+            return text
+    return assign_column(space, centers, metric)
+
+
+def release(prepared: DataFrame) -> None:
+    """Drop the cache of a prepared point set."""
+    prepared.unpersist()
+
+
 # --------------------------------------------------------------------------- the loop
 
 
@@ -238,6 +273,15 @@ def fit_prepared(
     if not init_centers:
         raise ValueError("at least one start centre is needed")
     dist = resolve(metric)
+    view = f"tessera_points_{uuid.uuid4().hex}"
+    prepared.createOrReplaceTempView(view)
+    try:
+        return _rounds(prepared, view, space, init_centers, dist, tol, max_iter, start_iteration, on_round)
+    finally:
+        prepared.sparkSession.catalog.dropTempView(view)
+
+
+def _rounds(prepared, view, space, init_centers, dist, tol, max_iter, start_iteration, on_round) -> Fit:
     centers = [space.center_value(c) for c in init_centers]
     prints: list[tuple[int, int] | None] = [None] * len(centers)
     iteration = start_iteration
@@ -245,8 +289,7 @@ def fit_prepared(
     n_points = 0
     while True:
         iteration += 1
-        assigned = prepared.select(UID, *_space_cols(space), assign_column(space, centers, dist)["cluster_id"].alias(CID))
-        stats = space.round_stats(assigned)
+        stats = space.round_stats(prepared, _assign_for_round(space, centers, dist), view)
         n_points = sum(n for n, _, _ in stats.values())
         if n_points == 0:
             raise ValueError("there are no points to fit")
@@ -316,7 +359,7 @@ def fit(
     try:
         return fit_prepared(prepared, space, init_centers, metric, tol, max_iter, start_iteration, on_round)
     finally:
-        prepared.unpersist()
+        release(prepared)
 
 
 # --------------------------------------------------------------------------- labelling

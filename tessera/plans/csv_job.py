@@ -278,7 +278,7 @@ def clustering_k_stride_sweep(
                 sse = sample.agg(F.sum(sq)).first()[0]
                 rows.append((k, n, fit.n_points, len(fit.centers), fit.iterations, fit.converged, float(sse)))
     finally:
-        cached.unpersist()
+        lloyd.release(cached)
     schema = "k int, stride int, n_points bigint, n_clusters int, iterations int, converged boolean, sse double"
     return spark.createDataFrame(rows, schema)
 

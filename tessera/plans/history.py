@@ -173,7 +173,7 @@ def resume_runs(
             for i, (cen, n) in enumerate(zip(fit.centers, fit.sizes)):
                 out.append((run_id, start, i, float(cen[0]), float(cen[1]), int(n), fit.iterations, fit.converged))
     finally:
-        prepared.unpersist()
+        lloyd.release(prepared)
     schema = (
         "run_id bigint, resumed_from int, cluster_id int, center_lon double, center_lat double, "
         "n_points bigint, iterations int, converged boolean"

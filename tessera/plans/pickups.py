@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tessera.functions.metrics import euclidean, resolve
 from tessera.functions.vectors import Unrolled
 from tessera.operators import clusters, lloyd
-from tessera.operators.assign import MAX_LITERAL_ANCHORS, nearest
+from tessera.operators.assign import collect_bounded, nearest
 from tessera.operators.prepare import (
     feature_bounds as bounds_frame,
     is_finite,
@@ -56,10 +56,8 @@ def points_of(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> D
 def seed_set(spark: SparkSession, data_dir: str, name: str, column: str = "center") -> list[tuple[int, object]]:
     """Centres of one supplied seed set in ``cluster_id`` order (model-sized)."""
     seeds = read_table(spark, data_dir, "centroid_seeds").where(F.col("seed_set") == name)
-    n = seeds.count()
-    if n > MAX_LITERAL_ANCHORS:
-        raise ValueError(f"seed set {name!r} has {n} centres, more than {MAX_LITERAL_ANCHORS}")
-    rows = seeds.dropDuplicates(["cluster_id"]).select("cluster_id", column).orderBy("cluster_id").collect()
+    ordered = seeds.dropDuplicates(["cluster_id"]).select("cluster_id", column).orderBy("cluster_id")
+    rows = collect_bounded(ordered, what=f"centres in seed set {name!r}")
     return [(int(r["cluster_id"]), r[column]) for r in rows]
 
 
@@ -211,7 +209,7 @@ def best_of_seeds_clustering(spark: SparkSession, data_dir: str, seeds: Sequence
             if best is None or total < best[1]:
                 best = (seed, total, fit)
     finally:
-        prepared.unpersist()
+        lloyd.release(prepared)
     seed, total, fit = best
     rows = [
         (int(seed), i, float(c[0]), float(c[1]), int(n), float(total))

@@ -18,7 +18,7 @@ from tessera.operators import lloyd
 from tessera.operators.prepare import pickup_points
 from tessera.plans.csv_job import fit_lines, prepare_lines
 from tessera.plans.fitting import start_centers
-from tessera.plans.vectors import EMBEDDING_DIMS, PROFILE_DIMS, VECTOR_DIMS, trip_vectors, zone_profiles
+from tessera.plans.vectors import PROFILE_DIMS, VECTOR_DIMS, zone_profiles
 from tessera.sources.models import centroid_frame, save_centroids
 from tessera.sources.tables import read_table
 from tessera.workspace import job_dir, join_path

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions import expr as E
+from tessera.functions import metrics as M
 from tessera.functions.metrics import great_circle_metres
+from tessera.operators.assign import collect_bounded, spread
 from tessera.functions.time import micros_between, stored_date
-from tessera.operators.assign import MAX_LITERAL_ANCHORS
 from tessera.operators.prepare import is_finite, pickup_points
 from tessera.plans.pickups import trips
 from tessera.sources.tables import read_table
@@ -18,34 +20,47 @@ INF = float("inf")
 def landmarks(spark: SparkSession, data_dir: str) -> list[tuple[int, float, float, str]]:
     """Landmarks with finite coordinates: ``(place_id, lat, lon, kind)``, model-sized."""
     places = read_table(spark, data_dir, "anchor_places").where(is_finite(F.col("lat")) & is_finite(F.col("lon")))
-    n = places.count()
-    if n > MAX_LITERAL_ANCHORS:
-        raise ValueError(f"{n} landmarks exceed the literal limit of {MAX_LITERAL_ANCHORS}")
-    rows = places.select("place_id", "lat", "lon", "kind").orderBy("place_id").collect()
+    rows = collect_bounded(places.select("place_id", "lat", "lon", "kind").orderBy("place_id"), what="landmarks")
     return [(int(r.place_id), float(r.lat), float(r.lon), r.kind) for r in rows]
 
 
-def _metres_to(place) -> F.Column:
+def with_great_circle_parts(points: DataFrame) -> DataFrame:
+    """Adds each (lon, lat) point's sin and cos of latitude and longitude in radians."""
     f = F.col("features")
-    return great_circle_metres(f.getItem(1), f.getItem(0), F.lit(place[1]), F.lit(place[2]))
+    s1, c1, l1 = M.great_circle_parts(f.getItem(1), f.getItem(0))
+    return points.select("*", s1.alias("_s1"), c1.alias("_c1"), l1.alias("_l1"))
+
+
+def _metres_sql(place) -> str:
+    parts = (E.column("_s1"), E.column("_c1"), E.column("_l1"))
+    lat2, lon2 = (E.SqlExpr(E.double_literal(v)) for v in (place[1], place[2]))
+    return E.sql(M.great_circle_from_parts(*parts, lat2, lon2))
 
 
 def great_circle_distances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Metres from every valid pickup row to every landmark."""
+    """Metres from every valid pickup row to every landmark.
+
+    One generate per partition expands each pickup into one row per landmark; the
+    pickup's trigonometric terms are computed once, the landmark's are constants.
+    """
     places = landmarks(spark, data_dir)
-    points = pickup_points(trips(spark, data_dir))
-    pairs = F.array(
-        *[F.struct(F.lit(p[0]).cast("long").alias("place_id"), _metres_to(p).alias("metres")) for p in places]
-    ) if places else F.array().cast("array<struct<place_id:bigint,metres:double>>")
-    return points.select(F.col("point_id").alias("trip_id"), F.inline(pairs))
+    points = with_great_circle_parts(spread(pickup_points(trips(spark, data_dir))))
+    if not places:
+        empty = F.array().cast("array<struct<place_id:bigint,metres:double>>")
+        return points.select(F.col("point_id").alias("trip_id"), F.inline(empty))
+    rows = ", ".join(
+        f"named_struct('place_id', CAST({p[0]} AS BIGINT), 'metres', {_metres_sql(p)})" for p in places
+    )
+    return points.select(F.col("point_id").alias("trip_id"), F.expr(f"inline(array({rows}))"))
 
 
 def _nearest_landmark(points: DataFrame, places) -> DataFrame:
+    points = with_great_circle_parts(points)
     cands = [
-        F.struct(F.coalesce(_metres_to(p), F.lit(INF)).alias("metres"), F.lit(p[0]).cast("long").alias("place_id"))
+        f"named_struct('metres', coalesce({_metres_sql(p)}, double('Infinity')), 'place_id', CAST({p[0]} AS BIGINT))"
         for p in places
     ]
-    hit = cands[0] if len(cands) == 1 else F.least(*cands)
+    hit = F.expr(cands[0] if len(cands) == 1 else f"least({', '.join(cands)})")
     return points.select("*", hit["place_id"].alias("place_id"), hit["metres"].alias("metres"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tessera.functions import metrics as M
 from tessera.functions.vectors import MapVec, Unrolled
 from tessera.operators import lloyd
-from tessera.operators.assign import MAX_LITERAL_ANCHORS, nearest, score_pairs
+from tessera.operators.assign import collect_bounded, nearest, score_pairs
 from tessera.operators.prepare import is_finite, valid_vectors
 from tessera.plans.fitting import DEFAULT_SEED, start_centers
 from tessera.plans.pickups import dense_seed_centers, seed_set
@@ -153,10 +153,8 @@ def zone_profile_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     checked before the profiles are embedded as anchors.
     """
     profiles = zone_profiles(spark, data_dir)
-    n = profiles.count()
-    if n > MAX_LITERAL_ANCHORS:
-        raise ValueError(f"{n} profiles exceed the literal limit of {MAX_LITERAL_ANCHORS}")
-    anchors = [(int(r.zone_id), [float(v) for v in r.hourly_share]) for r in profiles.select("zone_id", "hourly_share").collect()]
+    rows = collect_bounded(profiles.select("zone_id", "hourly_share"), what="zone profiles")
+    anchors = [(int(r.zone_id), [float(v) for v in r.hourly_share]) for r in rows]
     point = Unrolled.of_array(F.col("hourly_share"), PROFILE_DIMS)
     scored = score_pairs(
         profiles.select(F.col("zone_id").alias("zone_a"), "hourly_share"),
