@@ -72,3 +72,54 @@ def lloyd(points: np.ndarray, centres, metric="euclidean", tol=0.0, max_iter=300
         centres = new
         if moved == 0 or it >= max_iter:
             return centres, sizes, it, moved == 0
+
+
+def seq_sum(terms) -> np.ndarray:
+    """Sum a list of arrays strictly left to right, as the Spark expressions do."""
+    acc = terms[0]
+    for t in terms[1:]:
+        acc = acc + t
+    return acc
+
+
+def cosine(points: np.ndarray, c) -> np.ndarray:
+    d = points.shape[1]
+    dot = seq_sum([points[:, i] * c[i] for i in range(d)])
+    aa = seq_sum([points[:, i] * points[:, i] for i in range(d)])
+    bb = sum_seq_scalar([c[i] * c[i] for i in range(d)])
+    den = np.maximum(np.sqrt(aa) * math.sqrt(bb), dot)
+    with np.errstate(invalid="ignore", divide="ignore"):
+        return np.where(den == 0, 1.0, 1.0 - dot / den)
+
+
+def sum_seq_scalar(values) -> float:
+    acc = values[0]
+    for v in values[1:]:
+        acc = acc + v
+    return acc
+
+
+def lloyd_dense(points: np.ndarray, centres, dist, tol=0.0, max_iter=300):
+    """Like :func:`lloyd` for any dimension; returns (centres, sizes, iterations, converged, labels)."""
+    centres = [list(c) for c in centres]
+    it = 0
+    while True:
+        it += 1
+        d = np.stack([dist(points, c) for c in centres], axis=1)
+        d = np.where(np.isnan(d), np.inf, d)
+        lab = np.argmin(d, axis=1)
+        new, sizes, moved, relabel = [], [], 0, {}
+        for j in range(len(centres)):
+            members = points[lab == j]
+            if len(members) == 0:
+                continue
+            mean = [math.fsum(members[:, i]) / len(members) for i in range(points.shape[1])]
+            shift = math.sqrt(sum(abs(a - b) for a, b in zip(mean, centres[j])))
+            moved += not shift <= tol
+            relabel[j] = len(new)
+            new.append(mean)
+            sizes.append(len(members))
+        centres = new
+        labels = np.array([relabel[j] for j in lab])
+        if moved == 0 or it >= max_iter:
+            return centres, sizes, it, moved == 0, labels
