@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.metrics import normalise_name
 from tessera.operators import clusters, lloyd
+from tessera.operators.assign import collect_bounded
 from tessera.operators.prepare import pickup_points
 from tessera.plans.pickups import assigned_to, trips
 from tessera.sources.models import HISTORY_SCHEMA, append_history
@@ -95,11 +96,12 @@ def run_round_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def last_complete_model(history: DataFrame) -> DataFrame:
-    """Per run, the centres of its highest complete round."""
+def last_complete_model(history: DataFrame, with_sizes: bool = False) -> DataFrame:
+    """Per run, the centres (and with ``with_sizes`` the stored sizes) of its highest complete round."""
     done = complete_rounds(history)
     top = done.groupBy("run_id").agg(F.max("iteration").alias("iteration"))
-    return done.join(top, ["run_id", "iteration"]).select("run_id", "iteration", "cluster_id", "center")
+    cols = ["run_id", "iteration", "cluster_id", "center"] + (["n_points"] if with_sizes else [])
+    return done.join(top, ["run_id", "iteration"]).select(*cols)
 
 
 def model_of(history: DataFrame, run_id: int) -> tuple[int, list[list[float]]]:
@@ -138,11 +140,14 @@ def resume_runs(
         history = history.select(*HISTORY_SCHEMA.fieldNames()).unionByName(
             spark.read.parquet(history_path).select(*HISTORY_SCHEMA.fieldNames())
         )
-    models = last_complete_model(history).orderBy("run_id", "cluster_id").collect()
+    models = last_complete_model(history, with_sizes=True).orderBy("run_id", "cluster_id").collect()
     by_run: dict[int, tuple[int, list]] = {}
+    sizes_by_run: dict[int, list[int]] = {}
     for r in models:
         it, centers = by_run.setdefault(int(r["run_id"]), (int(r["iteration"]), []))
         centers.append([float(v) for v in r["center"]])
+        sizes_by_run.setdefault(int(r["run_id"]), []).append(int(r["n_points"]))
+    moved_last = _moved_in_last_round(history, {run: it for run, (it, _) in by_run.items()})
     cfg = {int(r["run_id"]): r for r in configs.collect()}
     space = lloyd.DenseSpace(2)
     prepared = lloyd.prepare(points, space)
@@ -163,13 +168,19 @@ def resume_runs(
                 ]
                 append_history(spark.createDataFrame(rows, HISTORY_SCHEMA), history_path)
 
-            if start >= max_iter:
-                fit = _settled(prepared, space, centers, metric, start)
-            else:
-                fit = lloyd.fit_prepared(
-                    prepared, space, centers, metric=metric, tol=tol, max_iter=max_iter,
-                    start_iteration=start, on_round=save,
-                )
+            done = moved_last.get(run_id)
+            converged = done is not None and not any(not v <= tol for v in done)
+            if converged or start >= max_iter:
+                # Nothing left to run (the stored run converged or used all its rounds):
+                # report the stored model as it stands.
+                stored_sizes = sizes_by_run.get(run_id, [0] * len(centers))
+                for i, (cen, n) in enumerate(zip(centers, stored_sizes)):
+                    out.append((run_id, start, i, float(cen[0]), float(cen[1]), int(n), start, converged))
+                continue
+            fit = lloyd.fit_prepared(
+                prepared, space, centers, metric=metric, tol=tol, max_iter=max_iter,
+                start_iteration=start, on_round=save,
+            )
             for i, (cen, n) in enumerate(zip(fit.centers, fit.sizes)):
                 out.append((run_id, start, i, float(cen[0]), float(cen[1]), int(n), fit.iterations, fit.converged))
     finally:
@@ -181,12 +192,19 @@ def resume_runs(
     return spark.createDataFrame(out, schema)
 
 
-def _settled(prepared, space, centers, metric, start) -> lloyd.Fit:
-    """A run that already used all its rounds: report the stored model as it stands."""
-    fit = lloyd.fit_prepared(prepared, space, centers, metric=metric, max_iter=start + 1, start_iteration=start)
-    fit.iterations = start
-    fit.converged = False
-    return fit
+def _moved_in_last_round(history: DataFrame, last: dict[int, int]) -> dict[int, list[float]]:
+    """Per run, the shifts of its last complete round against the complete round before it.
+
+    Runs whose previous round is missing or torn are absent.
+    """
+    pairs = {(r["run_id"], r["iteration"]) for r in collect_bounded(_pairs(history), what="stored rounds")}
+    rows = collect_bounded(shifts(history), what="stored centres")
+    out: dict[int, list[float]] = {}
+    for r in rows:
+        run, it = int(r["run_id"]), int(r["iteration"])
+        if last.get(run) == it and (run, it) in pairs:
+            out.setdefault(run, []).append(r["shift"] if r["shift"] is not None else float("nan"))
+    return out
 
 
 def resume_clustering_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:

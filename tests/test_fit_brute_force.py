@@ -61,3 +61,32 @@ def test_capped_fit_labels(spark, medium_dir, points):
     assert len(rows) == len(points)
     counts = np.bincount([r.cluster_id for r in rows], minlength=len(sizes))
     assert list(counts) == sizes
+
+
+def test_resumed_runs_match_numpy(spark, medium_dir, points):
+    import pyarrow.parquet as pq
+
+    from tessera.plans import history
+
+    saved = pq.read_table(f"{medium_dir}/saved_rounds.parquet").to_pylist()
+    configs = {r["run_id"]: r for r in pq.read_table(f"{medium_dir}/run_configs.parquet").to_pylist()}
+    rounds = {}
+    for r in saved:
+        rounds.setdefault((r["run_id"], r["iteration"]), {})[r["cluster_id"]] = r
+    got = {}
+    for r in history.resume_clustering_after_stop(spark, medium_dir).collect():
+        got.setdefault(r.run_id, []).append(r)
+    for run in sorted({k[0] for k in rounds}):
+        complete = [it for (rid, it), rows in rounds.items()
+                    if rid == run and len(rows) == max(x["n_clusters"] for x in rows.values())]
+        start = max(complete)
+        centres = [rounds[(run, start)][c]["center"] for c in sorted(rounds[(run, start)])]
+        cfg = configs[run]
+        metric = (cfg["metric"] or "euclidean").strip().lower()
+        max_iter = cfg["max_iter"] or 300
+        c, sizes, it, conv = bf.lloyd(points, centres, metric=metric, tol=cfg["tol"] or 0.0, max_iter=max_iter - start)
+        rows = sorted(got[run], key=lambda r: r.cluster_id)
+        assert rows[0].resumed_from == start
+        assert [r.n_points for r in rows] == sizes
+        assert rows[0].iterations == start + it and rows[0].converged == conv
+        assert np.allclose([[r.center_lon, r.center_lat] for r in rows], c, rtol=1e-9, atol=1e-9)
