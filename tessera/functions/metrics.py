@@ -94,7 +94,10 @@ def great_circle_from_parts(sin1, cos1, lon1_rad, lat2, lon2):
 
 
 def great_circle_lonlat(a: Vec, b: Vec) -> Column:
-    """Great-circle metres between two vectors stored as (lon, lat)."""
+    """Great-circle metres between two vectors stored as (lon, lat); both must have length 2."""
+    for v in (a, b):
+        if v.dims() not in (None, 2):
+            raise ValueError("great-circle distance needs (lon, lat) vectors of length 2")
     return great_circle_metres(a.elem(1), a.elem(0), b.elem(1), b.elem(0))
 
 

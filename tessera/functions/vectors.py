@@ -38,6 +38,10 @@ class Vec:
     def is_sql(self) -> bool:
         return False
 
+    def dims(self) -> int | None:
+        """The length when it is known up front."""
+        return None
+
     def fold(self, other: "Vec", f: Pairwise) -> Column:
         raise NotImplementedError
 
@@ -74,6 +78,9 @@ class Unrolled(Vec):
     def is_sql(self) -> bool:
         return any(isinstance(e, SqlExpr) for e in self.elems)
 
+    def dims(self) -> int | None:
+        return len(self.elems)
+
     def fold(self, other: Vec, f: Pairwise) -> Column:
         if not isinstance(other, Unrolled):
             raise TypeError("an unrolled vector folds only with another unrolled vector")
@@ -103,7 +110,11 @@ class ArrayVec(Vec):
     def fold(self, other: Vec, f: Pairwise) -> Column:
         if not isinstance(other, ArrayVec):
             raise TypeError("an array vector folds only with another array vector")
-        return F.aggregate(F.zip_with(self.col, other.col, f), F.lit(0.0), _add)
+        folded = F.aggregate(F.zip_with(self.col, other.col, f), F.lit(0.0), _add)
+        # zip_with pads the shorter array with NULL; vectors of different lengths are an error.
+        return F.when(F.size(self.col) == F.size(other.col), folded).otherwise(
+            F.raise_error(F.lit("vector lengths differ"))
+        )
 
     def sumsq(self) -> Column:
         return F.aggregate(self.col, F.lit(0.0), lambda acc, x: acc + x * x)

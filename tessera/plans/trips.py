@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
 from tessera.functions import expr as E
 from tessera.functions import metrics as M
@@ -96,15 +97,34 @@ def pickup_dropoff_great_circle(spark: SparkSession, data_dir: str) -> DataFrame
     return t.where(ok).select("trip_id", metres.alias("metres"), "trip_distance")
 
 
+def row_fingerprint(df: DataFrame) -> tuple[F.Column, F.Column]:
+    """Two independent 64-bit hashes of every column of a row (128 bits together).
+
+    Equal rows hash equally: NULL positions are hashed as markers, every NaN
+    hashes alike, and -0.0 is folded into 0.0 as SQL equality does.
+    """
+    cols = []
+    for field in df.schema.fields:
+        c = F.col(field.name)
+        if isinstance(field.dataType, (DoubleType, FloatType)):
+            c = c + F.lit(0.0)
+        cols += [c, c.isNull()]
+    return F.xxhash64(F.lit(1), *cols), F.xxhash64(F.lit(2), *cols)
+
+
 def repeated_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip ids delivered more than once: rows and distinct versions among them.
 
-    Versions compare every column; grouping treats NULL as equal to NULL and NaN
-    as equal to NaN.
+    Versions compare every column (NULL equal to NULL, NaN equal to NaN) through a
+    128-bit row fingerprint, so only ids, fingerprints and counts are shuffled,
+    never whole rows; both steps are combined per partition before the shuffle.
     """
     t = trips(spark, data_dir)
-    whole = F.struct(*[F.col(c) for c in t.columns])
-    per = t.groupBy("trip_id").agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct(whole).alias("n_versions"))
+    h1, h2 = row_fingerprint(t)
+    versions = t.groupBy("trip_id", h1.alias("_h1"), h2.alias("_h2")).agg(F.count(F.lit(1)).alias("_n"))
+    per = versions.groupBy("trip_id").agg(
+        F.sum("_n").cast("long").alias("n_rows"), F.count(F.lit(1)).alias("n_versions")
+    )
     return per.where(F.col("n_rows") > 1)
 
 

@@ -224,3 +224,14 @@ def test_strict_pickups_fail_on_bad_rows(spark):
     assert (c.rows_read, c.rows_valid, c.rows_dropped) == (3, 1, 2)
     with pytest.raises(Exception):
         pickup_points(trips, strict=True).collect()
+
+
+def test_great_circle_needs_two_dimensions():
+    with pytest.raises(ValueError):
+        M.great_circle_lonlat(Unrolled.literal([1.0, 2.0, 3.0]), Unrolled.literal([1.0, 2.0, 3.0]))
+
+
+def test_array_vectors_of_different_lengths_fail(spark):
+    df = spark.createDataFrame([([1.0, 2.0], [1.0, 2.0, 3.0])], "a array<double>, b array<double>")
+    with pytest.raises(Exception):
+        df.select(M.euclidean(ArrayVec(F.col("a")), ArrayVec(F.col("b")))).collect()
