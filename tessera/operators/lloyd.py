@@ -227,6 +227,15 @@ def prepare(points: DataFrame, space, keep: Sequence[str] = ()) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def prepared_bounds(prepared: DataFrame, space: DenseSpace) -> list[tuple[float, float]]:
+    """Per-dimension (min, max) of cached dense points, read from the cache."""
+    aggs = []
+    for c in space.cols:
+        aggs += [F.min(c), F.max(c)]
+    row = prepared.agg(*aggs).first()
+    return [(row[2 * i], row[2 * i + 1]) for i in range(space.dims)]
+
+
 def assign_column(space, centers: Sequence, metric: Metric) -> Column:
     return nearest(space.point(), centers, metric, sparse=space.sparse)
 

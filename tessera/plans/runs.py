@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from tessera.functions.metrics import METRICS, normalise_name
 from tessera.operators import lloyd
 from tessera.operators.prepare import pickup_points
-from tessera.plans.csv_job import fit_lines, prepare_lines
-from tessera.plans.fitting import start_centers
+from tessera.operators.prepare import random_centers
+from tessera.plans.csv_job import prepare_lines
 from tessera.plans.vectors import PROFILE_DIMS, VECTOR_DIMS, zone_profiles
 from tessera.sources.models import centroid_frame, save_centroids
 from tessera.sources.tables import read_table
@@ -80,45 +80,81 @@ def _points_for(spark: SparkSession, data_dir: str, source: str, stride: int) ->
     raise ValueError(f"unknown source {source!r}")
 
 
-def run_one(spark: SparkSession, data_dir: str, row, out_dir: str, lines_prep=None) -> lloyd.Fit:
+class PointSets:
+    """Cached point sets shared by the requested runs, one per (source, stride).
+
+    Each set is scanned, validated and cached once, with its bounds taken from the
+    cache; runs on the same source and stride reuse it.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str):
+        self.spark, self.data_dir, self.out_dir = spark, data_dir, out_dir
+        self.sets: dict[tuple[str, int], tuple] = {}
+        self.lines = None
+
+    def get(self, source: str, stride: int):
+        key = (source, stride)
+        if key not in self.sets:
+            if source == "trip_lines":
+                if self.lines is None:
+                    lines = read_table(self.spark, self.data_dir, "trip_lines")
+                    self.lines = prepare_lines(self.spark, lines, join_path(self.out_dir, "lines"))
+                space = lloyd.DenseSpace(2)
+                cached = lloyd.prepare(self.lines.points, space, keep=["ordinal"])
+                self.sets[key] = (space, cached, self.lines.bounds)
+            else:
+                points, dims = _points_for(self.spark, self.data_dir, source, stride)
+                space = lloyd.DenseSpace(dims)
+                cached = lloyd.prepare(points, space)
+                self.sets[key] = (space, cached, lloyd.prepared_bounds(cached, space))
+        return self.sets[key]
+
+    def release(self) -> None:
+        for _, cached, _ in self.sets.values():
+            lloyd.release(cached)
+        self.sets.clear()
+
+
+def run_one(sets: PointSets, row) -> lloyd.Fit:
+    """Fit one valid request on its source's cached points."""
     source = row["source_table"].strip().lower()
     metric = normalise_name(row["metric"])
     tol = row["tol"] if row["tol"] is not None else 0.0
     max_iter = row["max_iter"] if row["max_iter"] is not None else 300
-    if source == "trip_lines":
-        _, fit = fit_lines(
-            spark, lines_prep, int(row["k"]), int(row["stride"]), int(row["seed"]), tol, max_iter,
-            metric=metric, store_rounds=False,
-        )
-        return fit
-    points, dims = _points_for(spark, data_dir, source, int(row["stride"]))
-    if metric == "great_circle" and dims != 2:
+    stride = int(row["stride"])
+    space, cached, bounds = sets.get(source, 1 if source == "trip_lines" else stride)
+    if metric == "great_circle" and space.dims != 2:
         raise ValueError("great-circle distance needs (lon, lat) points")
-    init = start_centers(points, dims, int(row["k"]), int(row["seed"]))
-    return lloyd.fit(points, lloyd.DenseSpace(dims), init, metric=metric, tol=tol, max_iter=max_iter)
+    if any(lo is None for lo, _ in bounds):
+        raise ValueError("there are no points to fit")
+    init = random_centers(bounds, int(row["k"]), int(row["seed"]))
+    points = cached.where(F.col("ordinal") % stride == 0) if source == "trip_lines" else cached
+    return lloyd.fit_prepared(points, space, init, metric=metric, tol=tol, max_iter=max_iter)
 
 
 def run_requested_clusterings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every requested run, fit the valid ones and report one row per request."""
     configs = read_table(spark, data_dir, "run_configs").orderBy("run_id").collect()
     out_dir = job_dir(spark, "requested_runs")
-    results = []
     verdicts = [(row, reject_reason(row)) for row in configs]
-    lines_prep = None
-    if any(r is None and row["source_table"].strip().lower() == "trip_lines" for row, r in verdicts):
-        lines_prep = prepare_lines(spark, read_table(spark, data_dir, "trip_lines"), join_path(out_dir, "lines"))
-    for row, reason in verdicts:
-        if reason is not None:
-            results.append((int(row["run_id"]), "rejected", reason, None, None, None, None))
-            continue
-        try:
-            fit = run_one(spark, data_dir, row, out_dir, lines_prep)
-        except ValueError as err:
-            results.append((int(row["run_id"]), "failed", str(err), None, None, None, None))
-            continue
-        save_centroids(centroid_frame(spark, fit.model_rows()), join_path(out_dir, "models", f"run_id={int(row['run_id'])}"))
-        results.append(
-            (int(row["run_id"]), "ok", None, int(fit.n_points), len(fit.centers), fit.iterations, fit.converged)
-        )
+    sets = PointSets(spark, data_dir, out_dir)
+    results = []
+    try:
+        for row, reason in verdicts:
+            if reason is not None:
+                results.append((int(row["run_id"]), "rejected", reason, None, None, None, None))
+                continue
+            try:
+                fit = run_one(sets, row)
+            except ValueError as err:
+                results.append((int(row["run_id"]), "failed", str(err), None, None, None, None))
+                continue
+            model_path = join_path(out_dir, "models", f"run_id={int(row['run_id'])}")
+            save_centroids(centroid_frame(spark, fit.model_rows()), model_path)
+            results.append(
+                (int(row["run_id"]), "ok", None, int(fit.n_points), len(fit.centers), fit.iterations, fit.converged)
+            )
+    finally:
+        sets.release()
     schema = "run_id bigint, status string, reason string, n_points bigint, n_clusters int, iterations int, converged boolean"
     return spark.createDataFrame(results, schema)
