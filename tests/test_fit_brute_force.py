@@ -90,3 +90,19 @@ def test_resumed_runs_match_numpy(spark, medium_dir, points):
         assert [r.n_points for r in rows] == sizes
         assert rows[0].iterations == start + it and rows[0].converged == conv
         assert np.allclose([[r.center_lon, r.center_lat] for r in rows], c, rtol=1e-9, atol=1e-9)
+
+
+def test_requested_pickup_runs_match_numpy(spark, medium_dir):
+    import pyarrow.parquet as pq
+
+    from tessera.plans import runs
+
+    got = {r.run_id: r for r in runs.run_requested_clusterings(spark, medium_dir).collect()}
+    table = pq.read_table(f"{medium_dir}/taxi_trips.parquet", columns=["pickup_lon", "pickup_lat"]).to_pandas()
+    every = table.to_numpy(dtype=float, na_value=np.nan)
+    for run_id, k, stride in ((104, 5, 1), (105, 20, 1), (119, 10, 10), (120, 10, 100)):
+        rows = every[::stride]
+        pts = rows[np.isfinite(rows).all(axis=1)]
+        _, sizes, it, conv = bf.lloyd(pts, bf.md5_centres(pts, k, 42))
+        r = got[run_id]
+        assert (r.status, r.n_points, r.n_clusters, r.iterations, r.converged) == ("ok", len(pts), len(sizes), it, conv)
