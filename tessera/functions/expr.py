@@ -141,6 +141,15 @@ def when(cond, then, otherwise):
     return F.when(cond, then_col).otherwise(other_col)
 
 
+def nullif_zero(x):
+    """NULL where ``x`` is 0, else ``x``."""
+    return _call("nullif", x, 0.0) if _is_sql(x) else F.nullif(x, F.lit(0.0))
+
+
+def coalesce(x, default):
+    return _call("coalesce", x, default) if _is_sql(x, default) else F.coalesce(_col(x), _col(default))
+
+
 def to_column(x) -> Column:
     """A Column from either form."""
     if isinstance(x, SqlExpr):

@@ -47,15 +47,17 @@ def manhattan(a: Vec, b: Vec) -> Column:
 
 
 def cosine(a: Vec, b: Vec) -> Column:
+    # 1 - dot/den, and 1 when den is 0 (a zero vector): dot/NULL is NULL, taken as 0.
     dot = a.fold(b, lambda x, y: x * y)
     den = E.greatest(E.sqrt(a.sumsq()) * E.sqrt(b.sumsq()), dot)
-    return E.when(den == 0, 1.0, 1.0 - dot / den)
+    return 1.0 - E.coalesce(dot / E.nullif_zero(den), 0.0)
 
 
 def tanimoto(a: Vec, b: Vec) -> Column:
+    # NULL when both vectors are zero (den = 0).
     dot = a.fold(b, lambda x, y: x * y)
     den = a.sumsq() + b.sumsq() - dot
-    return E.when(den == 0, None, 1.0 - dot / den)
+    return 1.0 - dot / E.nullif_zero(den)
 
 
 def zero(a: Vec, b: Vec) -> Column:

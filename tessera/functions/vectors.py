@@ -55,8 +55,10 @@ class Vec:
 class Unrolled(Vec):
     """A vector given as one column (or literal) per dimension."""
 
-    def __init__(self, elems: Sequence[Column]):
+    def __init__(self, elems: Sequence[Column], norm_sq=None):
         self.elems = list(elems)
+        # The sum of squares when it is already stored (for example as a column).
+        self.norm_sq = norm_sq
 
     @classmethod
     def of_array(cls, col: Column, dims: int) -> "Unrolled":
@@ -67,9 +69,9 @@ class Unrolled(Vec):
         return cls([F.lit(float(v)) for v in values])
 
     @classmethod
-    def sql_columns(cls, names: Sequence[str]) -> "Unrolled":
+    def sql_columns(cls, names: Sequence[str], norm_sq: str | None = None) -> "Unrolled":
         """Named columns as SQL text (see :mod:`tessera.functions.expr`)."""
-        return cls([column(n) for n in names])
+        return cls([column(n) for n in names], None if norm_sq is None else column(norm_sq))
 
     @classmethod
     def sql_literal(cls, values: Sequence[float]) -> "Unrolled":
@@ -93,6 +95,8 @@ class Unrolled(Vec):
         return reduce(_add, [f(a, b) for a, b in zip(self.elems, other.elems)])
 
     def sumsq(self) -> Column:
+        if self.norm_sq is not None:
+            return self.norm_sq
         if not self.elems:
             return F.lit(0.0)
         return reduce(_add, [e * e for e in self.elems])

@@ -47,6 +47,8 @@ from tessera.operators.assign import lookup, nearest, nearest_sql
 
 UID = "_uid"
 CID = "_cid"
+# Each point's sum of squares, stored once for metrics that use it.
+NORM_SQ = "_norm_sq"
 
 
 # --------------------------------------------------------------------------- spaces
@@ -66,10 +68,16 @@ class DenseSpace:
 
     def project(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         arr = F.col(self.source)
-        return df.select(*keep, *[arr.getItem(i).alias(c) for i, c in enumerate(self.cols)])
+        coords = [arr.getItem(i) for i in range(self.dims)]
+        norm_sq = coords[0] * coords[0]
+        for c in coords[1:]:
+            norm_sq = norm_sq + c * c
+        return df.select(
+            *keep, *[c.alias(n) for c, n in zip(coords, self.cols)], norm_sq.alias(NORM_SQ)
+        )
 
     def point(self) -> Vec:
-        return Unrolled.sql_columns(self.cols)
+        return Unrolled.sql_columns(self.cols, norm_sq=NORM_SQ)
 
     def sums(self) -> list[Column]:
         return [F.sum(c).alias(f"_s{i}") for i, c in enumerate(self.cols)]
@@ -350,7 +358,7 @@ def _rounds(prepared, view, space, init_centers, dist, tol, max_iter, start_iter
 
 
 def _space_cols(space) -> list[str]:
-    return list(space.cols) if isinstance(space, DenseSpace) else ["_m"]
+    return [*space.cols, NORM_SQ] if isinstance(space, DenseSpace) else ["_m"]
 
 
 def fit(
