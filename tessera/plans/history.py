@@ -106,7 +106,8 @@ def last_complete_model(history: DataFrame, with_sizes: bool = False) -> DataFra
 
 def model_of(history: DataFrame, run_id: int) -> tuple[int, list[list[float]]]:
     """(round, centres in cluster_id order) of a run's last complete round."""
-    rows = last_complete_model(history).where(F.col("run_id") == run_id).orderBy("cluster_id").collect()
+    model = last_complete_model(history).where(F.col("run_id") == run_id).orderBy("cluster_id")
+    rows = collect_bounded(model, what="centres in one stored model")
     if not rows:
         raise ValueError(f"run {run_id} has no complete stored round")
     return int(rows[0]["iteration"]), [[float(v) for v in r["center"]] for r in rows]
@@ -140,7 +141,9 @@ def resume_runs(
         history = history.select(*HISTORY_SCHEMA.fieldNames()).unionByName(
             spark.read.parquet(history_path).select(*HISTORY_SCHEMA.fieldNames())
         )
-    models = last_complete_model(history, with_sizes=True).orderBy("run_id", "cluster_id").collect()
+    models = collect_bounded(
+        last_complete_model(history, with_sizes=True).orderBy("run_id", "cluster_id"), what="stored centres"
+    )
     by_run: dict[int, tuple[int, list]] = {}
     sizes_by_run: dict[int, list[int]] = {}
     for r in models:
@@ -148,7 +151,7 @@ def resume_runs(
         centers.append([float(v) for v in r["center"]])
         sizes_by_run.setdefault(int(r["run_id"]), []).append(int(r["n_points"]))
     moved_last = _moved_in_last_round(history, {run: it for run, (it, _) in by_run.items()})
-    cfg = {int(r["run_id"]): r for r in configs.collect()}
+    cfg = {int(r["run_id"]): r for r in collect_bounded(configs, what="run configurations")}
     space = lloyd.DenseSpace(2)
     prepared = lloyd.prepare(points, space)
     out = []

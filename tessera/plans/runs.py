@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.metrics import METRICS, normalise_name
 from tessera.operators import lloyd
+from tessera.operators.assign import collect_bounded
 from tessera.operators.prepare import pickup_points
 from tessera.operators.prepare import random_centers
 from tessera.plans.csv_job import prepare_lines
@@ -134,7 +135,7 @@ def run_one(sets: PointSets, row) -> lloyd.Fit:
 
 def run_requested_clusterings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every requested run, fit the valid ones and report one row per request."""
-    configs = read_table(spark, data_dir, "run_configs").orderBy("run_id").collect()
+    configs = collect_bounded(read_table(spark, data_dir, "run_configs").orderBy("run_id"), what="run requests")
     out_dir = job_dir(spark, "requested_runs")
     verdicts = [(row, reject_reason(row)) for row in configs]
     sets = PointSets(spark, data_dir, out_dir)

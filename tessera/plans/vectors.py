@@ -183,7 +183,7 @@ def final_labels(points: DataFrame, fit: lloyd.Fit, id_name: str, keep=()) -> Da
 
 
 def run_config(spark: SparkSession, data_dir: str, run_id: int):
-    rows = read_table(spark, data_dir, "run_configs").where(F.col("run_id") == run_id).collect()
+    rows = read_table(spark, data_dir, "run_configs").where(F.col("run_id") == run_id).limit(1).collect()
     if not rows:
         raise ValueError(f"no run configuration {run_id}")
     return rows[0]

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.prepare import is_finite
 from tessera.plans.pickups import assigned_to, dense_seed_centers
+from tessera.sources.tables import path_exists
 from tessera.workspace import job_dir, join_path
 
 
@@ -87,20 +88,53 @@ def ingest(stream: DataFrame, out_dir: str) -> None:
     run_to_end(query)
 
 
+def _latest_snapshot(spark: SparkSession, out_dir: str) -> tuple[DataFrame | None, int]:
+    """The newest compacted points table and the last batch folded into it."""
+    base = join_path(out_dir, "points")
+    if not path_exists(spark, base):
+        return None, -1
+    snaps = spark.read.parquet(base)
+    upto = snaps.agg(F.max("upto")).first()[0]
+    return snaps.where(F.col("upto") == upto).drop("upto"), int(upto)
+
+
 def points_view(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The points table: per ``trip_id`` the logged row with the greatest ``ingested_at``."""
-    log = spark.read.parquet(join_path(out_dir, "changes"))
+    """The points table: per ``trip_id`` the row with the greatest ``ingested_at``.
+
+    Reads the newest compacted snapshot plus the logged batches after it, so the
+    work of a read is bounded by what arrived since the last compaction.
+    """
+    snapshot, upto = _latest_snapshot(spark, out_dir)
+    log = spark.read.parquet(join_path(out_dir, "changes")).where(F.col("batch_id") > upto)
+    rows = log.select("point_id", "features", "ingested_at")
+    if snapshot is not None:
+        rows = snapshot.select("point_id", "features", "ingested_at").unionByName(rows)
     latest = F.max_by(F.struct("features", "ingested_at"), "ingested_at")
-    return log.groupBy("point_id").agg(latest.alias("r")).select(
+    return rows.groupBy("point_id").agg(latest.alias("r")).select(
         "point_id", F.col("r.features").alias("features"), F.col("r.ingested_at").alias("ingested_at")
     )
 
 
+def compact(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Write the current points table as a new snapshot ``points/upto=<last batch>``.
+
+    Earlier snapshots stay where they are; a snapshot for the same last batch is
+    replaced, so compacting twice is harmless.
+    """
+    last = spark.read.parquet(join_path(out_dir, "changes")).agg(F.max("batch_id")).first()[0]
+    if last is None:
+        raise ValueError("nothing has been ingested yet")
+    path = join_path(out_dir, "points", f"upto={int(last)}")
+    current = points_view(spark, out_dir)
+    current.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def streaming_trip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream trips in, quarantine invalid rows and upsert valid pickups by trip id."""
     out = job_dir(spark, "trip_ingest")
     ingest(trip_stream(spark, data_dir), out)
-    return points_view(spark, out)
+    return compact(spark, out)
 
 
 # --------------------------------------------------------------------------- assignment
@@ -169,3 +203,14 @@ def streaming_centroid_update(spark: SparkSession, data_dir: str) -> DataFrame:
         "cluster_id", "sum_lon", "sum_lat", "n",
         (F.col("sum_lon") / F.col("n")).alias("mean_lon"), (F.col("sum_lat") / F.col("n")).alias("mean_lat"),
     )
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statement over the same table (registered as a view under its name).
+
+LATEST_VALID_PICKUPS_SQL = """
+SELECT trip_id AS point_id, [pickup_lon, pickup_lat] AS features, ingested_at
+FROM taxi_trips
+WHERE pickup_lon IS NOT NULL AND pickup_lat IS NOT NULL AND isfinite(pickup_lon) AND isfinite(pickup_lat)
+QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY ingested_at DESC) = 1
+"""

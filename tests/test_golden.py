@@ -216,6 +216,7 @@ def test_csv_job_counts_and_snapshots(spark):
 def test_strict_pickups_fail_on_bad_rows(spark):
     from tessera.operators.prepare import pickup_points, pickup_validity_counts
 
+    # Trip rows made up for the test: one good pickup, one missing, one NaN.
     trips = spark.createDataFrame(
         [(1, -73.9, 40.7), (2, None, 40.7), (3, float("nan"), 1.0)], "trip_id long, pickup_lon double, pickup_lat double"
     )

@@ -103,3 +103,13 @@ def test_streaming_ingest_keeps_latest_row_per_trip(spark, small_dir):
     valid = trips.where(F.col("pickup_lon").isNotNull() & ~F.isnan("pickup_lon") & F.col("pickup_lat").isNotNull() & ~F.isnan("pickup_lat"))
     assert got.count() == got.select("point_id").distinct().count()
     assert got.count() <= valid.select("trip_id").distinct().count()
+
+
+def test_ingest_compaction_and_restart(spark, small_dir):
+    out = job_dir(spark, "ingest_compaction_test")
+    streaming.ingest(streaming.trip_stream(spark, small_dir), out)
+    first = {r.point_id: r for r in streaming.compact(spark, out).collect()}
+    streaming.ingest(streaming.trip_stream(spark, small_dir), out)
+    again = {r.point_id: r for r in streaming.points_view(spark, out).collect()}
+    assert first.keys() == again.keys()
+    assert all(first[k].ingested_at == again[k].ingested_at for k in first)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tessera.plans import csv_job, history, pickups, trips, vectors
+from tessera.streaming import trips as streaming
 
 from .conftest import assert_same_rows, duck
 
@@ -37,6 +38,9 @@ CASES = [
     (history.moved_count, history.MOVED_COUNT_SQL),
     (history.kmeans_model_scoring, history.KMEANS_MODEL_SCORING_SQL),
     (csv_job.stride_sample, csv_job.STRIDE_SAMPLE_SQL),
+    (streaming.streaming_trip_ingest, streaming.LATEST_VALID_PICKUPS_SQL),
+    (streaming.streaming_cluster_assignment, pickups.NEAREST_CENTROID_SQL),
+    (streaming.streaming_centroid_update, pickups.MERGED_PARTIAL_CENTROIDS_SQL),
 ]
 
 
