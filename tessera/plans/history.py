@@ -266,3 +266,23 @@ d AS (
 SELECT trip_id, cluster_id, distance FROM d
 QUALIFY row_number() OVER (PARTITION BY rid ORDER BY distance, cluster_id) = 1
 """
+
+RUN_ROUND_HISTORY_SQL = _COMPLETE_ROUNDS + """,
+s AS (
+  SELECT a.run_id, a.iteration,
+         sqrt(list_sum(list_transform(range(1, len(a.center) + 1), lambda i: abs(a.center[i] - b.center[i])))) AS shift
+  FROM c a JOIN c b ON a.run_id = b.run_id AND a.iteration = b.iteration + 1 AND a.cluster_id = b.cluster_id
+),
+pairs AS (
+  SELECT DISTINCT a.run_id, a.iteration FROM c a JOIN c b ON a.run_id = b.run_id AND a.iteration = b.iteration + 1
+),
+m AS (
+  SELECT p.run_id, p.iteration, count(s.shift) FILTER (WHERE s.shift > 0 OR isnan(s.shift)) AS n_moved,
+         max(s.shift) AS max_shift
+  FROM pairs p LEFT JOIN s USING (run_id, iteration) GROUP BY p.run_id, p.iteration
+),
+saved AS (SELECT run_id, iteration, max(saved_at) AS last_saved_at FROM r GROUP BY run_id, iteration)
+SELECT st.run_id, st.iteration, st.n_rows, CAST(st.nc AS INTEGER) AS n_clusters, st.n_rows = st.nc AS complete,
+       m.n_moved, m.max_shift, saved.last_saved_at
+FROM st LEFT JOIN m USING (run_id, iteration) JOIN saved USING (run_id, iteration)
+"""

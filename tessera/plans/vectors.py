@@ -327,3 +327,34 @@ SELECT a.cluster_id AS cluster_a, b.cluster_id AS cluster_b,
           * cos(a.center[1] / 180.0 * pi() - b.center[1] / 180.0 * pi())))) AS metres
 FROM s a, s b WHERE a.cluster_id <> b.cluster_id
 """
+
+DENSE_TO_SPARSE_SQL = f"""
+SELECT vec_id,
+       map_from_entries(list_filter(
+         list_transform(range(1, 9), lambda i: {{'key': CAST(i - 1 AS INTEGER), 'value': features[i]}}),
+         lambda e: abs(e.value) > 0.15)) AS sparse
+FROM ({_VALID_VECTORS})
+"""
+
+_METRIC_VALUES = {
+    "euclidean": "sqrt(" + _FOLD.format(f="(a.center[i] - v.features[i]) * (a.center[i] - v.features[i])") + ")",
+    "manhattan": _FOLD.format(f="abs(v.features[i] - a.center[i])"),
+    "cosine": f"CASE WHEN {_COS_DEN} = 0 THEN 1.0 ELSE 1.0 - {_DOT} / {_COS_DEN} END",
+    "tanimoto": f"CASE WHEN {_TAN_DEN} = 0 THEN NULL ELSE 1.0 - {_DOT} / {_TAN_DEN} END",
+    "zero": "0.0",
+}
+
+_ALL_METRICS = " UNION ALL ".join(
+    f"SELECT v.vec_id, a.cluster_id, '{name}' AS metric, {value} AS distance "
+    f"FROM ({_VALID_VECTORS}) v, ({_PROFILE8}) a"
+    for name, value in _METRIC_VALUES.items()
+)
+
+SIMILARITY_SCORES_SQL = f"""
+SELECT vec_id, cluster_id, metric, 1.0 - distance AS similarity FROM ({_ALL_METRICS})
+"""
+
+ASSIGN_BY_METRIC_SQL = f"""
+SELECT vec_id, metric, cluster_id, distance FROM ({_ALL_METRICS})
+QUALIFY row_number() OVER (PARTITION BY vec_id, metric ORDER BY distance ASC NULLS LAST, cluster_id) = 1
+"""

@@ -39,6 +39,10 @@ CASES = [
     (history.kmeans_model_scoring, history.KMEANS_MODEL_SCORING_SQL),
     (csv_job.stride_sample, csv_job.STRIDE_SAMPLE_SQL),
     (streaming.streaming_trip_ingest, streaming.LATEST_VALID_PICKUPS_SQL),
+    (vectors.dense_to_sparse_vectors, vectors.DENSE_TO_SPARSE_SQL),
+    (vectors.similarity_scores, vectors.SIMILARITY_SCORES_SQL),
+    (vectors.assign_by_metric, vectors.ASSIGN_BY_METRIC_SQL),
+    (history.run_round_history, history.RUN_ROUND_HISTORY_SQL),
     (streaming.streaming_cluster_assignment, pickups.NEAREST_CENTROID_SQL),
     (streaming.streaming_centroid_update, pickups.MERGED_PARTIAL_CENTROIDS_SQL),
 ]
