@@ -244,6 +244,39 @@ def prepared_bounds(prepared: DataFrame, space: DenseSpace) -> list[tuple[float,
     return [(row[2 * i], row[2 * i + 1]) for i in range(space.dims)]
 
 
+def fit_in_box(
+    points: DataFrame,
+    space: DenseSpace,
+    k: int,
+    seed: int,
+    metric: str | Metric | None = "euclidean",
+    tol: float = 0.0,
+    max_iter: int = 300,
+    floor_max_at_zero: bool = False,
+    on_round: RoundHook | None = None,
+) -> Fit:
+    """Fit from k md5-rule centres drawn in the bounding box of ``points``.
+
+    The points are cached first and the bounds read from the cache, so the input
+    is scanned once for both the bounds and the rounds.
+    """
+    from tessera.operators.prepare import floor_bounds, random_centers
+
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    prepared = prepare(points, space)
+    try:
+        bounds = prepared_bounds(prepared, space)
+        if any(lo is None for lo, _ in bounds):
+            raise ValueError("there are no points to fit")
+        if floor_max_at_zero:
+            bounds = floor_bounds(bounds)
+        init = random_centers(bounds, k, seed)
+        return fit_prepared(prepared, space, init, metric, tol, max_iter, on_round=on_round)
+    finally:
+        release(prepared)
+
+
 def assign_column(space, centers: Sequence, metric: Metric) -> Column:
     return nearest(space.point(), centers, metric, sparse=space.sparse)
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions.time import seconds_of_day
 from tessera.operators.prepare import is_finite
-from tessera.plans.fitting import DEFAULT_K, DEFAULT_SEED, fit_dense, fit_summary, start_centers
+from tessera.operators import lloyd
+from tessera.plans.fitting import DEFAULT_K, DEFAULT_SEED, fit_summary
 from tessera.sources.tables import read_table
 
 
@@ -26,6 +27,5 @@ def event_points(events: DataFrame) -> DataFrame:
 def flagship_events_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """k-means (k = 10, seed 42) of events by time of day and amount: centres and sizes."""
     points = event_points(read_table(spark, data_dir, "events"))
-    init = start_centers(points, 2, DEFAULT_K, DEFAULT_SEED)
-    fit = fit_dense(points, 2, init)
+    fit = lloyd.fit_in_box(points, lloyd.DenseSpace(2), DEFAULT_K, DEFAULT_SEED)
     return fit_summary(spark, fit, ("center_x", "center_y")).drop("converged")

@@ -20,6 +20,7 @@ from tessera.operators.prepare import (
     feature_bounds as bounds_frame,
     is_finite,
     pickup_points,
+    random_centers,
     random_init as random_init_frame,
     to_points,
     bounds_row,
@@ -33,7 +34,6 @@ from tessera.plans.fitting import (
     history_frame,
     labelled_points,
     random_seed,
-    start_centers,
     store_fit,
     stored_summary,
 )
@@ -84,7 +84,10 @@ def _fit_pickups(
     on_round=None,
 ) -> lloyd.Fit:
     if init is None:
-        init = start_centers(points, 2, k, seed, floor_max_at_zero=floor_max_at_zero)
+        return lloyd.fit_in_box(
+            points, lloyd.DenseSpace(2), k, seed, metric=metric, tol=tol, max_iter=max_iter,
+            floor_max_at_zero=floor_max_at_zero, on_round=on_round,
+        )
     return fit_dense(points, 2, init, metric=metric, tol=tol, max_iter=max_iter, on_round=on_round)
 
 
@@ -202,8 +205,9 @@ def best_of_seeds_clustering(spark: SparkSession, data_dir: str, seeds: Sequence
     prepared = lloyd.prepare(points, space)
     try:
         best = None
+        bounds = lloyd.prepared_bounds(prepared, space)
         for seed in seeds:
-            init = start_centers(points, 2, DEFAULT_K, seed)
+            init = random_centers(bounds, DEFAULT_K, seed)
             fit = lloyd.fit_prepared(prepared, space, init)
             total = _total_sse(prepared, fit)
             if best is None or total < best[1]:

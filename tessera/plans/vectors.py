@@ -14,7 +14,7 @@ from tessera.functions.vectors import MapVec, Unrolled
 from tessera.operators import lloyd
 from tessera.operators.assign import collect_bounded, nearest, score_pairs
 from tessera.operators.prepare import is_finite, valid_vectors
-from tessera.plans.fitting import DEFAULT_SEED, start_centers
+from tessera.plans.fitting import DEFAULT_SEED
 from tessera.plans.pickups import dense_seed_centers, seed_set
 from tessera.sources.tables import read_table
 
@@ -190,8 +190,7 @@ def run_config(spark: SparkSession, data_dir: str, run_id: int):
 
 
 def fit_trip_vectors(points: DataFrame, k: int, seed: int, metric: str, max_iter: int, tol: float) -> lloyd.Fit:
-    init = start_centers(points, VECTOR_DIMS, k, seed)
-    return lloyd.fit(points, lloyd.DenseSpace(VECTOR_DIMS), init, metric=metric, tol=tol, max_iter=max_iter)
+    return lloyd.fit_in_box(points, lloyd.DenseSpace(VECTOR_DIMS), k, seed, metric=metric, tol=tol, max_iter=max_iter)
 
 
 def metric_kmeans_vectors(spark: SparkSession, data_dir: str, run_id: int = 108) -> DataFrame:
@@ -227,8 +226,7 @@ def embedding_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embeddings clustered by cosine distance (k = 10, seed 42, at most 20 rounds)."""
     points = embedding_points(spark, data_dir)
-    init = start_centers(points, EMBEDDING_DIMS, 10, DEFAULT_SEED)
-    fit = lloyd.fit(points, lloyd.DenseSpace(EMBEDDING_DIMS), init, metric="cosine", max_iter=20)
+    fit = lloyd.fit_in_box(points, lloyd.DenseSpace(EMBEDDING_DIMS), 10, DEFAULT_SEED, metric="cosine", max_iter=20)
     return final_labels(points, fit, "vec_id", keep=("label",))
 
 
