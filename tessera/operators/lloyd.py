@@ -49,6 +49,7 @@ UID = "_uid"
 CID = "_cid"
 # Each point's sum of squares, stored once for metrics that use it.
 NORM_SQ = "_norm_sq"
+NORM_METRICS = frozenset({"cosine", "tanimoto"})
 
 
 # --------------------------------------------------------------------------- spaces
@@ -59,25 +60,34 @@ class DenseSpace:
 
     sparse = False
 
-    def __init__(self, dims: int, source: str = "features"):
+    def __init__(self, dims: int, source: str = "features", norms: bool = False):
+        """``norms`` stores each point's sum of squares, for metrics that use it."""
         if dims < 1:
             raise ValueError("dense points need at least one dimension")
         self.dims = dims
         self.source = source
+        self.norms = norms
         self.cols = [f"_x{i}" for i in range(dims)]
+        self.stored = [*self.cols, NORM_SQ] if norms else list(self.cols)
+
+    @classmethod
+    def for_metric(cls, dims: int, metric, source: str = "features") -> "DenseSpace":
+        """A space that stores point norms when the metric (by name) uses them."""
+        return cls(dims, source, norms=isinstance(metric, str) and metric.strip().lower() in NORM_METRICS)
 
     def project(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         arr = F.col(self.source)
         coords = [arr.getItem(i) for i in range(self.dims)]
-        norm_sq = coords[0] * coords[0]
-        for c in coords[1:]:
-            norm_sq = norm_sq + c * c
-        return df.select(
-            *keep, *[c.alias(n) for c, n in zip(coords, self.cols)], norm_sq.alias(NORM_SQ)
-        )
+        cols = [c.alias(n) for c, n in zip(coords, self.cols)]
+        if self.norms:
+            norm_sq = coords[0] * coords[0]
+            for c in coords[1:]:
+                norm_sq = norm_sq + c * c
+            cols.append(norm_sq.alias(NORM_SQ))
+        return df.select(*keep, *cols)
 
     def point(self) -> Vec:
-        return Unrolled.sql_columns(self.cols, norm_sq=NORM_SQ)
+        return Unrolled.sql_columns(self.cols, norm_sq=NORM_SQ if self.norms else None)
 
     def sums(self) -> list[Column]:
         return [F.sum(c).alias(f"_s{i}") for i, c in enumerate(self.cols)]
@@ -391,7 +401,7 @@ def _rounds(prepared, view, space, init_centers, dist, tol, max_iter, start_iter
 
 
 def _space_cols(space) -> list[str]:
-    return [*space.cols, NORM_SQ] if isinstance(space, DenseSpace) else ["_m"]
+    return list(space.stored) if isinstance(space, DenseSpace) else ["_m"]
 
 
 def fit(

@@ -93,19 +93,20 @@ class PointSets:
         self.sets: dict[tuple[str, int], tuple] = {}
         self.lines = None
 
-    def get(self, source: str, stride: int):
-        key = (source, stride)
+    def get(self, source: str, stride: int, metric: str):
+        norms = metric in lloyd.NORM_METRICS
+        key = (source, stride, norms)
         if key not in self.sets:
             if source == "trip_lines":
                 if self.lines is None:
                     lines = read_table(self.spark, self.data_dir, "trip_lines")
                     self.lines = prepare_lines(self.spark, lines, join_path(self.out_dir, "lines"))
-                space = lloyd.DenseSpace(2)
+                space = lloyd.DenseSpace(2, norms=norms)
                 cached = lloyd.prepare(self.lines.points, space, keep=["ordinal"])
                 self.sets[key] = (space, cached, self.lines.bounds)
             else:
                 points, dims = _points_for(self.spark, self.data_dir, source, stride)
-                space = lloyd.DenseSpace(dims)
+                space = lloyd.DenseSpace(dims, norms=norms)
                 cached = lloyd.prepare(points, space)
                 self.sets[key] = (space, cached, lloyd.prepared_bounds(cached, space))
         return self.sets[key]
@@ -123,7 +124,7 @@ def run_one(sets: PointSets, row) -> lloyd.Fit:
     tol = row["tol"] if row["tol"] is not None else 0.0
     max_iter = row["max_iter"] if row["max_iter"] is not None else 300
     stride = int(row["stride"])
-    space, cached, bounds = sets.get(source, 1 if source == "trip_lines" else stride)
+    space, cached, bounds = sets.get(source, 1 if source == "trip_lines" else stride, metric)
     if metric == "great_circle" and space.dims != 2:
         raise ValueError("great-circle distance needs (lon, lat) points")
     if any(lo is None for lo, _ in bounds):

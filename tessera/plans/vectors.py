@@ -167,7 +167,7 @@ def zone_profile_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zones grouped by hourly demand shape: cosine k-means from the ``hours5`` centres."""
     profiles = zone_profiles(spark, data_dir).select(F.col("zone_id").alias("point_id"), F.col("hourly_share").alias("features"))
     init = dense_seed_centers(spark, data_dir, "hours5")
-    fit = lloyd.fit(profiles, lloyd.DenseSpace(PROFILE_DIMS), init, metric="cosine", max_iter=30)
+    fit = lloyd.fit(profiles, lloyd.DenseSpace(PROFILE_DIMS, norms=True), init, metric="cosine", max_iter=30)
     return final_labels(profiles, fit, "zone_id")
 
 
@@ -190,7 +190,8 @@ def run_config(spark: SparkSession, data_dir: str, run_id: int):
 
 
 def fit_trip_vectors(points: DataFrame, k: int, seed: int, metric: str, max_iter: int, tol: float) -> lloyd.Fit:
-    return lloyd.fit_in_box(points, lloyd.DenseSpace(VECTOR_DIMS), k, seed, metric=metric, tol=tol, max_iter=max_iter)
+    space = lloyd.DenseSpace.for_metric(VECTOR_DIMS, metric)
+    return lloyd.fit_in_box(points, space, k, seed, metric=metric, tol=tol, max_iter=max_iter)
 
 
 def metric_kmeans_vectors(spark: SparkSession, data_dir: str, run_id: int = 108) -> DataFrame:
@@ -226,7 +227,8 @@ def embedding_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embeddings clustered by cosine distance (k = 10, seed 42, at most 20 rounds)."""
     points = embedding_points(spark, data_dir)
-    fit = lloyd.fit_in_box(points, lloyd.DenseSpace(EMBEDDING_DIMS), 10, DEFAULT_SEED, metric="cosine", max_iter=20)
+    space = lloyd.DenseSpace(EMBEDDING_DIMS, norms=True)
+    fit = lloyd.fit_in_box(points, space, 10, DEFAULT_SEED, metric="cosine", max_iter=20)
     return final_labels(points, fit, "vec_id", keep=("label",))
 
 
