@@ -18,7 +18,6 @@ from tessera.operators import clusters, lloyd
 from tessera.operators.assign import collect_bounded, nearest
 from tessera.operators.prepare import (
     feature_bounds as bounds_frame,
-    is_finite,
     pickup_points,
     random_centers,
     random_init as random_init_frame,

@@ -101,3 +101,22 @@ def test_csv_clustering_matches_numpy(spark, medium_dir, lines, stride):
     assert list(counts) == sizes
     for r in got:
         assert [r.center_x, r.center_y] == pytest.approx(centres[r.cluster_id], rel=1e-9)
+
+
+@pytest.fixture(scope="module")
+def odd_dir() -> str:
+    import os
+
+    from .conftest import data_root
+
+    return os.path.join(data_root(), "odd")
+
+
+def test_scan_and_reasons_on_odd_tables(spark, odd_dir):
+    lines = python_lines(odd_dir)
+    got = {(r.source_file, r.line_no): r for r in csv_job.trip_csv_scan(spark, odd_dir).collect()}
+    assert len(got) == len(lines)
+    for f, n, nf, f5, f6, *_ in lines:
+        assert (got[(f, n)].n_fields, got[(f, n)].field_5, got[(f, n)].field_6) == (nf, f5, f6)
+    bad = {(r.source_file, r.line_no): r.reason for r in csv_job.malformed_line_quarantine(spark, odd_dir).collect()}
+    assert bad == {(f, n): reason for f, n, _, _, _, reason, _, _ in lines if reason is not None}

@@ -106,3 +106,16 @@ def test_requested_pickup_runs_match_numpy(spark, medium_dir):
         _, sizes, it, conv = bf.lloyd(pts, bf.md5_centres(pts, k, 42))
         r = got[run_id]
         assert (r.status, r.n_points, r.n_clusters, r.iterations, r.converged) == ("ok", len(pts), len(sizes), it, conv)
+
+
+def test_pickup_clustering_on_odd_tables(spark):
+    import os
+
+    from .conftest import data_root
+
+    odd = os.path.join(data_root(), "odd")
+    pts = bf.valid_pickups(odd)
+    expected = bf.lloyd(pts, bf.md5_centres(pts, 10, 42))
+    _check(pickups.pickup_clustering(spark, odd).collect(), expected)
+    seeded = bf.lloyd(pts, pickups.dense_seed_centers(spark, odd, "pickup10"))
+    _check(pickups.seeded_pickup_clustering(spark, odd).collect(), seeded)
