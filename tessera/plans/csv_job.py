@@ -59,16 +59,34 @@ def line_validity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quarantine(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNotNull()).select("source_file", "line_no", "reason", "line")
+def store_classified(spark: SparkSession, parsed: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write classified lines once, partitioned by status; return (points, quarantine).
+
+    One pass over the lines feeds both tables: valid lines are stored as points
+    (with their ordinal when the lines were numbered) and rejected lines keep
+    their reason and text.  Each is read back with partition pruning.
+    """
+    path = join_path(out_dir, "classified")
+    valid = F.col("reason").isNull()
+    ordinal = F.col("ordinal") if "ordinal" in parsed.columns else F.lit(None).cast("long")
+    rows = parsed.select(
+        "source_file", "line_no", ordinal.alias("ordinal"),
+        F.when(valid, F.array("x", "y")).alias("features"),
+        "reason", F.when(~valid, F.col("line")).alias("line"),
+        F.when(valid, F.lit("valid")).otherwise(F.lit("quarantine")).alias("status"),
+    )
+    write_table(rows, path, partition_by=["status"])
+    stored_rows = spark.read.parquet(path)
+    points = stored_rows.where(F.col("status") == "valid").select("source_file", "line_no", "ordinal", "features")
+    bad = stored_rows.where(F.col("status") == "quarantine").select("source_file", "line_no", "reason", "line")
+    return points, bad
 
 
 def malformed_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rejected data line with its reason, written as a table beside the points."""
+    """Every rejected data line with its reason, stored beside the valid points."""
     parsed = csv_lines.parsed_lines(lines_of(spark, data_dir))
-    out = job_dir(spark, "csv_ingest")
-    write_table(csv_lines.line_points(parsed).select("source_file", "line_no", "x", "y"), join_path(out, "points"))
-    return stored(spark, quarantine(parsed), join_path(out, "quarantine"))
+    _, bad = store_classified(spark, parsed, job_dir(spark, "csv_ingest"))
+    return bad
 
 
 def stride_sample(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
@@ -117,21 +135,18 @@ class Prepared:
 
 
 def prepare_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> Prepared:
-    """Parse, validate, quarantine and store the points; bounds over all valid lines.
+    """Parse, number and validate the lines in one pass; bounds over all valid lines.
 
-    Lines read and valid are counted by an observation on the write of the
-    points, so counting costs no extra pass over the lines.
+    The quarantine and the prepared points come from one write, and lines read
+    and valid are counted by an observation on that write, so the raw lines are
+    read once.
     """
     parsed = csv_lines.parsed_lines(lines, numbered=True)
-    write_table(quarantine(parsed), join_path(out_dir, "quarantine"))
     seen = Observation("csv_ingest")
     observed = parsed.observe(
         seen, F.count(F.lit(1)).alias("lines_read"), F.count_if(F.col("reason").isNull()).alias("lines_valid")
     )
-    valid = csv_lines.line_points(observed).select(
-        "source_file", "line_no", "ordinal", F.array("x", "y").alias("features")
-    )
-    points = stored(spark, valid, join_path(out_dir, "points"))
+    points, _ = store_classified(spark, observed, out_dir)
     counts = dict(seen.get)
     bounds = bounds_row(points, 2)
     if any(lo is None for lo, _ in bounds):
