@@ -113,3 +113,46 @@ def test_ingest_compaction_and_restart(spark, small_dir):
     again = {r.point_id: r for r in streaming.points_view(spark, out).collect()}
     assert first.keys() == again.keys()
     assert all(first[k].ingested_at == again[k].ingested_at for k in first)
+
+
+def test_seed_set_check_matches_python(spark, medium_dir):
+    import math
+
+    import pyarrow.parquet as pq
+
+    rows = pq.read_table(f"{medium_dir}/centroid_seeds.parquet").to_pylist()
+    uniq = {(r["seed_set"], r["cluster_id"]): r for r in rows}
+    expected = {}
+    for name in {s for s, _ in uniq}:
+        members = sorted((r for (s, _), r in uniq.items() if s == name), key=lambda r: r["cluster_id"])
+
+        def ok_vec(v):
+            return v is not None and all(x is not None and math.isfinite(x) for x in v)
+
+        def ok_tags(m):
+            return m is not None and len(m) > 0 and all(v is not None and math.isfinite(v) for _, v in m)
+
+        lengths = {len(r["center"]) for r in members if r["center"] is not None}
+        repeated = sum(
+            1 for r in members if r["center"] is not None
+            and any(o["center"] == r["center"] and o["cluster_id"] < r["cluster_id"] for o in members)
+        )
+        expected[name] = (
+            len(members), len(lengths), next(iter(lengths)) if len(lengths) == 1 else None,
+            sum(1 for r in members if not ok_vec(r["center"]) and not ok_tags(r["center_tags"])),
+            repeated, sorted(r["cluster_id"] for r in members) == list(range(len(members))),
+        )
+    got = {
+        r.seed_set: (r.n_centres, r.n_lengths, r.dims, r.n_bad, r.n_repeated, r.ids_dense)
+        for r in vectors.seed_set_check(spark, medium_dir).collect()
+    }
+    assert got == expected
+
+
+def test_spark_start_centres_equal_driver_centres(spark, small_dir):
+    from tessera.operators.prepare import bounds_row, random_centers
+
+    points = pickups.points_of(spark, small_dir)
+    expected = random_centers(bounds_row(points, 2), 10, 42)
+    got = [r.center for r in pickups.random_init(spark, small_dir).orderBy("cluster_id").collect()]
+    assert got == expected
