@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera.functions.time import seconds_of_day
 from tessera.operators.prepare import is_finite
 from tessera.operators import lloyd
-from tessera.plans.fitting import DEFAULT_K, DEFAULT_SEED, fit_summary
+from tessera.plans.fitting import DEFAULT_K, DEFAULT_SEED, EUCLIDEAN_SQL, fit_summary, fit_summary_sql, lloyd_sql, md5_init_sql
 from tessera.sources.tables import read_table
 
 
@@ -29,3 +29,16 @@ def flagship_events_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     points = event_points(read_table(spark, data_dir, "events"))
     fit = lloyd.fit_in_box(points, lloyd.DenseSpace(2), DEFAULT_K, DEFAULT_SEED)
     return fit_summary(spark, fit, ("center_x", "center_y")).drop("converged")
+
+
+# DuckDB statement of the same fit over the events table (registered as a view).
+_EVENT_XY = """
+SELECT row_number() OVER () AS pid,
+       CAST(hour(ts) * 3600 + minute(ts) * 60 + second(ts) AS DOUBLE) AS x,
+       floor(value * 100 + 0.5) AS y
+FROM events WHERE ts IS NOT NULL AND value IS NOT NULL AND isfinite(value)
+"""
+
+EVENTS_CLUSTERING_SQL = fit_summary_sql(
+    lloyd_sql(_EVENT_XY, md5_init_sql(_EVENT_XY, 10, 42), EUCLIDEAN_SQL), "center_x", "center_y", converged=False
+)

@@ -132,3 +132,83 @@ def store_fit(spark: SparkSession, fit: lloyd.Fit, labelled: DataFrame | None, o
 
 def stored_summary(spark: SparkSession, fit: lloyd.Fit, out_dir: str, names=("center_lon", "center_lat")) -> DataFrame:
     return stored(spark, fit_summary(spark, fit, names), join_path(out_dir, "summary"))
+
+
+# --------------------------------------------------------------------------- reference SQL
+# A DuckDB statement of a whole two-dimensional fit, used by tests to state what
+# the fit jobs return.  Sums go through DECIMAL so the result does not depend on
+# the order in which DuckDB adds rows.
+
+
+def md5_init_sql(points: str, k: int, seed: int, floor_max_at_zero: bool = False) -> str:
+    """``cid, cx, cy``: k start centres by the md5 rule inside the box of ``points``."""
+    hx = "greatest(max(x), 0.0)" if floor_max_at_zero else "max(x)"
+    hy = "greatest(max(y), 0.0)" if floor_max_at_zero else "max(y)"
+    u = "(('0x' || substr(md5('{seed}:' || c || ':{d}'), 1, 8))::UBIGINT / 4294967296.0)"
+    return f"""
+SELECT CAST(c AS INTEGER) AS cid,
+       lx + {u.format(seed=seed, d=0)} * (hx - lx) AS cx,
+       ly + {u.format(seed=seed, d=1)} * (hy - ly) AS cy
+FROM range({k}) r(c),
+     (SELECT min(x) AS lx, {hx} AS hx, min(y) AS ly, {hy} AS hy FROM ({points}))
+"""
+
+
+EUCLIDEAN_SQL = "sqrt((c.cx - p.x) * (c.cx - p.x) + (c.cy - p.y) * (c.cy - p.y))"
+MANHATTAN_SQL = "abs(p.x - c.cx) + abs(p.y - c.cy)"
+ZERO_SQL = "0.0"
+GREAT_CIRCLE_SQL = """6372797.560856 * acos(greatest(-1.0, least(1.0,
+    sin(p.y / 180.0 * pi()) * sin(c.cy / 180.0 * pi())
+  + cos(p.y / 180.0 * pi()) * cos(c.cy / 180.0 * pi()) * cos(p.x / 180.0 * pi() - c.cx / 180.0 * pi()))))"""
+
+
+def lloyd_sql(points: str, init: str, distance: str, tol: float = 0.0, max_iter: int = 300) -> str:
+    """``WITH RECURSIVE`` prefix defining ``fit(it, cid, old, cx, cy, n, moved)``.
+
+    ``points`` yields ``pid, x, y``; ``init`` yields ``cid, cx, cy``; ``distance``
+    is written over ``p.x, p.y, c.cx, c.cy``.  Round 0 holds the start centres.
+    """
+    return f"""
+WITH RECURSIVE
+pts AS ({points}),
+fit(it, cid, old, cx, cy, n, moved) AS (
+  SELECT 0, cid, cid, cx, cy, CAST(0 AS BIGINT), CAST(1 AS BIGINT) FROM ({init})
+  UNION ALL
+  (
+    WITH cur AS (SELECT * FROM fit),
+    go AS (SELECT max(moved) AS m, max(it) AS it FROM cur),
+    a AS (
+      SELECT p.pid, p.x, p.y, arg_min(c.cid, ({distance}, c.cid)) AS cid
+      FROM pts p, cur c GROUP BY p.pid, p.x, p.y
+    ),
+    m AS (
+      SELECT cid AS old,
+             CAST(sum(CAST(x AS DECIMAL(38, 12))) AS DOUBLE) / count(*) AS nx,
+             CAST(sum(CAST(y AS DECIMAL(38, 12))) AS DOUBLE) / count(*) AS ny,
+             count(*) AS n
+      FROM a GROUP BY cid
+    )
+    SELECT go.it + 1, CAST(row_number() OVER (ORDER BY m.old) - 1 AS INTEGER), m.old, m.nx, m.ny, m.n,
+           CAST(NOT (sqrt(abs(m.nx - cur.cx) + abs(m.ny - cur.cy)) <= {float(tol)!r}) AS BIGINT)
+    FROM m JOIN cur ON m.old = cur.cid, go
+    WHERE go.m > 0 AND go.it < {int(max_iter)}
+  )
+)
+"""
+
+
+def fit_summary_sql(prefix: str, x: str = "center_lon", y: str = "center_lat", converged: bool = True) -> str:
+    """One row per final cluster of a :func:`lloyd_sql` fit."""
+    flag = ", (SELECT max(moved) FROM fit WHERE it = (SELECT max(it) FROM fit)) = 0 AS converged" if converged else ""
+    return prefix + f"""
+SELECT cid AS cluster_id, cx AS {x}, cy AS {y}, n AS n_points, it AS iterations{flag}
+FROM fit WHERE it = (SELECT max(it) FROM fit)
+"""
+
+
+def fit_history_sql(prefix: str) -> str:
+    """Per round of a :func:`lloyd_sql` fit: clusters kept and centres moved."""
+    return prefix + """
+SELECT it AS iteration, CAST(count(*) AS INTEGER) AS n_clusters, sum(moved) AS n_moved
+FROM fit WHERE it > 0 GROUP BY it
+"""

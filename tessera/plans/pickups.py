@@ -25,6 +25,14 @@ from tessera.operators.prepare import (
     bounds_row,
 )
 from tessera.plans.fitting import (
+    EUCLIDEAN_SQL,
+    GREAT_CIRCLE_SQL,
+    MANHATTAN_SQL,
+    ZERO_SQL,
+    fit_history_sql,
+    fit_summary_sql,
+    lloyd_sql,
+    md5_init_sql,
     DEFAULT_K,
     DEFAULT_MAX_ITER,
     DEFAULT_SEED,
@@ -525,3 +533,38 @@ SELECT cluster_id, sum(features[1]) AS sum_lon, sum(features[2]) AS sum_lat, cou
        sum(features[1]) / count(*) AS mean_lon, sum(features[2]) / count(*) AS mean_lat
 FROM (""" + NEAREST_SEED_CENTRE_SQL + """) GROUP BY cluster_id
 """
+
+_PICKUP_XY = """
+SELECT row_number() OVER () AS pid, pickup_lon AS x, pickup_lat AS y FROM taxi_trips
+WHERE pickup_lon IS NOT NULL AND pickup_lat IS NOT NULL AND isfinite(pickup_lon) AND isfinite(pickup_lat)
+"""
+_GEO_XY = f"SELECT * FROM ({_PICKUP_XY}) WHERE abs(y) <= 90 AND abs(x) <= 180"
+_SEEDED_INIT = """
+SELECT DISTINCT cluster_id AS cid, center[1] AS cx, center[2] AS cy FROM centroid_seeds WHERE seed_set = 'pickup10'
+"""
+_AREA_XY = f"""
+SELECT p.* FROM ({_PICKUP_XY}) p,
+  (SELECT min(center_lon) - 0.05 AS a, max(center_lon) + 0.05 AS b, min(center_lat) - 0.05 AS c,
+          max(center_lat) + 0.05 AS d
+   FROM zone_profiles WHERE center_lon IS NOT NULL AND center_lat IS NOT NULL) z
+WHERE p.x BETWEEN z.a AND z.b AND p.y BETWEEN z.c AND z.d
+"""
+
+_PICKUP_FIT_SQL = lloyd_sql(_PICKUP_XY, md5_init_sql(_PICKUP_XY, 10, 42), EUCLIDEAN_SQL)
+
+PICKUP_CLUSTERING_SQL = fit_summary_sql(_PICKUP_FIT_SQL)
+PICKUP_FIT_HISTORY_SQL = fit_history_sql(_PICKUP_FIT_SQL)
+SEEDED_PICKUP_CLUSTERING_SQL = fit_summary_sql(lloyd_sql(_PICKUP_XY, _SEEDED_INIT, EUCLIDEAN_SQL))
+REFERENCE_BOUNDS_CLUSTERING_SQL = fit_summary_sql(
+    lloyd_sql(_PICKUP_XY, md5_init_sql(_PICKUP_XY, 10, 42, floor_max_at_zero=True), EUCLIDEAN_SQL)
+)
+MANHATTAN_PICKUP_CLUSTERING_SQL = fit_summary_sql(
+    lloyd_sql(_PICKUP_XY, md5_init_sql(_PICKUP_XY, 10, 7), MANHATTAN_SQL, max_iter=50)
+)
+GEO_PICKUP_CLUSTERING_SQL = fit_summary_sql(
+    lloyd_sql(_GEO_XY, md5_init_sql(_GEO_XY, 10, 42), GREAT_CIRCLE_SQL, tol=1e-4, max_iter=50)
+)
+ZERO_METRIC_CLUSTERING_SQL = fit_summary_sql(
+    lloyd_sql(_PICKUP_XY, md5_init_sql(_PICKUP_XY, 10, 42), ZERO_SQL, max_iter=5)
+)
+SERVICE_AREA_CLUSTERING_SQL = fit_summary_sql(lloyd_sql(_AREA_XY, md5_init_sql(_AREA_XY, 10, 42), EUCLIDEAN_SQL))

@@ -4,12 +4,21 @@ from __future__ import annotations
 
 import pytest
 
-from tessera.plans import csv_job, history, pickups, trips, vectors
+from tessera.plans import csv_job, events, history, pickups, trips, vectors
 from tessera.streaming import trips as streaming
 
 from .conftest import assert_same_rows, duck
 
 CASES = [
+    (events.flagship_events_clustering, events.EVENTS_CLUSTERING_SQL),
+    (pickups.pickup_clustering, pickups.PICKUP_CLUSTERING_SQL),
+    (pickups.fit_history, pickups.PICKUP_FIT_HISTORY_SQL),
+    (pickups.seeded_pickup_clustering, pickups.SEEDED_PICKUP_CLUSTERING_SQL),
+    (pickups.reference_bounds_clustering, pickups.REFERENCE_BOUNDS_CLUSTERING_SQL),
+    (pickups.manhattan_kmeans_pickups, pickups.MANHATTAN_PICKUP_CLUSTERING_SQL),
+    (pickups.geo_kmeans_pickups, pickups.GEO_PICKUP_CLUSTERING_SQL),
+    (pickups.zero_metric_clustering, pickups.ZERO_METRIC_CLUSTERING_SQL),
+    (pickups.service_area_pickup_clustering, pickups.SERVICE_AREA_CLUSTERING_SQL),
     (pickups.valid_pickup_points, pickups.VALID_PICKUPS_SQL),
     (pickups.prepared_points_table, pickups.VALID_PICKUPS_SQL),
     (pickups.feature_bounds, pickups.PICKUP_BOUNDS_SQL),
