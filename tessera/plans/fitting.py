@@ -212,3 +212,21 @@ def fit_history_sql(prefix: str) -> str:
 SELECT it AS iteration, CAST(count(*) AS INTEGER) AS n_clusters, sum(moved) AS n_moved
 FROM fit WHERE it > 0 GROUP BY it
 """
+
+
+def members_sql(prefix: str, distance: str, cols: str = "p.pid, p.x, p.y", at: str = "(SELECT max(it) FROM fit)") -> str:
+    """Points of a :func:`lloyd_sql` fit labelled as round ``at`` left them.
+
+    Each point is assigned by the centres of the round before ``at`` and carries
+    the new ``cid`` and centre ``cx, cy`` of its cluster after round ``at``.
+    Adds ``mem(...)`` to the ``WITH`` list started by ``prefix``.
+    """
+    return prefix.rstrip() + f""",
+fin AS (SELECT * FROM fit WHERE it = {at}),
+prev AS (SELECT * FROM fit WHERE it = {at} - 1),
+mem AS (
+  SELECT a.*, fin.cid, fin.cx, fin.cy
+  FROM (SELECT {cols}, arg_min(c.cid, ({distance}, c.cid)) AS old FROM pts p, prev c GROUP BY {cols}) a
+  JOIN fin ON a.old = fin.old
+)
+"""

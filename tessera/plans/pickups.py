@@ -33,6 +33,7 @@ from tessera.plans.fitting import (
     fit_summary_sql,
     lloyd_sql,
     md5_init_sql,
+    members_sql,
     DEFAULT_K,
     DEFAULT_MAX_ITER,
     DEFAULT_SEED,
@@ -568,3 +569,39 @@ ZERO_METRIC_CLUSTERING_SQL = fit_summary_sql(
     lloyd_sql(_PICKUP_XY, md5_init_sql(_PICKUP_XY, 10, 42), ZERO_SQL, max_iter=5)
 )
 SERVICE_AREA_CLUSTERING_SQL = fit_summary_sql(lloyd_sql(_AREA_XY, md5_init_sql(_AREA_XY, 10, 42), EUCLIDEAN_SQL))
+
+_PICKUP_ROWS = """
+SELECT row_number() OVER () AS pid, trip_id, pickup_lon AS x, pickup_lat AS y, pickup_ts, pickup_zone, cab_id
+FROM taxi_trips
+WHERE pickup_lon IS NOT NULL AND pickup_lat IS NOT NULL AND isfinite(pickup_lon) AND isfinite(pickup_lat)
+"""
+_ROW_COLS = "p.pid, p.trip_id, p.x, p.y, p.pickup_ts, p.pickup_zone, p.cab_id"
+
+
+def pickup_members_sql(max_iter: int = 300) -> str:
+    """The pickup fit's points with their final cluster and centre, as a DuckDB ``WITH`` list."""
+    prefix = lloyd_sql(_PICKUP_ROWS, md5_init_sql(_PICKUP_ROWS, 10, 42), EUCLIDEAN_SQL, max_iter=max_iter)
+    return members_sql(prefix, EUCLIDEAN_SQL, _ROW_COLS)
+
+
+CAPPED_PICKUP_CLUSTERING_SQL = pickup_members_sql(5) + """
+SELECT trip_id, x AS pickup_lon, y AS pickup_lat, cid AS cluster_id, cx AS center_lon, cy AS center_lat,
+       (SELECT max(moved) FROM fin) = 0 AS converged
+FROM mem
+"""
+
+FINAL_ASSIGNMENTS_SQL = pickup_members_sql(3) + """
+SELECT trip_id, x AS pickup_lon, y AS pickup_lat, cid AS cluster_id, cx AS center_lon, cy AS center_lat FROM mem
+"""
+
+ROUND_SNAPSHOTS_SQL = lloyd_sql(_PICKUP_ROWS, md5_init_sql(_PICKUP_ROWS, 10, 42), EUCLIDEAN_SQL, max_iter=3) + f"""
+SELECT a.it AS iteration, a.trip_id, a.x AS pickup_lon, a.y AS pickup_lat, f.cid AS cluster_id,
+       f.cx AS center_lon, f.cy AS center_lat
+FROM (
+  SELECT r.it, {_ROW_COLS}, arg_min(c.cid, ({EUCLIDEAN_SQL}, c.cid)) AS old
+  FROM pts p, (SELECT DISTINCT it FROM fit WHERE it > 0) r, fit c
+  WHERE c.it = r.it - 1
+  GROUP BY r.it, {_ROW_COLS}
+) a JOIN fit f ON f.it = a.it AND f.old = a.old
+"""
+

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tessera.functions.time import hour_of_day
 from tessera.operators.prepare import pickup_points
 from tessera.plans.fitting import labelled_points
-from tessera.plans.pickups import NAMES, _fit_pickups, trips
+from tessera.plans.pickups import NAMES, _fit_pickups, pickup_members_sql, trips
 
 # Salt buckets for per-cluster top-k: a hot cluster is ranked in this many pieces.
 TOPK_SALT = 64
@@ -115,3 +115,43 @@ def approx_distinct_cabs_per_cluster(spark: SparkSession, data_dir: str) -> Data
     return members.groupBy("cluster_id").agg(
         F.count(F.lit(1)).alias("n_points"), F.approx_count_distinct("cab_id", 0.01).alias("n_cabs")
     )
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the same tables (registered as views under their names),
+# built on the whole-fit statement of the pickup model.
+
+_FINAL = pickup_members_sql()
+_DIST = "sqrt((x - cx) * (x - cx) + (y - cy) * (y - cy))"
+
+CLUSTER_QUALITY_SSE_SQL = _FINAL + """,
+s AS (SELECT cid, count(*) AS n_points, sum((x - cx) * (x - cx) + (y - cy) * (y - cy)) AS sse FROM mem GROUP BY cid)
+SELECT cid AS cluster_id, n_points, sse,
+       CASE WHEN (SELECT sum(sse) FROM s) = 0 THEN NULL ELSE sse / (SELECT sum(sse) FROM s) END AS share
+FROM s
+"""
+
+CLUSTER_SUMMARY_REPORT_SQL = _FINAL + f"""
+SELECT cid AS cluster_id, any_value(cx) AS center_lon, any_value(cy) AS center_lat, count(*) AS n_points,
+       min(x) AS min_lon, max(x) AS max_lon, min(y) AS min_lat, max(y) AS max_lat,
+       avg({_DIST}) AS mean_dist, max({_DIST}) AS max_dist
+FROM mem GROUP BY cid
+"""
+
+CLUSTER_HOURLY_COUNTS_SQL = _FINAL + """
+SELECT cid AS cluster_id, CAST(hour(pickup_ts) AS INTEGER) AS hour, count(*) AS n_pickups
+FROM mem GROUP BY cid, hour(pickup_ts)
+"""
+
+CLUSTER_ZONE_CROSSTAB_SQL = _FINAL + """
+SELECT cid AS cluster_id, pickup_zone, count(*) AS n_pickups FROM mem GROUP BY cid, pickup_zone
+"""
+
+CLUSTER_OUTLIERS_TOP10_SQL = _FINAL + f""",
+r AS (
+  SELECT cid, trip_id, {_DIST} AS distance,
+         row_number() OVER (PARTITION BY cid ORDER BY {_DIST} DESC, trip_id) AS rank
+  FROM mem
+)
+SELECT cid AS cluster_id, CAST(rank AS INTEGER) AS rank, trip_id, distance FROM r WHERE rank <= 10
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tessera.plans import csv_job, events, history, pickups, trips, vectors
+from tessera.plans import csv_job, events, history, pickups, reports, trips, vectors
 from tessera.streaming import trips as streaming
 
 from .conftest import assert_same_rows, duck
@@ -19,6 +19,14 @@ CASES = [
     (pickups.geo_kmeans_pickups, pickups.GEO_PICKUP_CLUSTERING_SQL),
     (pickups.zero_metric_clustering, pickups.ZERO_METRIC_CLUSTERING_SQL),
     (pickups.service_area_pickup_clustering, pickups.SERVICE_AREA_CLUSTERING_SQL),
+    (pickups.capped_pickup_clustering, pickups.CAPPED_PICKUP_CLUSTERING_SQL),
+    (pickups.final_assignments, pickups.FINAL_ASSIGNMENTS_SQL),
+    (pickups.round_snapshots, pickups.ROUND_SNAPSHOTS_SQL),
+    (reports.cluster_quality_sse, reports.CLUSTER_QUALITY_SSE_SQL),
+    (reports.cluster_summary_report, reports.CLUSTER_SUMMARY_REPORT_SQL),
+    (reports.cluster_hourly_counts, reports.CLUSTER_HOURLY_COUNTS_SQL),
+    (reports.cluster_zone_crosstab, reports.CLUSTER_ZONE_CROSSTAB_SQL),
+    (reports.cluster_outliers_top10, reports.CLUSTER_OUTLIERS_TOP10_SQL),
     (pickups.valid_pickup_points, pickups.VALID_PICKUPS_SQL),
     (pickups.prepared_points_table, pickups.VALID_PICKUPS_SQL),
     (pickups.feature_bounds, pickups.PICKUP_BOUNDS_SQL),
