@@ -605,3 +605,35 @@ FROM (
 ) a JOIN fit f ON f.it = a.it AND f.old = a.old
 """
 
+
+CENTROID_TABLE_SQL = """
+SELECT DISTINCT cluster_id, center, CAST(0 AS BIGINT) AS n_points FROM centroid_seeds WHERE seed_set = 'pickup10'
+"""
+
+RANDOM_INIT_SQL = f"""
+SELECT cid AS cluster_id, [cx, cy] AS center FROM ({md5_init_sql(_PICKUP_XY, 10, 42)})
+"""
+
+PICKUP_FEATURE_VECTORS_SQL = """
+SELECT trip_id AS point_id, [pickup_lon, pickup_lat, dropoff_lon, dropoff_lat] AS features FROM taxi_trips
+"""
+
+
+def _seed_fit_sql(seed: int) -> str:
+    prefix = lloyd_sql(_PICKUP_ROWS, md5_init_sql(_PICKUP_ROWS, 10, seed), EUCLIDEAN_SQL)
+    return members_sql(prefix, EUCLIDEAN_SQL, _ROW_COLS) + f"""
+SELECT {seed} AS seed, f.cid, f.cx, f.cy, f.n,
+       (SELECT sum((x - cx) * (x - cx) + (y - cy) * (y - cy)) FROM mem) AS total_sse
+FROM fin f
+"""
+
+
+BEST_OF_SEEDS_SQL = (
+    "WITH fits AS ("
+    + " UNION ALL ".join(f"SELECT * FROM ({_seed_fit_sql(s)})" for s in range(1, 6))
+    + """),
+best AS (SELECT seed FROM fits ORDER BY total_sse, seed LIMIT 1)
+SELECT CAST(seed AS BIGINT) AS seed, cid AS cluster_id, cx AS center_lon, cy AS center_lat, n AS n_points, total_sse
+FROM fits WHERE seed = (SELECT seed FROM best)
+"""
+)

@@ -358,3 +358,18 @@ ASSIGN_BY_METRIC_SQL = f"""
 SELECT vec_id, metric, cluster_id, distance FROM ({_ALL_METRICS})
 QUALIFY row_number() OVER (PARTITION BY vec_id, metric ORDER BY distance ASC NULLS LAST, cluster_id) = 1
 """
+
+SPARSE_EUCLIDEAN_SQL = """
+WITH v AS (
+  SELECT vec_id, tags FROM trip_vectors
+  WHERE tags IS NOT NULL
+    AND coalesce(list_bool_and(list_transform(map_values(tags), lambda x: x IS NOT NULL AND isfinite(x))), true)
+),
+a AS (SELECT DISTINCT cluster_id, center_tags FROM centroid_seeds WHERE seed_set = 'tags6')
+SELECT v.vec_id, a.cluster_id,
+       sqrt(coalesce(list_sum(list_transform(
+         list_distinct(list_concat(map_keys(v.tags), map_keys(a.center_tags))),
+         lambda k: (coalesce(a.center_tags[k], 0.0) - coalesce(v.tags[k], 0.0))
+                 * (coalesce(a.center_tags[k], 0.0) - coalesce(v.tags[k], 0.0)))), 0.0)) AS distance
+FROM v, a
+"""

@@ -20,6 +20,11 @@ CASES = [
     (pickups.zero_metric_clustering, pickups.ZERO_METRIC_CLUSTERING_SQL),
     (pickups.service_area_pickup_clustering, pickups.SERVICE_AREA_CLUSTERING_SQL),
     (pickups.capped_pickup_clustering, pickups.CAPPED_PICKUP_CLUSTERING_SQL),
+    (pickups.centroid_table_roundtrip, pickups.CENTROID_TABLE_SQL),
+    (pickups.random_init, pickups.RANDOM_INIT_SQL),
+    (pickups.pickup_feature_vectors, pickups.PICKUP_FEATURE_VECTORS_SQL),
+    (pickups.best_of_seeds_clustering, pickups.BEST_OF_SEEDS_SQL),
+    (vectors.sparse_euclidean_distances, vectors.SPARSE_EUCLIDEAN_SQL),
     (pickups.final_assignments, pickups.FINAL_ASSIGNMENTS_SQL),
     (pickups.round_snapshots, pickups.ROUND_SNAPSHOTS_SQL),
     (reports.cluster_quality_sse, reports.CLUSTER_QUALITY_SSE_SQL),
