@@ -50,6 +50,8 @@ from tessera.sources.tables import read_table, stored, write_table
 from tessera.workspace import job_dir, join_path
 
 NAMES = ("lon", "lat")
+# Relative difference below which two total squared errors count as equal.
+SSE_TIE = 1e-9
 SUMMARY_NAMES = ("center_lon", "center_lat")
 
 
@@ -212,16 +214,18 @@ def best_of_seeds_clustering(spark: SparkSession, data_dir: str, seeds: Sequence
     space = lloyd.DenseSpace(2)
     prepared = lloyd.prepare(points, space)
     try:
-        best = None
+        fits = []
         bounds = lloyd.prepared_bounds(prepared, space)
         for seed in seeds:
             init = random_centers(bounds, DEFAULT_K, seed)
             fit = lloyd.fit_prepared(prepared, space, init)
-            total = _total_sse(prepared, fit)
-            if best is None or total < best[1]:
-                best = (seed, total, fit)
+            fits.append((seed, _total_sse(prepared, fit), fit))
     finally:
         lloyd.release(prepared)
+    # Totals within rounding of the least are ties, and ties go to the smaller seed:
+    # fits that end in the same partition differ only in the order sums were added.
+    least = min(total for _, total, _ in fits)
+    best = min((f for f in fits if f[1] <= least + SSE_TIE * abs(least)), key=lambda f: f[0])
     seed, total, fit = best
     rows = [
         (int(seed), i, float(c[0]), float(c[1]), int(n), float(total))
@@ -632,7 +636,8 @@ BEST_OF_SEEDS_SQL = (
     "WITH fits AS ("
     + " UNION ALL ".join(f"SELECT * FROM ({_seed_fit_sql(s)})" for s in range(1, 6))
     + """),
-best AS (SELECT seed FROM fits ORDER BY total_sse, seed LIMIT 1)
+least AS (SELECT min(total_sse) AS t FROM fits),
+best AS (SELECT min(seed) AS seed FROM fits, least WHERE total_sse <= least.t + 1e-9 * abs(least.t))
 SELECT CAST(seed AS BIGINT) AS seed, cid AS cluster_id, cx AS center_lon, cy AS center_lat, n AS n_points, total_sse
 FROM fits WHERE seed = (SELECT seed FROM best)
 """
