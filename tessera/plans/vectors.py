@@ -373,3 +373,23 @@ SELECT v.vec_id, a.cluster_id,
                  * (coalesce(a.center_tags[k], 0.0) - coalesce(v.tags[k], 0.0)))), 0.0)) AS distance
 FROM v, a
 """
+
+SEED_SET_CHECK_SQL = """
+WITH s AS (SELECT DISTINCT ON (seed_set, cluster_id) * FROM centroid_seeds),
+f AS (
+  SELECT s.*,
+         NOT (center IS NOT NULL AND coalesce(list_bool_and(list_transform(center, lambda x: x IS NOT NULL AND isfinite(x))), true))
+         AND NOT (center_tags IS NOT NULL AND len(map_keys(center_tags)) > 0
+                  AND coalesce(list_bool_and(list_transform(map_values(center_tags), lambda x: x IS NOT NULL AND isfinite(x))), true))
+           AS bad,
+         center IS NOT NULL AND EXISTS (
+           SELECT 1 FROM s o WHERE o.seed_set = s.seed_set AND o.center = s.center AND o.cluster_id < s.cluster_id
+         ) AS repeated
+  FROM s
+)
+SELECT seed_set, count(*) AS n_centres, count(DISTINCT len(center)) AS n_lengths,
+       CASE WHEN count(DISTINCT len(center)) = 1 THEN CAST(max(len(center)) AS INTEGER) END AS dims,
+       count(*) FILTER (WHERE bad) AS n_bad, count(*) FILTER (WHERE repeated) AS n_repeated,
+       count(DISTINCT cluster_id) = count(*) AND min(cluster_id) = 0 AND max(cluster_id) = count(*) - 1 AS ids_dense
+FROM f GROUP BY seed_set
+"""

@@ -25,6 +25,7 @@ CASES = [
     (pickups.pickup_feature_vectors, pickups.PICKUP_FEATURE_VECTORS_SQL),
     (pickups.best_of_seeds_clustering, pickups.BEST_OF_SEEDS_SQL),
     (vectors.sparse_euclidean_distances, vectors.SPARSE_EUCLIDEAN_SQL),
+    (vectors.seed_set_check, vectors.SEED_SET_CHECK_SQL),
     (pickups.final_assignments, pickups.FINAL_ASSIGNMENTS_SQL),
     (pickups.round_snapshots, pickups.ROUND_SNAPSHOTS_SQL),
     (reports.cluster_quality_sse, reports.CLUSTER_QUALITY_SSE_SQL),
