@@ -230,3 +230,62 @@ mem AS (
   JOIN fin ON a.old = fin.old
 )
 """
+
+
+def md5_init_list_sql(points: str, dims: int, k: int, seed: int) -> str:
+    """``cid, c``: k md5-rule start centres as lists, inside the box of ``points(v)``."""
+    u = f"(('0x' || substr(md5('{seed}:' || c || ':' || (i - 1)), 1, 8))::UBIGINT / 4294967296.0)"
+    return f"""
+SELECT CAST(c AS INTEGER) AS cid, list(lo + {u} * (hi - lo) ORDER BY i) AS c
+FROM range({k}) r(c),
+     (SELECT i, min(v[i]) AS lo, max(v[i]) AS hi FROM ({points}), range(1, {dims + 1}) d(i) GROUP BY i)
+GROUP BY c
+"""
+
+
+def cosine_list_sql(dims: int) -> str:
+    """Cosine distance between ``p.v`` and ``c.c`` (1 for a zero vector)."""
+    fold = "list_sum(list_transform(range(1, %d), lambda i: {f}))" % (dims + 1)
+    dot = fold.format(f="p.v[i] * c.c[i]")
+    den = f"greatest(sqrt({fold.format(f='p.v[i] * p.v[i]')}) * sqrt({fold.format(f='c.c[i] * c.c[i]')}), {dot})"
+    return f"(1.0 - coalesce({dot} / nullif({den}, 0.0), 0.0))"
+
+
+def lloyd_list_sql(points: str, init: str, distance: str, dims: int, tol: float = 0.0, max_iter: int = 300) -> str:
+    """Like :func:`lloyd_sql` for points ``pid, v`` and centres ``cid, c`` as lists."""
+    return f"""
+WITH RECURSIVE
+pts AS ({points}),
+fit(it, cid, old, c, n, moved) AS (
+  SELECT 0, cid, cid, c, CAST(0 AS BIGINT), CAST(1 AS BIGINT) FROM ({init})
+  UNION ALL
+  (
+    WITH cur AS (SELECT * FROM fit),
+    go AS (SELECT max(moved) AS m, max(it) AS it FROM cur),
+    a AS (SELECT p.pid, p.v, arg_min(c.cid, ({distance}, c.cid)) AS cid FROM pts p, cur c GROUP BY p.pid, p.v),
+    e AS (
+      SELECT a.cid, d.i, sum(CAST(a.v[d.i] AS DECIMAL(38, 18))) AS s, count(*) AS n
+      FROM a, range(1, {dims + 1}) d(i) GROUP BY a.cid, d.i
+    ),
+    m AS (SELECT cid AS old, list(CAST(s AS DOUBLE) / n ORDER BY i) AS nc, max(n) AS n FROM e GROUP BY cid)
+    SELECT go.it + 1, CAST(row_number() OVER (ORDER BY m.old) - 1 AS INTEGER), m.old, m.nc, m.n,
+           CAST(NOT (sqrt(list_sum(list_transform(range(1, {dims + 1}), lambda i: abs(m.nc[i] - cur.c[i]))))
+                     <= {float(tol)!r}) AS BIGINT)
+    FROM m JOIN cur ON m.old = cur.cid, go
+    WHERE go.m > 0 AND go.it < {int(max_iter)}
+  )
+)
+"""
+
+
+def list_labels_sql(prefix: str, distance: str) -> str:
+    """Each point's cluster id after the last round of a :func:`lloyd_list_sql` fit, as ``lab(pid, cid)``."""
+    return prefix.rstrip() + f""",
+fin AS (SELECT * FROM fit WHERE it = (SELECT max(it) FROM fit)),
+prev AS (SELECT * FROM fit WHERE it = (SELECT max(it) FROM fit) - 1),
+lab AS (
+  SELECT a.pid, fin.cid
+  FROM (SELECT p.pid, arg_min(c.cid, ({distance}, c.cid)) AS old FROM pts p, prev c GROUP BY p.pid) a
+  JOIN fin ON a.old = fin.old
+)
+"""

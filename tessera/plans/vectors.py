@@ -14,7 +14,13 @@ from tessera.functions.vectors import MapVec, Unrolled
 from tessera.operators import lloyd
 from tessera.operators.assign import collect_bounded, nearest, score_pairs
 from tessera.operators.prepare import is_finite, valid_vectors
-from tessera.plans.fitting import DEFAULT_SEED
+from tessera.plans.fitting import (
+    DEFAULT_SEED,
+    cosine_list_sql,
+    list_labels_sql,
+    lloyd_list_sql,
+    md5_init_list_sql,
+)
 from tessera.plans.pickups import dense_seed_centers, seed_set
 from tessera.sources.tables import read_table
 
@@ -393,3 +399,41 @@ SELECT seed_set, count(*) AS n_centres, count(DISTINCT len(center)) AS n_lengths
        count(DISTINCT cluster_id) = count(*) AND min(cluster_id) = 0 AND max(cluster_id) = count(*) - 1 AS ids_dense
 FROM f GROUP BY seed_set
 """
+
+_VECTOR_POINTS = f"SELECT vec_id AS pid, features AS v FROM ({_VALID_VECTORS})"
+
+METRIC_KMEANS_VECTORS_SQL = lloyd_list_sql(
+    _VECTOR_POINTS, md5_init_list_sql(_VECTOR_POINTS, 8, 8, 42), cosine_list_sql(8), 8, max_iter=40
+) + """
+SELECT cid AS cluster_id, c AS center, n AS n_points, it AS iterations,
+       (SELECT max(moved) FROM fit WHERE it = (SELECT max(it) FROM fit)) = 0 AS converged
+FROM fit WHERE it = (SELECT max(it) FROM fit)
+"""
+
+_PROFILE_POINTS = """
+SELECT zone_id AS pid, hourly_share AS v FROM zone_profiles
+WHERE hourly_share IS NOT NULL AND len(hourly_share) = 24
+  AND list_bool_and(list_transform(hourly_share, lambda x: x IS NOT NULL AND isfinite(x)))
+"""
+_HOURS5 = "SELECT DISTINCT cluster_id AS cid, center AS c FROM centroid_seeds WHERE seed_set = 'hours5'"
+
+ZONE_PROFILE_CLUSTERING_SQL = list_labels_sql(
+    lloyd_list_sql(_PROFILE_POINTS, _HOURS5, cosine_list_sql(24), 24, max_iter=30), cosine_list_sql(24)
+) + """
+SELECT CAST(pid AS INTEGER) AS zone_id, cid AS cluster_id FROM lab
+"""
+
+_EMBEDDING_POINTS = """
+SELECT vec_id AS pid, CAST(embedding AS DOUBLE[]) AS v, label FROM embeddings
+WHERE embedding IS NOT NULL AND len(embedding) = 64
+  AND list_bool_and(list_transform(embedding, lambda x: x IS NOT NULL AND isfinite(x)))
+"""
+
+EMBEDDING_CLUSTERING_SQL = list_labels_sql(
+    lloyd_list_sql(
+        _EMBEDDING_POINTS, md5_init_list_sql(_EMBEDDING_POINTS, 64, 10, 42), cosine_list_sql(64), 64, max_iter=20
+    ),
+    cosine_list_sql(64),
+) + """
+SELECT lab.pid AS vec_id, lab.cid AS cluster_id, e.label FROM lab JOIN embeddings e ON e.vec_id = lab.pid
+"""

@@ -26,6 +26,9 @@ CASES = [
     (pickups.best_of_seeds_clustering, pickups.BEST_OF_SEEDS_SQL),
     (vectors.sparse_euclidean_distances, vectors.SPARSE_EUCLIDEAN_SQL),
     (vectors.seed_set_check, vectors.SEED_SET_CHECK_SQL),
+    (vectors.metric_kmeans_vectors, vectors.METRIC_KMEANS_VECTORS_SQL),
+    (vectors.zone_profile_clustering, vectors.ZONE_PROFILE_CLUSTERING_SQL),
+    (vectors.embedding_clustering, vectors.EMBEDDING_CLUSTERING_SQL),
     (pickups.final_assignments, pickups.FINAL_ASSIGNMENTS_SQL),
     (pickups.round_snapshots, pickups.ROUND_SNAPSHOTS_SQL),
     (reports.cluster_quality_sse, reports.CLUSTER_QUALITY_SSE_SQL),
