@@ -25,7 +25,16 @@ from pyspark.sql import functions as F
 from tessera.functions.metrics import euclidean
 from tessera.operators import lloyd
 from tessera.operators.prepare import bounds_row, random_centers
-from tessera.plans.fitting import DEFAULT_K, DEFAULT_MAX_ITER, DEFAULT_SEED, labelled_points
+from tessera.plans.fitting import (
+    DEFAULT_K,
+    DEFAULT_MAX_ITER,
+    DEFAULT_SEED,
+    EUCLIDEAN_SQL,
+    labelled_points,
+    lloyd_sql,
+    md5_init_sql,
+    members_sql,
+)
 from tessera.sources import csv_lines
 from tessera.sources.models import HISTORY_SCHEMA
 from tessera.sources.tables import read_table, stored, write_table
@@ -307,3 +316,83 @@ l AS (SELECT * FROM d WHERE line_no <> 0 AND regexp_replace(line, '\\r$', '') <>
 n AS (SELECT source_file, line_no, row_number() OVER (ORDER BY source_file, line_no) - 1 AS ordinal FROM l)
 SELECT source_file, line_no, ordinal FROM n WHERE ordinal % 100 = 0
 """
+
+# The CSV reader in DuckDB: each field is matched together with the comma that ends
+# it (one is appended to the line), so no look-behind is needed.
+_LINES_SQL = """
+SELECT source_file, line_no, any_value(line) AS line FROM trip_lines GROUP BY source_file, line_no
+"""
+_DATA_LINES_SQL = f"""
+SELECT source_file, line_no, line, regexp_replace(line, '\\r$', '') AS text
+FROM ({_LINES_SQL}) WHERE line_no <> 0 AND regexp_replace(line, '\\r$', '') <> ''
+"""
+_FIELDS_SQL = f"""
+SELECT source_file, line_no, line,
+       row_number() OVER (ORDER BY source_file, line_no) - 1 AS ordinal,
+       list_transform(
+         regexp_extract_all(text || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
+         lambda f: CASE WHEN len(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
+                        THEN replace(f[2:-2], '""', '"') ELSE f END) AS fields
+FROM ({_DATA_LINES_SQL})
+"""
+_SCAN_SQL = f"""
+SELECT source_file, line_no, line, ordinal, CAST(len(fields) AS INTEGER) AS n_fields,
+       CASE WHEN len(fields) > 5 THEN regexp_replace(fields[6], '^\\s+|\\s+$', '', 'g') END AS field_5,
+       CASE WHEN len(fields) > 6 THEN regexp_replace(fields[7], '^\\s+|\\s+$', '', 'g') END AS field_6
+FROM ({_FIELDS_SQL})
+"""
+_NUMBER = "'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+_NON_FINITE = "'^[+-]?(nan|infinity)$'"
+_CLASSIFIED_SQL = f"""
+SELECT *,
+  CASE WHEN n_fields < 7 THEN 'too_few_fields'
+       WHEN field_5 = '' OR field_6 = '' THEN 'empty_feature'
+       WHEN regexp_matches(field_5, {_NON_FINITE}, 'i') OR regexp_matches(field_6, {_NON_FINITE}, 'i')
+            OR (regexp_matches(field_5, {_NUMBER}) AND NOT isfinite(TRY_CAST(field_5 AS DOUBLE)))
+            OR (regexp_matches(field_6, {_NUMBER}) AND NOT isfinite(TRY_CAST(field_6 AS DOUBLE))) THEN 'not_finite'
+       WHEN NOT regexp_matches(field_5, {_NUMBER}) OR NOT regexp_matches(field_6, {_NUMBER}) THEN 'not_a_number'
+  END AS reason,
+  TRY_CAST(field_5 AS DOUBLE) AS x, TRY_CAST(field_6 AS DOUBLE) AS y
+FROM ({_SCAN_SQL})
+"""
+
+TRIP_CSV_SCAN_SQL = f"SELECT source_file, line_no, n_fields, field_5, field_6 FROM ({_SCAN_SQL})"
+
+TRIP_LINE_POINTS_SQL = f"SELECT source_file, line_no, x, y FROM ({_CLASSIFIED_SQL}) WHERE reason IS NULL"
+
+MALFORMED_LINES_SQL = f"SELECT source_file, line_no, reason, line FROM ({_CLASSIFIED_SQL}) WHERE reason IS NOT NULL"
+
+INGEST_ROW_COUNTS_SQL = f"""
+SELECT CAST(n AS INTEGER) AS stride, count(*) AS lines_read, count(*) FILTER (WHERE reason IS NULL) AS lines_valid,
+       count(*) FILTER (WHERE ordinal % n = 0) AS lines_sampled,
+       count(*) FILTER (WHERE ordinal % n = 0 AND reason IS NULL) AS points_sampled
+FROM ({_CLASSIFIED_SQL}), (VALUES (1), (10), (100)) s(n)
+GROUP BY n
+"""
+
+_VALID_LINE_POINTS = f"""
+SELECT ordinal AS pid, source_file, line_no, x, y FROM ({_CLASSIFIED_SQL}) WHERE reason IS NULL
+"""
+
+
+def _csv_fit_sql(stride: int) -> str:
+    sample = f"SELECT * FROM ({_VALID_LINE_POINTS}) WHERE pid % {int(stride)} = 0"
+    return lloyd_sql(sample, md5_init_sql(_VALID_LINE_POINTS, 10, 42), EUCLIDEAN_SQL)
+
+
+TRIP_CSV_CLUSTERING_SQL = members_sql(
+    _csv_fit_sql(1), EUCLIDEAN_SQL, "p.pid, p.source_file, p.line_no, p.x, p.y"
+) + """
+SELECT source_file, line_no, x, y, cid AS cluster_id, cx AS center_x, cy AS center_y FROM mem
+"""
+
+SAMPLED_FIT_FULL_LABELS_SQL = _csv_fit_sql(100) + f""",
+fin AS (SELECT * FROM fit WHERE it = (SELECT max(it) FROM fit)),
+everyone AS (
+  SELECT p.pid, arg_min(c.cid, ({EUCLIDEAN_SQL}, c.cid)) AS cid
+  FROM ({_VALID_LINE_POINTS}) p, fin c GROUP BY p.pid
+)
+SELECT fin.cid AS cluster_id, fin.cx AS center_x, fin.cy AS center_y, fin.n AS n_sampled,
+       (SELECT count(*) FROM everyone e WHERE e.cid = fin.cid) AS n_all
+FROM fin
+"""

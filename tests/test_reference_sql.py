@@ -64,6 +64,12 @@ CASES = [
     (history.moved_count, history.MOVED_COUNT_SQL),
     (history.kmeans_model_scoring, history.KMEANS_MODEL_SCORING_SQL),
     (csv_job.stride_sample, csv_job.STRIDE_SAMPLE_SQL),
+    (csv_job.trip_csv_scan, csv_job.TRIP_CSV_SCAN_SQL),
+    (csv_job.trip_line_points, csv_job.TRIP_LINE_POINTS_SQL),
+    (csv_job.malformed_line_quarantine, csv_job.MALFORMED_LINES_SQL),
+    (csv_job.ingest_row_counts, csv_job.INGEST_ROW_COUNTS_SQL),
+    (csv_job.trip_csv_clustering, csv_job.TRIP_CSV_CLUSTERING_SQL),
+    (csv_job.sampled_fit_full_labels, csv_job.SAMPLED_FIT_FULL_LABELS_SQL),
     (streaming.streaming_trip_ingest, streaming.LATEST_VALID_PICKUPS_SQL),
     (vectors.dense_to_sparse_vectors, vectors.DENSE_TO_SPARSE_SQL),
     (vectors.similarity_scores, vectors.SIMILARITY_SCORES_SQL),
