@@ -396,3 +396,21 @@ SELECT fin.cid AS cluster_id, fin.cx AS center_x, fin.cy AS center_y, fin.n AS n
        (SELECT count(*) FROM everyone e WHERE e.cid = fin.cid) AS n_all
 FROM fin
 """
+
+
+def _sweep_row_sql(k: int, stride: int) -> str:
+    sample = f"SELECT * FROM ({_VALID_LINE_POINTS}) WHERE pid % {int(stride)} = 0"
+    prefix = lloyd_sql(sample, md5_init_sql(_VALID_LINE_POINTS, k, 42), EUCLIDEAN_SQL)
+    return members_sql(prefix, EUCLIDEAN_SQL) + f"""
+SELECT CAST({k} AS INTEGER) AS k, CAST({stride} AS INTEGER) AS stride,
+       (SELECT count(*) FROM pts) AS n_points,
+       (SELECT CAST(count(*) AS INTEGER) FROM fin) AS n_clusters,
+       (SELECT max(it) FROM fit) AS iterations,
+       (SELECT max(moved) FROM fin) = 0 AS converged,
+       (SELECT sum((x - cx) * (x - cx) + (y - cy) * (y - cy)) FROM mem) AS sse
+"""
+
+
+K_STRIDE_SWEEP_SQL = " UNION ALL ".join(
+    f"SELECT * FROM ({_sweep_row_sql(k, n)})" for k in (5, 10, 20) for n in (1, 10, 100)
+)

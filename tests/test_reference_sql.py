@@ -70,6 +70,7 @@ CASES = [
     (csv_job.ingest_row_counts, csv_job.INGEST_ROW_COUNTS_SQL),
     (csv_job.trip_csv_clustering, csv_job.TRIP_CSV_CLUSTERING_SQL),
     (csv_job.sampled_fit_full_labels, csv_job.SAMPLED_FIT_FULL_LABELS_SQL),
+    (csv_job.clustering_k_stride_sweep, csv_job.K_STRIDE_SWEEP_SQL),
     (streaming.streaming_trip_ingest, streaming.LATEST_VALID_PICKUPS_SQL),
     (vectors.dense_to_sparse_vectors, vectors.DENSE_TO_SPARSE_SQL),
     (vectors.similarity_scores, vectors.SIMILARITY_SCORES_SQL),
