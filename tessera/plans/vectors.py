@@ -437,3 +437,58 @@ EMBEDDING_CLUSTERING_SQL = list_labels_sql(
 ) + """
 SELECT lab.pid AS vec_id, lab.cid AS cluster_id, e.label FROM lab JOIN embeddings e ON e.vec_id = lab.pid
 """
+
+# Tag vectors are made dense over the union of keys seen in the tags and the start
+# centres; absent keys are zeros, which add nothing to any sum.
+TANIMOTO_KMEANS_TAGS_SQL = """WITH RECURSIVE
+pts0 AS (
+  SELECT vec_id AS pid, tags FROM trip_vectors
+  WHERE tags IS NOT NULL AND len(map_keys(tags)) > 0
+    AND coalesce(list_bool_and(list_transform(map_values(tags), lambda x: x IS NOT NULL AND isfinite(x))), true)
+),
+seeds AS (SELECT DISTINCT cluster_id AS cid, center_tags AS m FROM centroid_seeds WHERE seed_set = 'tags6'),
+keys AS (
+  SELECT list(DISTINCT k ORDER BY k) AS ks FROM (
+    SELECT unnest(map_keys(tags)) AS k FROM pts0 UNION ALL SELECT unnest(map_keys(m)) AS k FROM seeds)
+),
+pts AS (SELECT pid, list_transform(ks, lambda k: coalesce(tags[k], 0.0)) AS v FROM pts0, keys),
+fit(it, cid, old, c, n, moved) AS (
+  SELECT 0, cid, cid, list_transform(ks, lambda k: coalesce(m[k], 0.0)), CAST(0 AS BIGINT), CAST(1 AS BIGINT)
+  FROM seeds, keys
+  UNION ALL
+  (
+    WITH cur AS (SELECT * FROM fit),
+    go AS (SELECT max(moved) AS mv, max(it) AS it FROM cur),
+    dist AS (
+      SELECT p.pid, p.v, c.cid,
+             list_sum(list_transform(range(1, len(p.v) + 1), lambda i: p.v[i] * c.c[i])) AS dot,
+             list_sum(list_transform(p.v, lambda x: x * x)) AS aa,
+             list_sum(list_transform(c.c, lambda x: x * x)) AS bb
+      FROM pts p, cur c
+    ),
+    a AS (
+      SELECT pid, v, arg_min(cid, (coalesce(1.0 - dot / nullif(aa + bb - dot, 0.0), 'Infinity'::DOUBLE), cid)) AS cid
+      FROM dist GROUP BY pid, v
+    ),
+    e AS (
+      SELECT cid, i, sum(CAST(x AS DECIMAL(38, 18))) AS s, count(*) AS n
+      FROM (SELECT cid, generate_subscripts(v, 1) AS i, unnest(v) AS x FROM a) GROUP BY cid, i
+    ),
+    mm AS (SELECT cid AS old, list(CAST(s AS DOUBLE) / n ORDER BY i) AS nc, max(n) AS n FROM e GROUP BY cid)
+    SELECT go.it + 1, CAST(row_number() OVER (ORDER BY mm.old) - 1 AS INTEGER), mm.old, mm.nc, mm.n,
+           CAST(NOT (sqrt(list_sum(list_transform(range(1, len(mm.nc) + 1), lambda i: abs(mm.nc[i] - cur.c[i])))) <= 0.0) AS BIGINT)
+    FROM mm JOIN cur ON mm.old = cur.cid, go
+    WHERE go.mv > 0 AND go.it < 40
+  )
+),
+fin AS (SELECT * FROM fit WHERE it = (SELECT max(it) FROM fit)),
+prev AS (SELECT * FROM fit WHERE it = (SELECT max(it) FROM fit) - 1),
+lab AS (
+  SELECT a.pid, fin.cid FROM (
+    SELECT p.pid, arg_min(c.cid, (coalesce(1.0 - list_sum(list_transform(range(1, len(p.v) + 1), lambda i: p.v[i] * c.c[i]))
+         / nullif(list_sum(list_transform(p.v, lambda x: x * x)) + list_sum(list_transform(c.c, lambda x: x * x))
+                  - list_sum(list_transform(range(1, len(p.v) + 1), lambda i: p.v[i] * c.c[i])), 0.0), 'Infinity'::DOUBLE), c.cid)) AS old
+    FROM pts p, prev c GROUP BY p.pid) a JOIN fin ON a.old = fin.old
+)
+SELECT pid AS vec_id, cid AS cluster_id FROM lab
+"""

@@ -29,6 +29,7 @@ CASES = [
     (vectors.metric_kmeans_vectors, vectors.METRIC_KMEANS_VECTORS_SQL),
     (vectors.zone_profile_clustering, vectors.ZONE_PROFILE_CLUSTERING_SQL),
     (vectors.embedding_clustering, vectors.EMBEDDING_CLUSTERING_SQL),
+    (vectors.tanimoto_kmeans_tags, vectors.TANIMOTO_KMEANS_TAGS_SQL),
     (pickups.final_assignments, pickups.FINAL_ASSIGNMENTS_SQL),
     (pickups.round_snapshots, pickups.ROUND_SNAPSHOTS_SQL),
     (reports.cluster_quality_sse, reports.CLUSTER_QUALITY_SSE_SQL),
