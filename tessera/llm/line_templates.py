@@ -71,7 +71,7 @@ def _template_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for low, _, data, offsets in byte_blocks(batch["text"]):
             document, number, template = line_templates(data, offsets)
             # One row per document is marked for counting, however often it repeats the template.
-            _, once = np.unique(np.stack([document.astype(np.uint64), template]), axis=1, return_index=True)
+            _, once = np.unique(mix(template + mix(document.astype(np.uint64))), return_index=True)
             counts = np.zeros(len(template), bool)
             counts[once] = True
             rows = pa.array(document + low)
