@@ -39,7 +39,7 @@ ITEMS_PER_PASS = 50_000
 STEP = 16
 PASSAGE_WORDS = 64
 MIN_ITEM_WORDS = 8
-MIN_COSINE = 0.35
+MIN_COSINE = 0.27
 MIN_COMMON = 0.7
 MIN_COMMON_WITH_ANSWER = 0.5
 ANSWER_SHARE = 0.2
