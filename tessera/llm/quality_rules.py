@@ -123,7 +123,7 @@ def passes(rules: tuple[Rule, ...] = RULES) -> Column:
     """The threshold table as one boolean expression over the measurements."""
     return reduce(
         and_,
-        ((F.col(r.per) == 0) | (F.col(r.measure) / F.col(r.per)).between(r.least, r.most) for r in rules),
+        (F.coalesce(F.try_divide(r.measure, r.per).between(r.least, r.most), F.lit(True)) for r in rules),
         F.lit(True),
     )
 
