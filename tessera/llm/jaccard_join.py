@@ -25,6 +25,7 @@ from functools import cache, reduce
 from operator import add
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,8 +44,12 @@ CROWD = 32
 #: Each bit of a sketch is the parity of the shingles hashed to it, so two sketches differ in no more bits than the sets in shingles.
 SKETCH_WORDS = 16
 
+#: Sets above this size would fill their sketch; they also get counts of their shingles in so many buckets.
+LARGE_SET = 900
+BUCKETS = 2048
+
 _SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
-_SET_COLUMNS = "doc_id long, set long, n_shingles long, spare long, " + ", ".join(f"{c} long" for c in _SKETCH)
+_SET_COLUMNS = "doc_id long, set long, n_shingles long, spare long, " + ", ".join(f"{c} long" for c in _SKETCH) + ", counts binary"
 
 
 def max_difference(size: np.ndarray | int) -> np.ndarray | int:
@@ -151,8 +156,8 @@ def _scan(salt: int, want: str):
                     covered += np.bincount(owners, weight, rows).astype(np.int64)
                 spare = np.where(sizes > 0, covered - max_difference(sizes) - 1, 0)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"][low:high], pa.array(sets, mask=sizes == 0), pa.array(sizes.astype(np.int64)), pa.array(spare), *_sketches(hashes, owner, rows)],
-                    ["doc_id", "set", "n_shingles", "spare", *_SKETCH],
+                    [batch["doc_id"][low:high], pa.array(sets, mask=sizes == 0), pa.array(sizes.astype(np.int64)), pa.array(spare), *_sketches(hashes, owner, rows), _bucket_counts(hashes, owner, sizes)],
+                    ["doc_id", "set", "n_shingles", "spare", *_SKETCH, "counts"],
                 )
 
     return scan
@@ -171,6 +176,26 @@ def _sketches(hashes: np.ndarray, owner: np.ndarray, rows: int) -> list[pa.Array
     return out
 
 
+def _bucket_counts(hashes: np.ndarray, owner: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    out: list[bytes | None] = [None] * len(sizes)
+    first = np.concatenate([[0], np.cumsum(sizes)])
+    for row in np.flatnonzero(sizes > LARGE_SET).tolist():
+        buckets = (hashes[first[row] : first[row + 1]] % np.uint64(BUCKETS)).astype(np.int64)
+        out[row] = np.minimum(np.bincount(buckets, minlength=BUCKETS), 255).astype(np.uint8).tobytes()
+    return pa.array(out, pa.binary())
+
+
+def _counts_apart(a: str, b: str) -> Column:
+    """How far bucket counts differ, which is at most the number of shingles in only one of the sets."""
+
+    @F.pandas_udf("long")
+    def apart(a: pd.Series, b: pd.Series) -> pd.Series:
+        x, y = (np.frombuffer(b"".join(s), np.uint8).reshape(-1, BUCKETS).astype(np.int16) for s in (a, b))
+        return pd.Series(np.abs(x - y).sum(axis=1, dtype=np.int64))
+
+    return apart(a, b)
+
+
 def _possible() -> Column:
     """Whether sizes and sketches allow sets ``a`` and ``b`` to be similar."""
     n_a, n_b = F.col("a_n_shingles"), F.col("b_n_shingles")
@@ -212,6 +237,7 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
     named = stored(
         sets.where("set IS NOT NULL").groupBy("set").agg(F.min("doc_id").alias("first_doc"), *[F.min(c).alias(c) for c in facts]), "named"
     )
+    large = sets.where("counts IS NOT NULL").select("set", "n_shingles", "counts").dropDuplicates(["set"])
 
     # Sets that share a key, each with the least set of that key.
     by_key = Window.partitionBy("key").orderBy("set")
@@ -227,15 +253,21 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
         """The similar ones of the pairs (columns ``a``, ``b``), compared as whole sets."""
-        pairs = stored(pairs, f"pairs-{name}")
+        pairs = stored(pairs, f"possible-{name}")
+        both_large = pairs.where("large")
+        for x in ("a", "b"):
+            both_large = both_large.join(large.select(F.col("set").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("counts").alias(f"counts_{x}")), x)
+        near = both_large.where((100 + MIN_PERCENT) * _counts_apart("counts_a", "counts_b") <= (100 - MIN_PERCENT) * (F.col("n_a") + F.col("n_b")))
+        pairs = stored(pairs.where("NOT large").select("a", "b").unionByName(near.select("a", "b")), f"pairs-{name}")
         either = pairs.select(F.col("a").alias("set")).unionByName(pairs.select(F.col("b").alias("set"))).distinct()
         wanted = stored(either.join(named, "set").select(F.col("first_doc").alias("_id")), f"wanted-{name}")
         chosen = texts.join(_small(wanted), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
         shingles = stored(chosen.mapInArrow(_scan(salt, "shingles"), "set long, shingles array<long>").dropDuplicates(["set"]), f"shingles-{name}")
         return stored(_verified(pairs, shingles), f"links-{name}")
 
+    both_are_large = (F.least("a_n_shingles", "b_n_shingles") > LARGE_SET).alias("large")
     led = shared.where("set <> leader").select(F.col("set").alias("a"), F.col("leader").alias("b")).distinct()
-    links = verified(led.join(side("a"), "a").join(side("b"), "b").where(_possible()).select("a", "b"), "leaders")
+    links = verified(led.join(side("a"), "a").join(side("b"), "b").where(_possible()).select("a", "b", both_are_large), "leaders")
 
     # Then the sets of a key that are still in different groups.
     roots = components(spark, links).withColumnRenamed("node", "set")
@@ -252,7 +284,7 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
     rest = (
         renamed("a").join(renamed("b").drop("crowded"), "key")
         .where((F.col("a") > F.col("b")) & (F.col("a_root") != F.col("b_root")) & ~(F.col("crowded") & larger_free) & _possible())
-        .select("a", "b").distinct()
+        .select("a", "b", both_are_large).distinct()
     )
     links = links.unionByName(verified(rest, "others"))
     roots = components(spark, links).withColumnRenamed("node", "set")
