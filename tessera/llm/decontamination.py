@@ -40,6 +40,8 @@ STEP = 16
 PASSAGE_WORDS = 64
 MIN_ITEM_WORDS = 8
 MIN_COSINE = 0.27
+#: A window that holds an item also reaches this share of the item's own length in its direction.
+MIN_CONTAINED = 0.55
 MIN_COMMON = 0.7
 MIN_COMMON_WITH_ANSWER = 0.5
 ANSWER_SHARE = 0.2
@@ -62,11 +64,16 @@ def terms_of(words: np.ndarray) -> np.ndarray:
 
 
 class Items(NamedTuple):
-    """Benchmark passages: ids, word hashes, latent unit vectors, and the vector and squared weight of each term."""
+    """Benchmark passages: ids, word hashes, latent unit vectors and their lengths before scaling.
+
+    ``term_vectors`` has a row for each term of the items (by ``term_row``) and a last one of
+    zeros for all other terms; ``term_squares`` has the squared weight of every term.
+    """
 
     ids: list[int]
     words: list[np.ndarray]
     latent: np.ndarray
+    lengths: np.ndarray
     term_row: np.ndarray
     term_vectors: np.ndarray
     term_squares: np.ndarray
@@ -147,12 +154,12 @@ def index_items(passages: DataFrame, weights: np.ndarray) -> Items | None:
     words = [w.values.to_numpy() for w in rows["words"]]
     basis = latent_terms(passages, weights, min(RANK, max(1, len(words))))
     used = np.unique(np.concatenate(words) % TERMS)
-    term_row = np.full(TERMS, -1)
+    term_row = np.full(TERMS, len(used))
     term_row[used] = np.arange(len(used))
-    vectors = basis[used] * weights[used, None].astype(np.float32)
+    vectors = np.concatenate([basis[used] * weights[used, None], np.zeros((1, basis.shape[1]))]).astype(np.float32)
     latent = np.stack([vectors[term_row[w % TERMS]].sum(axis=0) for w in words])
-    latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-    return Items(rows["item_id"].to_pylist(), words, latent, term_row, vectors, np.square(weights).astype(np.float32))
+    lengths = np.maximum(np.linalg.norm(latent, axis=1), 1e-9)
+    return Items(rows["item_id"].to_pylist(), words, latent / lengths[:, None], lengths, term_row, vectors, np.square(weights).astype(np.float32))
 
 
 def common_subsequence(item: np.ndarray, window: np.ndarray) -> int:
@@ -175,14 +182,14 @@ def _matches(items: Items, data: np.ndarray, offsets: np.ndarray) -> Iterator[tu
     blocks = -(-counts // STEP)
     block_first = np.concatenate([[0], np.cumsum(blocks)])
     owner = np.repeat(np.arange(len(counts)), counts)
-    block = block_first[owner] + (np.arange(len(words)) - first[owner]) // STEP
+    place = np.arange(len(words)) - first[owner]
+    block = block_first[owner] + place // STEP
     squares = np.bincount(block, items.term_squares[terms], block_first[-1])
-    row = items.term_row[terms]
-    known = np.flatnonzero(row >= 0)
+    rows = np.full((STEP, block_first[-1]), len(items.term_vectors) - 1)
+    rows[place % STEP, block] = items.term_row[terms]
     sums = np.zeros((block_first[-1], items.latent.shape[1]), np.float32)
-    if len(known):
-        heads = np.flatnonzero(np.concatenate([[True], block[known][1:] != block[known][:-1]]))
-        sums[block[known][heads]] = np.add.reduceat(items.term_vectors[row[known]], heads, axis=0)
+    for step in rows:
+        sums += items.term_vectors[step]
     block_owner = np.repeat(np.arange(len(counts)), blocks)
     left = block_first[block_owner + 1] - np.arange(block_first[-1])
     lengths = np.array([-(-(len(w) + STEP - 1) // STEP) for w in items.words])
@@ -196,7 +203,8 @@ def _matches(items: Items, data: np.ndarray, offsets: np.ndarray) -> Iterator[tu
             size += 1
         group = np.flatnonzero(lengths == n)
         cosine = total @ items.latent[group].T
-        for at, k in np.argwhere(cosine >= MIN_COSINE * np.sqrt(energy)[:, None]):
+        least = np.maximum(MIN_COSINE * np.sqrt(energy)[:, None], MIN_CONTAINED * items.lengths[group])
+        for at, k in np.argwhere(cosine >= least):
             item, doc = items.words[group[k]], block_owner[at]
             start = first[doc] + (at - block_first[doc]) * STEP
             window = words[start : min(start + n * STEP, first[doc + 1])]
