@@ -102,8 +102,7 @@ def measure(texts: DataFrame) -> DataFrame:
         "_lines", F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(SPACE_CHARS)) != "")
     )
     docs = _repeated_trigrams(docs)
-    return docs.select(
-        *texts.columns,
+    values = F.struct(
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
@@ -112,6 +111,8 @@ def measure(texts: DataFrame) -> DataFrame:
         F.size("_lines").cast("long").alias("n_lines"),
         F.size(F.filter("_words", lambda w: w.isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
     )
+    # Filters are not pushed below an inlined row, so a filter on a measurement doesn't compute it again.
+    return docs.select(*texts.columns, F.inline(F.array(values)))
 
 
 def base_failed() -> Column:
