@@ -59,6 +59,27 @@ def members(assigned: DataFrame, id_col: str = "point_id") -> DataFrame:
     return assigned.groupBy("cluster_id").agg(F.sort_array(F.collect_list(id_col)).alias("members"))
 
 
+def member_pages(assigned: DataFrame, id_col: str = "point_id", page: int = 1000, span: int = 1 << 16) -> DataFrame:
+    """``cluster_id, page_no, members``: each cluster's ascending id list in pages of ``page`` entries.
+
+    Ids are ranked within ranges of ``span`` consecutive ids and offset by the counts of
+    the ranges before, so no task holds a whole cluster and no row more than a page.
+    """
+    ids = assigned.select("cluster_id", F.col(id_col).alias("_id"), F.floor(F.col(id_col) / span).alias("_range"))
+    before = Window.partitionBy("cluster_id").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ids.groupBy("cluster_id", "_range").agg(F.count(F.lit(1)).alias("_n"))
+        .select("cluster_id", "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    )
+    ranked = ids.withColumn("_rank", F.row_number().over(Window.partitionBy("cluster_id", "_range").orderBy("_id")) - 1)
+    position = F.col("_offset") + F.col("_rank")
+    return (
+        ranked.join(offsets, ["cluster_id", "_range"])
+        .groupBy("cluster_id", F.floor(position / page).alias("page_no"))
+        .agg(F.sort_array(F.collect_list("_id")).alias("members"))
+    )
+
+
 def compact(centroids: DataFrame) -> DataFrame:
     """Renumber non-empty clusters 0, 1, ... in their old order.
 

@@ -84,7 +84,7 @@ def store_classified(spark: SparkSession, parsed: DataFrame, out_dir: str) -> tu
         "reason", F.when(~valid, F.col("line")).alias("line"),
         F.when(valid, F.lit("valid")).otherwise(F.lit("quarantine")).alias("status"),
     )
-    write_table(rows, path, partition_by=["status"])
+    write_table(rows, path, partition_by=["status"], keep_others=False)
     stored_rows = spark.read.parquet(path)
     points = stored_rows.where(F.col("status") == "valid").select("source_file", "line_no", "ordinal", "features")
     bad = stored_rows.where(F.col("status") == "quarantine").select("source_file", "line_no", "reason", "line")
@@ -172,7 +172,7 @@ def write_rounds(spark: SparkSession, init: list, fit: lloyd.Fit, path: str) ->
             (0, r.iteration, i, [float(v) for v in c], int(n), r.n_clusters, now)
             for i, (c, n) in enumerate(zip(r.centers, r.sizes))
         ]
-    write_table(spark.createDataFrame(rows, HISTORY_SCHEMA).drop("run_id").coalesce(1), path, partition_by=["iteration"])
+    write_table(spark.createDataFrame(rows, HISTORY_SCHEMA).drop("run_id").coalesce(1), path, partition_by=["iteration"], keep_others=False)
 
 
 def fit_lines(
@@ -244,6 +244,7 @@ def cluster_lines(
 def _snapshot_hook(prep: Prepared, stride: int, path: str):
     """A round hook storing each round's assignment of the sample as partition ``iteration``."""
     sample = prep.points.where(F.col("ordinal") % stride == 0)
+    written = []
 
     def hook(record: lloyd.Round, assign_centers: list, relabel: list) -> None:
         space = lloyd.DenseSpace(2)
@@ -253,7 +254,9 @@ def _snapshot_hook(prep: Prepared, stride: int, path: str):
             F.col("features").getItem(0).alias("x"), F.col("features").getItem(1).alias("y"),
             cid.alias("cluster_id"), dims[0].alias("center_x"), dims[1].alias("center_y"),
         )
-        write_table(snap, path, partition_by=["iteration"])
+        # The first round of a fit replaces whatever an earlier fit left here.
+        write_table(snap, path, partition_by=["iteration"], keep_others=bool(written))
+        written.append(record.iteration)
 
     return hook
 

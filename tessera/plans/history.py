@@ -200,8 +200,12 @@ def _moved_in_last_round(history: DataFrame, last: dict[int, int]) -> dict[int,
 
     Runs whose previous round is missing or torn are absent.
     """
-    pairs = {(r["run_id"], r["iteration"]) for r in collect_bounded(_pairs(history), what="stored rounds")}
-    rows = collect_bounded(shifts(history), what="stored centres")
+    if not last:
+        return {}
+    wanted = history.sparkSession.createDataFrame(list(last.items()), "run_id long, iteration int")
+    final = lambda table: table.join(F.broadcast(wanted), ["run_id", "iteration"], "left_semi")
+    pairs = {(r["run_id"], r["iteration"]) for r in final(_pairs(history)).collect()}
+    rows = final(shifts(history)).collect()
     out: dict[int, list[float]] = {}
     for r in rows:
         run, it = int(r["run_id"]), int(r["iteration"])

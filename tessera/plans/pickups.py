@@ -249,7 +249,11 @@ def _total_sse(prepared: DataFrame, fit: lloyd.Fit) -> float:
 
 
 def _snapshot_writer(points: DataFrame, path: str):
-    """A round hook that stores each round's full assignment as partition ``iteration``."""
+    """A round hook that stores each round's full assignment as partition ``iteration``.
+
+    The first round of a fit replaces whatever an earlier fit left at ``path``.
+    """
+    written = []
 
     def hook(record: lloyd.Round, assign_centers: list, relabel: list) -> None:
         space = lloyd.DenseSpace(2)
@@ -264,7 +268,8 @@ def _snapshot_writer(points: DataFrame, path: str):
             dims[0].alias("center_lon"),
             dims[1].alias("center_lat"),
         )
-        write_table(snap, path, partition_by=["iteration"])
+        write_table(snap, path, partition_by=["iteration"], keep_others=bool(written))
+        written.append(record.iteration)
 
     return hook
 
@@ -391,6 +396,12 @@ def cluster_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.members(assigned).select("cluster_id", F.col("members").alias("trip_ids"))
 
 
+def cluster_members_paged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cluster's ascending member trip ids, cut into pages of 1000."""
+    assigned, _ = _seed_assigned(spark, data_dir)
+    return clusters.member_pages(assigned).select("cluster_id", "page_no", F.col("members").alias("trip_ids"))
+
+
 def _compacted(assigned: DataFrame) -> DataFrame:
     return clusters.compact(clusters.means(assigned, 2))
 
@@ -506,6 +517,14 @@ SELECT cluster_id, list(point_id ORDER BY point_id) AS trip_ids
 FROM (""" + NEAREST_SEED_CENTRE_SQL + """) GROUP BY cluster_id
 """
 
+CLUSTER_MEMBERS_PAGED_SQL = """
+SELECT cluster_id, page_no, list(point_id ORDER BY point_id) AS trip_ids
+FROM (
+  SELECT cluster_id, point_id, (row_number() OVER (PARTITION BY cluster_id ORDER BY point_id) - 1) // 1000 AS page_no
+  FROM (""" + NEAREST_SEED_CENTRE_SQL + """)
+) GROUP BY cluster_id, page_no
+"""
+
 COMPACT_CLUSTERS_SQL = """
 WITH m AS (
   SELECT cluster_id AS old_cluster_id, avg(features[1]) AS center_lon, avg(features[2]) AS center_lat,

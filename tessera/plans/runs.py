@@ -10,6 +10,10 @@ stored under its ``run_id``.  There is one result row per request.
 
 from __future__ import annotations
 
+import logging
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,11 +23,14 @@ from tessera.operators.assign import collect_bounded
 from tessera.operators.prepare import pickup_points
 from tessera.operators.prepare import random_centers
 from tessera.plans.csv_job import prepare_lines
+from tessera.plans.pickups import geo_points
 from tessera.plans.vectors import PROFILE_DIMS, VECTOR_DIMS, zone_profiles
 from tessera.sources.models import centroid_frame, save_centroids
 from tessera.sources.tables import read_table
 from tessera.workspace import job_dir, join_path
 
+log = logging.getLogger(__name__)
+
 SOURCES = ("trip_lines", "taxi_trips", "trip_vectors", "zone_profiles")
 
 
@@ -52,7 +59,7 @@ def with_row_ordinal(df: DataFrame) -> DataFrame:
     counts = base.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
     order = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_file", F.coalesce(F.sum("_n").over(order), F.lit(0)).alias("_offset"))
-    return base.join(offsets, "_file").withColumn("ordinal", F.col("_offset") + F.col("_row")).drop(
+    return base.join(F.broadcast(offsets), "_file").withColumn("ordinal", F.col("_offset") + F.col("_row")).drop(
         "_file", "_row", "_offset"
     )
 
@@ -63,9 +70,10 @@ def _stride(df: DataFrame, stride: int) -> DataFrame:
     return with_row_ordinal(df).where(F.col("ordinal") % stride == 0).drop("ordinal")
 
 
-def _points_for(spark: SparkSession, data_dir: str, source: str, stride: int) -> tuple[DataFrame, int]:
+def _points_for(spark: SparkSession, data_dir: str, source: str, stride: int, on_earth: bool) -> tuple[DataFrame, int]:
     if source == "taxi_trips":
-        return pickup_points(_stride(read_table(spark, data_dir, "taxi_trips"), stride)), 2
+        points = pickup_points(_stride(read_table(spark, data_dir, "taxi_trips"), stride))
+        return geo_points(points) if on_earth else points, 2
     if source == "trip_vectors":
         tv = _stride(read_table(spark, data_dir, "trip_vectors"), stride)
         from tessera.operators.prepare import valid_vectors
@@ -90,12 +98,14 @@ class PointSets:
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str):
         self.spark, self.data_dir, self.out_dir = spark, data_dir, out_dir
-        self.sets: dict[tuple[str, int], tuple] = {}
+        self.sets: dict[tuple, tuple] = {}
         self.lines = None
 
     def get(self, source: str, stride: int, metric: str):
         norms = metric in lloyd.NORM_METRICS
-        key = (source, stride, norms)
+        # Great-circle fits take only coordinates that exist on Earth.
+        on_earth = metric == "great_circle"
+        key = (source, stride, norms, on_earth)
         if key not in self.sets:
             if source == "trip_lines":
                 if self.lines is None:
@@ -105,7 +115,7 @@ class PointSets:
                 cached = lloyd.prepare(self.lines.points, space, keep=["ordinal"])
                 self.sets[key] = (space, cached, self.lines.bounds)
             else:
-                points, dims = _points_for(self.spark, self.data_dir, source, stride)
+                points, dims = _points_for(self.spark, self.data_dir, source, stride, on_earth)
                 space = lloyd.DenseSpace(dims, norms=norms)
                 cached = lloyd.prepare(points, space)
                 self.sets[key] = (space, cached, lloyd.prepared_bounds(cached, space))
@@ -148,8 +158,9 @@ def run_requested_clusterings(spark: SparkSession, data_dir: str) -> DataFrame:
                 continue
             try:
                 fit = run_one(sets, row)
-            except ValueError as err:
-                results.append((int(row["run_id"]), "failed", str(err), None, None, None, None))
+            except (ValueError, PySparkException, Py4JJavaError) as err:
+                log.warning("run %s failed: %s", row["run_id"], err)
+                results.append((int(row["run_id"]), "failed", "no_fit", None, None, None, None))
                 continue
             model_path = join_path(out_dir, "models", f"run_id={int(row['run_id'])}")
             save_centroids(centroid_frame(spark, fit.model_rows()), model_path)

@@ -10,15 +10,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, keep_others: bool = True) -> None:
     """Write ``df`` to ``path``, replacing what was there.
 
     With ``partition_by`` only the partitions present in ``df`` are replaced
-    (dynamic partition overwrite), so rewriting one round keeps the others.
+    (dynamic partition overwrite), so rewriting one round keeps the others; without
+    ``keep_others`` the whole table is replaced.
     """
     writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+        mode = "dynamic" if keep_others else "static"
+        writer = writer.option("partitionOverwriteMode", mode).partitionBy(*partition_by)
     writer.parquet(path)
 
 

@@ -39,11 +39,16 @@ def stream_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def trip_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """``taxi_trips`` read as a file stream (schema taken from the stored table)."""
+def trip_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """``taxi_trips`` read as a file stream (schema taken from the stored table).
+
+    A micro-batch takes every file that has arrived, or at most ``files_per_batch``.
+    """
     path = f"{data_dir.rstrip('/')}/taxi_trips.parquet"
     schema = spark.read.parquet(path).schema
-    source = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    source = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        source = source.option("maxFilesPerTrigger", files_per_batch)
     return source.parquet(stream_glob(path))
 
 

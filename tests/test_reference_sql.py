@@ -45,6 +45,7 @@ CASES = [
     (pickups.cluster_sizes, pickups.CLUSTER_SIZES_SQL),
     (pickups.centroid_means, pickups.CENTROID_MEANS_SQL),
     (pickups.cluster_members, pickups.CLUSTER_MEMBERS_SQL),
+    (pickups.cluster_members_paged, pickups.CLUSTER_MEMBERS_PAGED_SQL),
     (pickups.compact_clusters, pickups.COMPACT_CLUSTERS_SQL),
     (pickups.label_with_new_centroid, pickups.LABEL_WITH_NEW_CENTROID_SQL),
     (pickups.kmeans_step, pickups.KMEANS_STEP_SQL),
