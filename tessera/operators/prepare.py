@@ -31,34 +31,6 @@ def valid_vectors(col: Column, dims: int | None = None) -> Column:
     return ok
 
 
-def valid_points(points: DataFrame, dims: int | None = None, on_invalid: str = "drop") -> DataFrame:
-    """Keep points whose features are present and finite.
-
-    ``on_invalid="error"`` fails the job on the first invalid row instead.
-    """
-    ok = valid_vectors(F.col("features"), dims)
-    if on_invalid == "drop":
-        return points.where(ok)
-    if on_invalid == "error":
-        return points.withColumn(
-            "features",
-            F.when(ok, F.col("features")).otherwise(
-                F.raise_error(F.concat(F.lit("invalid point: "), F.col("point_id").cast("string")))
-            ),
-        )
-    raise ValueError("on_invalid must be 'drop' or 'error'")
-
-
-def validity_counts(points: DataFrame, dims: int | None = None) -> DataFrame:
-    """One row: rows read, rows valid and rows dropped."""
-    ok = valid_vectors(F.col("features"), dims)
-    return points.agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(ok).alias("rows_valid"),
-        F.count_if(~ok).alias("rows_dropped"),
-    )
-
-
 def pickup_points(trips: DataFrame, keep: Sequence[str] = (), strict: bool = False) -> DataFrame:
     """Valid pickups: ``point_id = trip_id`` and ``features = [pickup_lon, pickup_lat]``.
 

@@ -37,7 +37,7 @@ from tessera.plans.fitting import (
 )
 from tessera.sources import csv_lines
 from tessera.sources.models import HISTORY_SCHEMA
-from tessera.sources.tables import read_table, stored, write_table
+from tessera.sources.tables import read_table, store_valid, stored, write_table
 from tessera.workspace import job_dir, join_path
 
 SAMPLE_STRIDES = (1, 10, 100)
@@ -53,19 +53,11 @@ def trip_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scanned.select("source_file", "line_no", "n_fields", "field_5", "field_6")
 
 
-def trip_line_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines whose fields 5 and 6 are finite numbers, as (x, y) points."""
+def trip_line_points(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Lines whose fields 5 and 6 are finite numbers, as (x, y) points, stored with line counts."""
     parsed = csv_lines.parsed_lines(lines_of(spark, data_dir))
-    return csv_lines.line_points(parsed).select("source_file", "line_no", "x", "y")
-
-
-def line_validity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Data lines read, valid and invalid."""
-    parsed = csv_lines.parsed_lines(lines_of(spark, data_dir))
-    valid = F.col("reason").isNull()
-    return parsed.agg(
-        F.count(F.lit(1)).alias("lines_read"), F.count_if(valid).alias("lines_valid"), F.count_if(~valid).alias("lines_invalid")
-    )
+    columns = ["source_file", "line_no", "x", "y"]
+    return store_valid(parsed, F.col("reason").isNull(), columns, out_dir or job_dir(spark, "trip_line_points"))
 
 
 def store_classified(spark: SparkSession, parsed: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -143,17 +135,20 @@ class Prepared:
     counts: dict
 
 
-def prepare_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> Prepared:
+def prepare_lines(spark: SparkSession, lines: DataFrame, out_dir: str, stride: int = 1) -> Prepared:
     """Parse, number and validate the lines in one pass; bounds over all valid lines.
 
-    The quarantine and the prepared points come from one write, and lines read
-    and valid are counted by an observation on that write, so the raw lines are
+    The quarantine and the prepared points come from one write, and lines read,
+    valid and sampled (every ``stride``-th) are counted by an observation on that write, so the raw lines are
     read once.
     """
     parsed = csv_lines.parsed_lines(lines, numbered=True)
     seen = Observation("csv_ingest")
     observed = parsed.observe(
-        seen, F.count(F.lit(1)).alias("lines_read"), F.count_if(F.col("reason").isNull()).alias("lines_valid")
+        seen,
+        F.count(F.lit(1)).alias("lines_read"),
+        F.count_if(F.col("reason").isNull()).alias("lines_valid"),
+        F.count_if(F.col("ordinal") % stride == 0).alias("lines_sampled"),
     )
     points, _ = store_classified(spark, observed, out_dir)
     counts = dict(seen.get)
@@ -221,19 +216,19 @@ def cluster_lines(
 
     Fails before reading anything when ``k`` or ``stride`` is below 1.  Writes,
     under ``out_dir``: the quarantine, the prepared points, the line counts
-    (``counts``: read, valid, sampled), the initial and per-round centres and,
+    (``counts``: read, valid, sampled, and sampled valid ones), the initial and per-round centres and,
     with ``snapshots``, every round's full assignment partitioned by iteration.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     if stride < 1:
         raise ValueError("the stride must be at least 1")
-    prep = prepare_lines(spark, lines, out_dir)
+    prep = prepare_lines(spark, lines, out_dir, stride)
     hook = _snapshot_hook(prep, stride, join_path(out_dir, "snapshots")) if snapshots else None
     sample, fit = fit_lines(spark, prep, k, stride, seed, tol, max_iter, on_round=hook)
-    counts = [(prep.counts["lines_read"], prep.counts["lines_valid"], fit.n_points)]
+    counts = [(prep.counts["lines_read"], prep.counts["lines_valid"], prep.counts["lines_sampled"], fit.n_points)]
     write_table(
-        spark.createDataFrame(counts, "lines_read bigint, lines_valid bigint, points_sampled bigint"),
+        spark.createDataFrame(counts, "lines_read bigint, lines_valid bigint, lines_sampled bigint, points_sampled bigint"),
         join_path(out_dir, "counts"),
     )
     labelled = labelled_points(sample, fit, ["source_file", "line_no"], ("x", "y"))

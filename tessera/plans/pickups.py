@@ -23,6 +23,7 @@ from tessera.operators.prepare import (
     random_init as random_init_frame,
     to_points,
     bounds_row,
+    valid_vectors,
 )
 from tessera.plans.fitting import (
     EUCLIDEAN_SQL,
@@ -46,7 +47,7 @@ from tessera.plans.fitting import (
     stored_summary,
 )
 from tessera.sources.models import centroid_frame, load_centroids, save_centroids
-from tessera.sources.tables import read_table, stored, write_table
+from tessera.sources.tables import read_table, store_valid, stored, write_table
 from tessera.workspace import job_dir, join_path
 
 NAMES = ("lon", "lat")
@@ -173,19 +174,18 @@ def service_area(spark: SparkSession, data_dir: str, margin: float = 0.05) -> tu
     return r["a"] - margin, r["b"] + margin, r["c"] - margin, r["d"] + margin
 
 
-def service_area_points(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Pickups inside the service area, and a one-row count of those outside."""
+def service_area_points(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Pickups inside the service area, stored with the counts of those inside and outside."""
     lon_lo, lon_hi, lat_lo, lat_hi = service_area(spark, data_dir)
     points = points_of(spark, data_dir)
     f = F.col("features")
     inside = f.getItem(0).between(lon_lo, lon_hi) & f.getItem(1).between(lat_lo, lat_hi)
-    counts = points.agg(F.count_if(inside).alias("n_inside"), F.count_if(~inside).alias("n_outside"))
-    return points.where(inside), counts
+    return store_valid(points, inside, ["point_id", "features"], out_dir)
 
 
-def service_area_pickup_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+def service_area_pickup_clustering(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pickup k-means over pickups inside the zones' service area only."""
-    points, _ = service_area_points(spark, data_dir)
+    points = service_area_points(spark, data_dir, out_dir or job_dir(spark, "service_area"))
     fit = _fit_pickups(points)
     return fit_summary(spark, fit, SUMMARY_NAMES)
 
@@ -325,9 +325,10 @@ def random_init(spark: SparkSession, data_dir: str) -> DataFrame:
     return random_init_frame(spark, bounds, DEFAULT_K, DEFAULT_SEED)
 
 
-def valid_pickup_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trip rows with finite pickup coordinates as ``point_id, features``."""
-    return points_of(spark, data_dir)
+def valid_pickup_points(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Trip rows with finite pickup coordinates as ``point_id, features``, stored with row counts."""
+    points = to_points(trips(spark, data_dir), ["pickup_lon", "pickup_lat"], "trip_id")
+    return store_valid(points, valid_vectors(F.col("features")), ["point_id", "features"], out_dir or job_dir(spark, "valid_pickups"))
 
 
 def pickup_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,8 @@ from tessera.plans.fitting import (
     md5_init_list_sql,
 )
 from tessera.plans.pickups import dense_seed_centers, seed_set
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, store_valid
+from tessera.workspace import job_dir
 
 VECTOR_DIMS = 8
 PROFILE_DIMS = 24
@@ -36,26 +37,24 @@ def trip_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return tv.where(valid_vectors(F.col("features"), VECTOR_DIMS))
 
 
-def vector_validity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vectors kept and left out (null, wrong length or a bad element)."""
-    tv = read_table(spark, data_dir, "trip_vectors")
-    ok = valid_vectors(F.col("features"), VECTOR_DIMS)
-    return tv.agg(F.count_if(ok).alias("n_kept"), F.count_if(~ok).alias("n_left_out"))
-
-
 def _anchors(spark: SparkSession, data_dir: str, name: str = "profile8") -> list[tuple[int, list[float]]]:
     return list(enumerate(dense_seed_centers(spark, data_dir, name)))
 
 
-def _score(spark: SparkSession, data_dir: str, metric: str) -> DataFrame:
-    vecs = trip_vectors(spark, data_dir)
+def _score(spark: SparkSession, data_dir: str, metric: str, vecs: DataFrame | None = None) -> DataFrame:
+    vecs = trip_vectors(spark, data_dir) if vecs is None else vecs
     point = Unrolled.of_array(F.col("features"), VECTOR_DIMS)
     return score_pairs(vecs, point, _anchors(spark, data_dir), M.resolve(metric), keep=["vec_id"])
 
 
-def euclidean_distances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Euclidean distance of every valid trip vector to every ``profile8`` anchor."""
-    return _score(spark, data_dir, "euclidean")
+def euclidean_distances(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Euclidean distance of every valid trip vector to every ``profile8`` anchor.
+
+    The valid vectors are stored with the counts of vectors kept and left out (null,
+    wrong length or a bad element).
+    """
+    table, ok = read_table(spark, data_dir, "trip_vectors"), valid_vectors(F.col("features"), VECTOR_DIMS)
+    return _score(spark, data_dir, "euclidean", store_valid(table, ok, ["vec_id", "features"], out_dir or job_dir(spark, "trip_vectors")))
 
 
 def manhattan_distances(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+#: Lookup tables up to this many rows are sent to every executor; larger ones are shuffled.
+BROADCAST_ROWS = 1_000_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,6 +47,28 @@ def stored(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def store_valid(rows: DataFrame, ok: Column, columns: Sequence[Column | str], out_dir: str) -> DataFrame:
+    """Store ``columns`` of the rows that pass ``ok`` and return the stored copy.
+
+    ``<out_dir>/rows`` holds the rows and ``<out_dir>/counts`` how many were read, kept
+    and left out.  The counts are observed on the write, so the input is read once.
+    """
+    spark, seen, valid = rows.sparkSession, Observation(), F.coalesce(ok, F.lit(False))
+    observed = rows.observe(
+        seen, F.count(F.lit(1)).alias("rows_read"), F.count_if(valid).alias("rows_kept"), F.count_if(~valid).alias("rows_left_out")
+    )
+    kept = stored(spark, observed.where(valid).select(*columns), f"{out_dir}/rows")
+    names = ("rows_read", "rows_kept", "rows_left_out")
+    counts = [tuple(seen.get[n] for n in names)]
+    write_table(spark.createDataFrame(counts, ", ".join(f"{n} bigint" for n in names)), f"{out_dir}/counts")
+    return kept
+
+
+def broadcast_small(table: DataFrame) -> DataFrame:
+    """A stored lookup table, marked for sending to every executor if it has few enough rows."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()

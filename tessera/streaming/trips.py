@@ -73,16 +73,14 @@ def ingest(stream: DataFrame, out_dir: str) -> None:
     bad_path = join_path(out_dir, "quarantine")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        good = tagged.where(_valid(batch)).select(
+        good = batch.where(_valid(batch)).select(
             F.col("trip_id").alias("point_id"),
             F.array("pickup_lon", "pickup_lat").alias("features"),
             "ingested_at",
-            "batch_id",
         )
-        bad = tagged.where(~_valid(batch))
-        for df, path in ((good, log_path), (bad, bad_path)):
-            df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+        # A folder per batch: a replayed batch replaces its own, and one without rows still has a schema.
+        for df, path in ((good, log_path), (batch.where(~_valid(batch)), bad_path)):
+            df.write.mode("overwrite").parquet(join_path(path, f"batch_id={batch_id}"))
 
     query = (
         stream.writeStream.foreachBatch(write_batch)
@@ -100,6 +98,8 @@ def _latest_snapshot(spark: SparkSession, out_dir: str) -> tuple[DataFrame | Non
         return None, -1
     snaps = spark.read.parquet(base)
     upto = snaps.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return None, -1
     return snaps.where(F.col("upto") == upto).drop("upto"), int(upto)
 
 
@@ -123,12 +123,14 @@ def points_view(spark: SparkSession, out_dir: str) -> DataFrame:
 def compact(spark: SparkSession, out_dir: str) -> DataFrame:
     """Write the current points table as a new snapshot ``points/upto=<last batch>``.
 
-    Earlier snapshots stay where they are; a snapshot for the same last batch is
-    replaced, so compacting twice is harmless.
+    Earlier snapshots stay where they are.  If no valid row has arrived since the last
+    one, that one is returned; before the first valid row the table is empty.
     """
     last = spark.read.parquet(join_path(out_dir, "changes")).agg(F.max("batch_id")).first()[0]
-    if last is None:
-        raise ValueError("nothing has been ingested yet")
+    last = -1 if last is None else last
+    snapshot, upto = _latest_snapshot(spark, out_dir)
+    if snapshot is not None and upto >= last:
+        return snapshot
     path = join_path(out_dir, "points", f"upto={int(last)}")
     current = points_view(spark, out_dir)
     current.write.mode("overwrite").parquet(path)
