@@ -241,10 +241,11 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
 
     # Sets that share a key, each with the least set of that key.
     by_key = Window.partitionBy("key").orderBy("set")
-    keys = texts.mapInArrow(_scan(salt, "keys"), "key long, set long").repartition("key").distinct()
+    keys = texts.mapInArrow(_scan(salt, "keys"), "key long, set long").repartition("key")
     shared = (
         keys.select("key", "set", F.first("set").over(by_key).alias("leader"), F.lead("set").over(by_key).alias("next"))
-        .where("set <> leader OR next IS NOT NULL").drop("next")
+        # Of repeated rows the last one stays.
+        .where("(next IS NULL OR next <> set) AND (set <> leader OR next IS NOT NULL)").drop("next")
     )
     shared = stored(shared, "shared")
 
