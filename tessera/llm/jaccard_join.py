@@ -10,7 +10,7 @@ chosen.  A set on which the random segments fall so unevenly that it is not cove
 noticed in the first scan, which is then repeated with other segments.  No pair is lost.
 
 Copies are joined first, by set fingerprint.  A key's sets are not paired with each
-other but with the least of them; sets that this leaves in different groups are paired
+other but with the first of them; sets that this leaves in different groups are paired
 afterwards.  Every candidate pair is verified on the whole sets.
 
 Defined results: NULL and blank texts have no shingles and stand alone; a text shorter
@@ -27,7 +27,7 @@ from operator import add
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import components
@@ -163,6 +163,23 @@ def _scan(salt: int, want: str):
     return scan
 
 
+def _followers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``key, set, leader`` of the sets that differ from their key's first set; the rows come ordered by key."""
+    last_key = leader = None
+    for batch in batches:
+        keys, sets = (batch[c].to_numpy() for c in ("key", "set"))
+        if not len(keys):
+            continue
+        heads = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        firsts = sets[heads]
+        if keys[0] == last_key:
+            firsts[0] = leader
+        last_key, leader = keys[-1], firsts[-1]
+        leaders = np.repeat(firsts, np.diff(np.concatenate([heads, [len(keys)]])))
+        rows = np.flatnonzero(sets != leaders)
+        yield pa.RecordBatch.from_arrays([pa.array(x[rows]) for x in (keys, sets, leaders)], ["key", "set", "leader"])
+
+
 def _sketches(hashes: np.ndarray, owner: np.ndarray, rows: int) -> list[pa.Array]:
     bit = np.uint64(1) << (hashes & np.uint64(63))
     word = (hashes >> np.uint64(6)) % np.uint64(SKETCH_WORDS)
@@ -239,15 +256,9 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
     )
     large = sets.where("counts IS NOT NULL").select("set", "n_shingles", "counts").dropDuplicates(["set"])
 
-    # Sets that share a key, each with the least set of that key.
-    by_key = Window.partitionBy("key").orderBy("set")
-    keys = texts.mapInArrow(_scan(salt, "keys"), "key long, set long").repartition("key")
-    shared = (
-        keys.select("key", "set", F.first("set").over(by_key).alias("leader"), F.lead("set").over(by_key).alias("next"))
-        # Of repeated rows the last one stays.
-        .where("(next IS NULL OR next <> set) AND (set <> leader OR next IS NOT NULL)").drop("next")
-    )
-    shared = stored(shared, "shared")
+    # Sets that share a key, each with the first set of that key.
+    keys = texts.mapInArrow(_scan(salt, "keys"), "key long, set long").repartition("key").sortWithinPartitions("key")
+    shared = stored(keys.mapInArrow(_followers, "key long, set long, leader long"), "shared")
 
     def side(name: str) -> DataFrame:
         return named.select(F.col("set").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in facts])
@@ -267,12 +278,12 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
         return stored(_verified(pairs, shingles), f"links-{name}")
 
     both_are_large = (F.least("a_n_shingles", "b_n_shingles") > LARGE_SET).alias("large")
-    led = shared.where("set <> leader").select(F.col("set").alias("a"), F.col("leader").alias("b")).distinct()
+    led = shared.select(F.greatest("set", "leader").alias("a"), F.least("set", "leader").alias("b")).distinct()
     links = verified(led.join(side("a"), "a").join(side("b"), "b").where(_possible()).select("a", "b", both_are_large), "leaders")
 
     # Then the sets of a key that are still in different groups.
     roots = components(spark, links).withColumnRenamed("node", "set")
-    placed = shared.where("set <> leader").join(roots, "set", "left").select("key", "set", F.coalesce("root", "set").alias("root"))
+    placed = shared.select("key", "set").distinct().join(roots, "set", "left").select("key", "set", F.coalesce("root", "set").alias("root"))
     mixed = placed.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
     mixed = mixed.select("key", (F.col("members") > CROWD).alias("crowded"))
     open_keys = stored(placed.join(mixed, "key"), "open")
