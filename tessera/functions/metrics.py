@@ -38,10 +38,6 @@ def euclidean(a: Vec, b: Vec) -> Column:
     return E.sqrt(a.fold(b, lambda x, y: (y - x) * (y - x)))
 
 
-def squared_euclidean(a: Vec, b: Vec) -> Column:
-    return a.fold(b, lambda x, y: (y - x) * (y - x))
-
-
 def manhattan(a: Vec, b: Vec) -> Column:
     return a.fold(b, lambda x, y: E.abs_(x - y))
 

@@ -108,8 +108,10 @@ class Unrolled(Vec):
 class ArrayVec(Vec):
     """A vector stored as an ``array<double>`` column."""
 
-    def __init__(self, col: Column):
+    def __init__(self, col: Column, norm_sq: Column | None = None):
         self.col = col
+        # The sum of squares when it is already known.
+        self.norm_sq = norm_sq
 
     def fold(self, other: Vec, f: Pairwise) -> Column:
         if not isinstance(other, ArrayVec):
@@ -121,6 +123,8 @@ class ArrayVec(Vec):
         )
 
     def sumsq(self) -> Column:
+        if self.norm_sq is not None:
+            return self.norm_sq
         return F.aggregate(self.col, F.lit(0.0), lambda acc, x: acc + x * x)
 
     def elem(self, i: int) -> Column:

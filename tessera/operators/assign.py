@@ -12,6 +12,7 @@ zero vectors) is replaced by +infinity so that it loses to any number.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +26,11 @@ from tessera.functions.vectors import ArrayVec, MapVec, Unrolled, Vec, literal_m
 # and identical from round to round.
 UNROLL_LIMIT = 256
 
-# Largest anchor set embedded in a plan as literals.
-MAX_LITERAL_ANCHORS = 50_000
+# Anchors scored in one pass over the points; a larger set takes more passes.
+ANCHORS_PER_PASS = 10_000
+
+# Inputs of more splits than this are never repartitioned to occupy idle cores.
+MOST_SPREAD_SPLITS = 8
 
 INF = float("inf")
 
@@ -52,7 +56,8 @@ def nearest(point: Vec, centers: Sequence, metric: Metric, sparse: bool = False)
     if text is not None:
         return F.expr(text)
     if point.is_sql():
-        point = Unrolled([E.to_column(e) for e in point.elems])
+        norm_sq = None if point.norm_sq is None else E.to_column(point.norm_sq)
+        point = Unrolled([E.to_column(e) for e in point.elems], norm_sq)
     if unrolled or not isinstance(point, Unrolled):
         cands = [
             _candidate(E.to_column(metric(point, _literal_vec(c, sparse, point))), j)
@@ -60,14 +65,28 @@ def nearest(point: Vec, centers: Sequence, metric: Metric, sparse: bool = False)
         ]
         return cands[0] if len(cands) == 1 else F.least(*cands)
     # Large models: one literal array of centres folded by higher-order functions.
-    array_point = ArrayVec(F.array(*point.elems))
     rows = ", ".join(
-        f"named_struct('id', {j}, 'v', array({', '.join(E.double_literal(v) for v in c)}))"
+        f"named_struct('id', {j}, 'v', array({', '.join(E.double_literal(v) for v in c)}), 'n', {E.double_literal(_sum_of_squares(c))})"
         for j, c in enumerate(centers)
     )
     table = F.expr(f"array({rows})")
-    scored = F.transform(table, lambda c: _candidate_col(E.to_column(metric(array_point, ArrayVec(c["v"]))), c["id"]))
-    return F.array_min(scored)
+
+    def best(p: Column) -> Column:
+        own = ArrayVec(p["v"], None if point.norm_sq is None else p["n"])
+        return F.array_min(
+            F.transform(table, lambda c: _candidate_col(E.to_column(metric(own, ArrayVec(c["v"], c["n"]))), c["id"]))
+        )
+
+    # The point's array is built once a row, as the one element of the outer transform.
+    norm_sq = F.lit(None).cast("double") if point.norm_sq is None else point.norm_sq
+    return F.get(F.transform(F.array(F.struct(F.array(*point.elems).alias("v"), norm_sq.alias("n"))), best), F.lit(0))
+
+
+def _sum_of_squares(center: Sequence[float]) -> float:
+    total = 0.0
+    for v in center:
+        total += float(v) * float(v)
+    return total
 
 
 def nearest_sql(point: Vec, centers: Sequence, metric: Metric) -> str | None:
@@ -94,26 +113,14 @@ def _literal_vec(center, sparse: bool, point: Vec) -> Vec:
     return Unrolled.literal(center)
 
 
-def collect_bounded(df: DataFrame, limit: int = MAX_LITERAL_ANCHORS, what: str = "rows") -> list:
-    """Collect a small table, refusing it if it holds more than ``limit`` rows.
-
-    One job reads at most ``limit + 1`` rows, so an unexpectedly large table is
-    never pulled to the driver.
-    """
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} {what}; too many to embed in a plan")
-    return rows
-
-
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a small input over the default parallelism before an expanding step.
+    """Spread an input of a few splits over the default parallelism before an expanding step.
 
-    Inputs already split into at least that many partitions (any large table)
-    are returned unchanged, so this never adds a shuffle at scale.
+    What is shuffled is at most :data:`MOST_SPREAD_SPLITS` scan splits, however many
+    cores the cluster has; larger inputs are returned unchanged.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    target, splits = df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions()
+    return df.repartition(target) if splits < min(target, MOST_SPREAD_SPLITS + 1) else df
 
 
 def lookup(values: Sequence, index: Column) -> Column:
@@ -121,12 +128,6 @@ def lookup(values: Sequence, index: Column) -> Column:
     return F.element_at(F.array(*[F.lit(v) for v in values]), index + 1)
 
 
-def lookup_vector(vectors: Sequence[Sequence[float]], index: Column) -> list[Column]:
-    """Per-dimension literal lookups: element ``i`` of ``vectors[index]``."""
-    dims = len(vectors[0]) if vectors else 0
-    return [lookup([float(v[i]) for v in vectors], index) for i in range(dims)]
-
-
 def score_pairs(
     points: DataFrame,
     point_vec: Vec,
@@ -140,16 +141,18 @@ def score_pairs(
 ) -> DataFrame:
     """One row per point and anchor with the metric's value.
 
-    ``anchors`` is a model-sized list of ``(anchor_id, vector)``; its size is
-    checked against :data:`MAX_LITERAL_ANCHORS`.  Each point row is expanded into
-    one row per anchor by ``inline`` over a literal array, so the work is a
-    per-partition generate with no shuffle; output size is points × anchors.
+    ``anchors`` is a list of ``(anchor_id, vector)`` of any length, scored in blocks of
+    :data:`ANCHORS_PER_PASS`.  Each point row is expanded into one row per anchor by
+    ``inline`` over a literal array, so the work is a per-partition generate with no
+    shuffle; output size is points × anchors.
     """
-    if len(anchors) > MAX_LITERAL_ANCHORS:
-        raise ValueError(
-            f"{len(anchors)} anchors exceed the literal limit of {MAX_LITERAL_ANCHORS}; "
-            "split the anchor set and score each part"
-        )
+    if len(anchors) > ANCHORS_PER_PASS:
+        blocks = [anchors[i : i + ANCHORS_PER_PASS] for i in range(0, len(anchors), ANCHORS_PER_PASS)]
+        scored = [
+            score_pairs(points, point_vec, block, metric, keep, anchor_col, value_col, sparse, anchor_type)
+            for block in blocks
+        ]
+        return reduce(DataFrame.unionByName, scored)
     points = spread(points)
     if not anchors:
         empty = F.array().cast(f"array<struct<{anchor_col}:{anchor_type},{value_col}:double>>")

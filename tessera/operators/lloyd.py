@@ -43,7 +43,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.metrics import Metric, resolve
 from tessera.functions.vectors import MapVec, Unrolled, Vec
-from tessera.operators.assign import lookup, nearest, nearest_sql
+from tessera.operators.assign import lookup, nearest, nearest_sql, spread
 
 UID = "_uid"
 CID = "_cid"
@@ -220,6 +220,8 @@ class Fit:
     history: list[Round] = field(default_factory=list)
     assign_centers: list = field(default_factory=list)
     relabel: list = field(default_factory=list)
+    # Member count and fingerprint of each cluster: equal in fits that end in the same partition.
+    members: list = field(default_factory=list)
     metric: Metric | None = None
     space: DenseSpace | SparseSpace | None = None
 
@@ -233,16 +235,12 @@ class Fit:
 def prepare(points: DataFrame, space, keep: Sequence[str] = ()) -> DataFrame:
     """Project and persist the points the rounds read.
 
-    Adds a per-row id for the membership fingerprint and spreads a small input over
-    the default parallelism; large inputs keep their scan splits.  The cache spills
+    Adds a per-row id for the membership fingerprint and spreads an input of a few splits
+    over the default parallelism; larger inputs keep their scan splits.  The cache spills
     to disk and is recomputed from the source if an executor is lost.
     """
-    spark = points.sparkSession
     df = space.project(points.withColumn(UID, F.monotonically_increasing_id()), keep=[UID, *keep])
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        df = df.repartition(target)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    return spread(df).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def prepared_bounds(prepared: DataFrame, space: DenseSpace) -> list[tuple[float, float]]:
@@ -395,6 +393,7 @@ def _rounds(prepared, view, space, init_centers, dist, tol, max_iter, start_iter
         history=history,
         assign_centers=assign_centers,
         relabel=relabel,
+        members=prints,
         metric=dist,
         space=space,
     )

@@ -22,7 +22,6 @@ from pyspark.sql.types import (
 )
 
 from tessera.operators import lloyd
-from tessera.operators.prepare import bounds_row, floor_bounds, random_centers
 from tessera.sources.models import centroid_frame, save_centroids
 from tessera.sources.tables import stored, write_table
 from tessera.workspace import join_path
@@ -37,24 +36,6 @@ def random_seed() -> int:
     return int.from_bytes(os.urandom(4), "big")
 
 
-def start_centers(
-    points: DataFrame,
-    dims: int,
-    k: int,
-    seed: int,
-    floor_max_at_zero: bool = False,
-) -> list[list[float]]:
-    """k md5-rule centres inside the bounding box of ``points``."""
-    if k < 1:
-        raise ValueError("k must be at least 1")
-    bounds = bounds_row(points, dims)
-    if any(lo is None for lo, _ in bounds):
-        raise ValueError("there are no points to take bounds from")
-    if floor_max_at_zero:
-        bounds = floor_bounds(bounds)
-    return random_centers(bounds, k, seed)
-
-
 def fit_dense(
     points: DataFrame,
     dims: int,

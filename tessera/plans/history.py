@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tessera.functions.metrics import normalise_name
 from tessera.operators import clusters, lloyd
-from tessera.operators.assign import collect_bounded
 from tessera.operators.prepare import pickup_points
 from tessera.plans.pickups import assigned_to, trips
 from tessera.sources.models import HISTORY_SCHEMA, append_history
@@ -107,7 +106,7 @@ def last_complete_model(history: DataFrame, with_sizes: bool = False) -> DataFra
 def model_of(history: DataFrame, run_id: int) -> tuple[int, list[list[float]]]:
     """(round, centres in cluster_id order) of a run's last complete round."""
     model = last_complete_model(history).where(F.col("run_id") == run_id).orderBy("cluster_id")
-    rows = collect_bounded(model, what="centres in one stored model")
+    rows = model.collect()
     if not rows:
         raise ValueError(f"run {run_id} has no complete stored round")
     return int(rows[0]["iteration"]), [[float(v) for v in r["center"]] for r in rows]
@@ -141,9 +140,7 @@ def resume_runs(
         history = history.select(*HISTORY_SCHEMA.fieldNames()).unionByName(
             spark.read.parquet(history_path).select(*HISTORY_SCHEMA.fieldNames())
         )
-    models = collect_bounded(
-        last_complete_model(history, with_sizes=True).orderBy("run_id", "cluster_id"), what="stored centres"
-    )
+    models = last_complete_model(history, with_sizes=True).orderBy("run_id", "cluster_id").collect()
     by_run: dict[int, tuple[int, list]] = {}
     sizes_by_run: dict[int, list[int]] = {}
     for r in models:
@@ -151,7 +148,7 @@ def resume_runs(
         centers.append([float(v) for v in r["center"]])
         sizes_by_run.setdefault(int(r["run_id"]), []).append(int(r["n_points"]))
     moved_last = _moved_in_last_round(history, {run: it for run, (it, _) in by_run.items()})
-    cfg = {int(r["run_id"]): r for r in collect_bounded(configs, what="run configurations")}
+    cfg = {int(r["run_id"]): r for r in configs.collect()}
     space = lloyd.DenseSpace(2)
     prepared = lloyd.prepare(points, space)
     out = []
@@ -214,12 +211,15 @@ def _moved_in_last_round(history: DataFrame, last: dict[int, int]) -> dict[int,
     return out
 
 
-def resume_clustering_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restart stored pickup runs from their last complete round and fit to the end."""
+def resume_clustering_after_stop(spark: SparkSession, data_dir: str, history_path: str | None = None) -> DataFrame:
+    """Restart stored pickup runs from their last complete round and fit to the end.
+
+    Give the same ``history_path`` again to continue from the rounds of an earlier restart.
+    """
     history = saved_rounds(spark, data_dir)
     configs = read_table(spark, data_dir, "run_configs")
     points = pickup_points(trips(spark, data_dir))
-    path = join_path(job_dir(spark, "resumed_rounds"), "history")
+    path = history_path or join_path(job_dir(spark, "resumed_rounds"), "history")
     return resume_runs(spark, history, configs, points, path)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tessera.functions.metrics import euclidean, resolve
 from tessera.functions.vectors import Unrolled
 from tessera.operators import clusters, lloyd
-from tessera.operators.assign import collect_bounded, nearest
+from tessera.operators.assign import nearest
 from tessera.operators.prepare import (
     feature_bounds as bounds_frame,
     pickup_points,
@@ -51,8 +51,6 @@ from tessera.sources.tables import read_table, store_valid, stored, write_table
 from tessera.workspace import job_dir, join_path
 
 NAMES = ("lon", "lat")
-# Relative difference below which two total squared errors count as equal.
-SSE_TIE = 1e-9
 SUMMARY_NAMES = ("center_lon", "center_lat")
 
 
@@ -68,8 +66,7 @@ def seed_set(spark: SparkSession, data_dir: str, name: str, column: str = "cente
     """Centres of one supplied seed set in ``cluster_id`` order (model-sized)."""
     seeds = read_table(spark, data_dir, "centroid_seeds").where(F.col("seed_set") == name)
     ordered = seeds.dropDuplicates(["cluster_id"]).select("cluster_id", column).orderBy("cluster_id")
-    rows = collect_bounded(ordered, what=f"centres in seed set {name!r}")
-    return [(int(r["cluster_id"]), r[column]) for r in rows]
+    return [(int(r["cluster_id"]), r[column]) for r in ordered.collect()]
 
 
 def dense_seed_centers(spark: SparkSession, data_dir: str, name: str) -> list[list[float]]:
@@ -222,11 +219,11 @@ def best_of_seeds_clustering(spark: SparkSession, data_dir: str, seeds: Sequence
             fits.append((seed, _total_sse(prepared, fit), fit))
     finally:
         lloyd.release(prepared)
-    # Totals within rounding of the least are ties, and ties go to the smaller seed:
-    # fits that end in the same partition differ only in the order sums were added.
-    least = min(total for _, total, _ in fits)
-    best = min((f for f in fits if f[1] <= least + SSE_TIE * abs(least)), key=lambda f: f[0])
-    seed, total, fit = best
+    # Fits that end in the same partition have the same error, though their sums may have been
+    # added in another order; such ties go to the smaller seed.
+    _, least, first = min(fits, key=lambda f: f[1])
+    same = [f for f in fits if f[1] == least or sorted(f[2].members) == sorted(first.members)]
+    seed, total, fit = min(same, key=lambda f: f[0])
     rows = [
         (int(seed), i, float(c[0]), float(c[1]), int(n), float(total))
         for i, (c, n) in enumerate(zip(fit.centers, fit.sizes))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
@@ -9,7 +11,7 @@ from pyspark.sql.types import DoubleType, FloatType
 from tessera.functions import expr as E
 from tessera.functions import metrics as M
 from tessera.functions.metrics import great_circle_metres
-from tessera.operators.assign import collect_bounded, spread
+from tessera.operators.assign import spread
 from tessera.functions.time import micros_between, stored_date
 from tessera.operators.prepare import is_finite, pickup_points
 from tessera.plans.pickups import trips
@@ -17,11 +19,14 @@ from tessera.sources.tables import read_table
 
 INF = float("inf")
 
+# Landmarks written into one plan step; more of them take more passes over the pickups.
+LANDMARKS_PER_PASS = 500
+
 
 def landmarks(spark: SparkSession, data_dir: str) -> list[tuple[int, float, float, str]]:
     """Landmarks with finite coordinates: ``(place_id, lat, lon, kind)``, model-sized."""
     places = read_table(spark, data_dir, "anchor_places").where(is_finite(F.col("lat")) & is_finite(F.col("lon")))
-    rows = collect_bounded(places.select("place_id", "lat", "lon", "kind").orderBy("place_id"), what="landmarks")
+    rows = places.select("place_id", "lat", "lon", "kind").orderBy("place_id").collect()
     return [(int(r.place_id), float(r.lat), float(r.lon), r.kind) for r in rows]
 
 
@@ -49,14 +54,20 @@ def great_circle_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     if not places:
         empty = F.array().cast("array<struct<place_id:bigint,metres:double>>")
         return points.select(F.col("point_id").alias("trip_id"), F.inline(empty))
-    rows = ", ".join(
-        f"named_struct('place_id', CAST({p[0]} AS BIGINT), 'metres', {_metres_sql(p)})" for p in places
-    )
-    return points.select(F.col("point_id").alias("trip_id"), F.expr(f"inline(array({rows}))"))
+    scored = []
+    for i in range(0, len(places), LANDMARKS_PER_PASS):
+        rows = ", ".join(
+            f"named_struct('place_id', CAST({p[0]} AS BIGINT), 'metres', {_metres_sql(p)})"
+            for p in places[i : i + LANDMARKS_PER_PASS]
+        )
+        scored.append(points.select(F.col("point_id").alias("trip_id"), F.expr(f"inline(array({rows}))")))
+    return reduce(DataFrame.unionByName, scored)
 
 
 def _nearest_landmark(points: DataFrame, places) -> DataFrame:
     points = with_great_circle_parts(points)
+    if not places:
+        return points.select("*", F.lit(None).cast("long").alias("place_id"), F.lit(None).cast("double").alias("metres"))
     cands = [
         f"named_struct('metres', coalesce({_metres_sql(p)}, double('Infinity')), 'place_id', CAST({p[0]} AS BIGINT))"
         for p in places

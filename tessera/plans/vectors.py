@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tessera.functions import metrics as M
 from tessera.functions.vectors import MapVec, Unrolled
 from tessera.operators import lloyd
-from tessera.operators.assign import collect_bounded, nearest, score_pairs
+from tessera.operators.assign import nearest, score_pairs
 from tessera.operators.prepare import is_finite, valid_vectors
 from tessera.plans.fitting import (
     DEFAULT_SEED,
@@ -154,11 +154,10 @@ def zone_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_profile_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cosine similarity between the hourly profiles of every ordered pair of zones.
 
-    Zone profiles are a fixed-size lookup table (one row per zone); its size is
-    checked before the profiles are embedded as anchors.
+    Zone profiles are a lookup table with one row per zone, so they serve as anchors too.
     """
     profiles = zone_profiles(spark, data_dir)
-    rows = collect_bounded(profiles.select("zone_id", "hourly_share"), what="zone profiles")
+    rows = profiles.select("zone_id", "hourly_share").collect()
     anchors = [(int(r.zone_id), [float(v) for v in r.hourly_share]) for r in rows]
     point = Unrolled.of_array(F.col("hourly_share"), PROFILE_DIMS)
     scored = score_pairs(

@@ -75,11 +75,15 @@ def test_resume_twice_continues(spark, small_dir):
     points = pickups.points_of(spark, small_dir)
     path = job_dir(spark, "resume_test") + "/history"
     first = history.resume_runs(spark, saved, configs, points, path).collect()
+    rounds = lambda: sorted((r.run_id, r.iteration, r.cluster_id) for r in spark.read.parquet(path).collect())
+    stored = rounds()
+    assert stored and len(stored) == len(set(stored))
     second = history.resume_runs(spark, saved, configs, points, path).collect()
-    one = {(r.run_id, r.cluster_id): r for r in first}
-    for r in second:
-        assert r.resumed_from >= one[(r.run_id, r.cluster_id)].resumed_from
-        assert r.iterations >= one[(r.run_id, r.cluster_id)].iterations
+    # Every run had ended, so the second restart runs no round and reports the same models.
+    assert rounds() == stored
+    model = lambda rows: sorted((r.run_id, r.cluster_id, r.center_lon, r.center_lat, r.n_points, r.iterations) for r in rows)
+    assert model(second) == model(first)
+    assert all(r.resumed_from == r.iterations for r in second)
 
 
 def test_seed_set_check(spark, small_dir):
