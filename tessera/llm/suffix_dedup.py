@@ -222,7 +222,9 @@ def remove_repeats(spark: SparkSession, documents: DataFrame) -> DataFrame:
     runs = texts.select("id", "text").mapInArrow(_run_rows, "id long, run long, anchor long, body long").repartition("anchor")
     by_text = Window.partitionBy("anchor").orderBy("body", "id", "run")
     group = Window.partitionBy("anchor")
-    marked = runs.select(
+    # A repeated row brings its runs again; they are not earlier than themselves.
+    again = F.lag(F.struct("body", "id", "run")).over(by_text).eqNullSafe(F.struct("body", "id", "run"))
+    marked = runs.withColumn("again", again).where("NOT again").drop("again").select(
         "*",
         F.coalesce(F.lag("body").over(by_text) == F.col("body"), F.lit(False)).alias("repeats"),
         (F.min("body").over(group) != F.max("body").over(group)).alias("mixed"),

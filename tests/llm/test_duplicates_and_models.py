@@ -76,6 +76,14 @@ def test_repeated_strings_are_removed(spark, documents, corpus, no_documents):
     assert suffix_dedup.remove_repeats(spark, no_documents).count() == 0
 
 
+def test_repeated_rows_lose_only_what_stands_earlier(spark):
+    rng = random.Random(8)
+    once, shared = sentence(rng, 80), sentence(rng, 60)
+    rows = [(1, once), (1, once), (2, shared), (2, shared), (3, "new words " + shared), (3, "new words " + shared)]
+    found = suffix_dedup.remove_repeats(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, bytes(r.kept).decode()) for r in found) == [(1, once)] * 2 + [(2, shared)] * 2 + [(3, "new words ")] * 2
+
+
 def test_string_classes():
     rng = np.random.default_rng(2)
     data = np.concatenate([np.tile(rng.integers(97, 99, 130, dtype=np.uint8), 5), np.full(300, 97, np.uint8)])
