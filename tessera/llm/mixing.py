@@ -8,7 +8,8 @@ so no document is repeated more often than the number of passes.
 
 Running word offsets are summed within hashed buckets of a source first and over the
 buckets second, so a source that holds most of the rows still spreads over tasks.
-Everything is a hash of ids, indexes and the seed: reruns draw the same mix.
+Everything is a hash of ids, texts, indexes and the seed: reruns draw the same mix,
+however the documents are split into partitions.
 
 Defined results: documents without words take no part (target share but zero words
 taken); a NULL source is a source of its own, ordered last; an empty table gives an
@@ -34,13 +35,19 @@ SHARDS = 64
 BUCKETS = 1024
 
 
-def document_sizes(documents: DataFrame) -> DataFrame:
-    """Words of every document; ``part`` and ``row`` tell apart rows that repeat a document."""
+def document_sizes(documents: DataFrame, *others: str) -> DataFrame:
+    """Words of every document, and ``others`` of its columns.
+
+    ``place`` orders the documents by content.  ``row`` tells apart rows that repeat a
+    document; another scan may number them differently, so it is only used once stored.
+    """
     return documents.select(
         "doc_id",
         F.col("source").cast("string").alias("source"),
         F.size(split_words(F.col("text"))).cast("long").alias("size"),
         F.monotonically_increasing_id().alias("row"),
+        F.xxhash64("doc_id", "source", "text").alias("place"),
+        *others,
     )
 
 
@@ -148,14 +155,14 @@ def document_pieces(sizes: DataFrame, targets: DataFrame, block_words: int = BLO
     docs = (
         sizes.where("size > 0")
         .join(F.broadcast(targets.select(F.col("source").alias("_source"), "source_no")), F.col("source").eqNullSafe(F.col("_source")))
-        .select("row", "doc_id", "source_no", "size", F.pmod(F.xxhash64("row"), F.lit(BUCKETS)).alias("bucket"))
+        .select("row", "place", "doc_id", "source_no", "size", F.pmod("place", F.lit(BUCKETS)).alias("bucket"))
     )
     before_bucket = Window.partitionBy("source_no").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     buckets = (
         docs.groupBy("source_no", "bucket").agg(F.sum("size").alias("n"))
         .select("source_no", "bucket", F.coalesce(F.sum("n").over(before_bucket), F.lit(0)).alias("base"))
     )
-    before = Window.partitionBy("source_no", "bucket").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("source_no", "bucket").orderBy("place", "row").rowsBetween(Window.unboundedPreceding, -1)
     placed = docs.withColumn("ahead", F.coalesce(F.sum("size").over(before), F.lit(0))).join(buckets, ["source_no", "bucket"])
     start, block = F.col("ahead") + F.col("base"), F.col("block")
     return (
@@ -170,10 +177,10 @@ def document_pieces(sizes: DataFrame, targets: DataFrame, block_words: int = BLO
     )
 
 
-def stored_sizes(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """The document sizes as a written table, so that texts are split only once."""
+def stored_sizes(spark: SparkSession, documents: DataFrame, *others: str) -> DataFrame:
+    """The document sizes as a written table, so that rows are numbered and texts are split only once."""
     path = job_dir(spark, "mixing")
-    document_sizes(documents).write.parquet(path)
+    document_sizes(documents, *others).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -202,10 +209,8 @@ def mixed_text(spark: SparkSession, documents: DataFrame, seed: int = 17) -> Dat
 
     Each row is one document's share of a drawn block, with its original spacing.
     """
-    whole = documents.select("doc_id", "source", "text").withColumn("row", F.monotonically_increasing_id())
-    path = job_dir(spark, "mixing")
-    whole.select("row", "doc_id", F.col("source").cast("string").alias("source"), F.size(split_words(F.col("text"))).cast("long").alias("size")).write.parquet(path)
-    sizes = spark.read.parquet(path)
+    whole = stored_sizes(spark, documents, "text")
+    sizes = whole.drop("text")
     targets = source_targets(sizes)
     chosen = (
         document_pieces(sizes, targets).join(drawn_slots(targets, seed=seed), ["source_no", "block"])
@@ -215,7 +220,7 @@ def mixed_text(spark: SparkSession, documents: DataFrame, seed: int = 17) -> Dat
     # Split before each word, so that joining the parts gives back the text between two words.
     parts = F.split(F.ltrim(F.col("text"), F.lit(" \t\n\x0b\f\r")), r"(?<=[ \t-\r])(?=[^ \t-\r])")
     return (
-        whole.join(chosen, "row").withColumn("_parts", parts)
+        whole.select("row", "doc_id", "source", "text").join(chosen, "row").withColumn("_parts", parts)
         .select("doc_id", "source", F.explode(F.transform("uses", lambda u: F.struct(
             u["shard"], u["slot"], u["part"],
             F.array_join(F.slice("_parts", (u["skip"] + 1).cast("int"), u["n"].cast("int")), "").alias("text"),
