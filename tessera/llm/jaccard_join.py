@@ -49,7 +49,7 @@ LARGE_SET = 900
 BUCKETS = 2048
 
 _SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
-_SET_COLUMNS = "doc_id long, set long, n_shingles long, spare long, " + ", ".join(f"{c} long" for c in _SKETCH) + ", counts binary"
+_SET_COLUMNS = "doc_id long, version long, set long, n_shingles long, spare long, " + ", ".join(f"{c} long" for c in _SKETCH) + ", counts binary"
 
 
 def max_difference(size: np.ndarray | int) -> np.ndarray | int:
@@ -156,8 +156,8 @@ def _scan(salt: int, want: str):
                     covered += np.bincount(owners, weight, rows).astype(np.int64)
                 spare = np.where(sizes > 0, covered - max_difference(sizes) - 1, 0)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"][low:high], pa.array(sets, mask=sizes == 0), pa.array(sizes.astype(np.int64)), pa.array(spare), *_sketches(hashes, owner, rows), _bucket_counts(hashes, owner, sizes)],
-                    ["doc_id", "set", "n_shingles", "spare", *_SKETCH, "counts"],
+                    [batch["doc_id"][low:high], batch["version"][low:high], pa.array(sets, mask=sizes == 0), pa.array(sizes.astype(np.int64)), pa.array(spare), *_sketches(hashes, owner, rows), _bucket_counts(hashes, owner, sizes)],
+                    ["doc_id", "version", "set", "n_shingles", "spare", *_SKETCH, "counts"],
                 )
 
     return scan
@@ -218,15 +218,18 @@ def _verified(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
     return left.join(right, "b").where(100 * both >= MIN_PERCENT * (F.size("x") + F.size("y") - both)).select("a", "b")
 
 
-def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` of every document."""
+def _grouped(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    """``doc_id, version, n_shingles, component_id, root`` of every row.
+
+    ``version`` is a hash of the text and ``root`` the group, which is NULL for blank texts.
+    """
     path = job_dir(spark, "jaccard_join")
 
     def stored(table: DataFrame, name: str) -> DataFrame:
         table.write.parquet(f"{path}/{name}")
         return spark.read.parquet(f"{path}/{name}")
 
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("version"))
     salt = 0
     while True:
         sets = stored(texts.mapInArrow(_scan(salt, "sets"), _SET_COLUMNS), f"sets-{salt}")
@@ -291,15 +294,34 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
     roots = components(spark, links).withColumnRenamed("node", "set")
     grouped = named.join(roots, "set", "left").select("set", "first_doc", F.coalesce("root", "set").alias("root"))
     smallest = grouped.groupBy("root").agg(F.min("first_doc").alias("component_id"))
-    ids = grouped.join(smallest, "root").select("set", "component_id")
-    return sets.join(ids, "set", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    ids = grouped.join(smallest, "root").select("set", "component_id", "root")
+    return sets.join(ids, "set", "left").select("doc_id", "version", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "root")
+
+
+def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` of every document."""
+    return _grouped(spark, documents).select("doc_id", "n_shingles", "component_id")
 
 
 def one_per_group(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """The documents, with the same columns, less all but the first of each near-duplicate group."""
-    found = near_duplicates(spark, documents)
-    extra = found.where("doc_id <> component_id").select(F.col("doc_id").alias("_copy")).distinct()
-    return documents.join(extra, documents["doc_id"] == F.col("_copy"), "left_anti")
+    """The documents, with the same columns, less all but one row of each near-duplicate group.
+
+    The row that stays has the group's least id.  Rows are told apart by id and text, so
+    different texts under one id are judged separately.
+    """
+    path = job_dir(spark, "one_per_group")
+    by_id = Window.partitionBy("doc_id", F.coalesce("root", "version")).orderBy("version")
+    rows = _grouped(spark, documents).select(
+        "doc_id", "version", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("first"),
+        F.row_number().over(by_id).alias("n"), (F.first("version").over(by_id) == F.col("version")).alias("least"),
+    )
+    extra = rows.where("NOT first OR n > 1").select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), (F.col("first") & F.col("least")).alias("_repeated"))
+    extra.distinct().write.parquet(path)
+    extra = spark.read.parquet(path)
+    same = documents["doc_id"].cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(documents["text"]) == F.col("_version"))
+    # Of a row that is there several times, one stays.
+    repeated = documents.join(extra.where("_repeated"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return documents.join(extra, same, "left_anti").unionByName(repeated)
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,10 +38,18 @@ def test_near_duplicates(spark, documents, corpus, no_documents):
     assert all(tuple(r) == (r.doc_id, len(sets[r.doc_id]), find(r.doc_id)) for r in rows)
     kept = jaccard_join.one_per_group(spark, documents)
     assert kept.columns == documents.columns
-    assert {r.doc_id for r in kept.collect()} == {find(d) for d in sets}
+    assert sorted(r.doc_id for r in kept.collect()) == sorted({find(d) for d in sets})
     assert jaccard_join.near_duplicates(spark, no_documents).count() == 0
 
 
+def test_one_row_stays_of_each_group(spark):
+    rng = random.Random(9)
+    a, b, c = (sentence(rng, 80) for _ in range(3))
+    rows = [(1, a), (1, a), (2, a), (2, b), (3, b + " end"), (3, b), (4, c), (4, c + " end"), (None, c), (5, None), (5, None), (6, "")]
+    kept = jaccard_join.one_per_group(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, (r.text or "")[:60]) for r in kept) == [(1, a[:60]), (2, b[:60]), (4, c[:60]), (5, ""), (6, "")]
+
+
 def test_every_similar_pair_shares_a_key():
     rng = np.random.default_rng(1)
     for size in [1, 2, 3, 4, 7, 8, 15, 16, 40, 63, 64, 120, 130, 500, 1100]:
