@@ -5,7 +5,8 @@ token count and to its leading tokens, any token with a digit is a variable fiel
 longer lines one further quarter of the tokens may vary.  Each line therefore has up to
 ``1 + QUARTERS`` templates, each a 64-bit hash.  A template found in ``MIN_DOCUMENTS``
 documents or more is boilerplate: the document with the smallest id keeps its line, the
-others lose theirs.
+others lose theirs.  A line of ``LONG_LINE`` tokens or more hardly recurs by chance, so
+its exact wording is a template too, which is boilerplate from the second document on.
 
 Documents are counted per template with partial sums, and the recurring templates, a
 small written table, are joined back to the lines, so a line that stands in a third of
@@ -33,18 +34,23 @@ MIN_TOKENS = 3
 LEADING = 2
 QUARTERS = 4
 VARIABLE_FROM = 12
+LONG_LINE = 50
 
 _DIGIT = np.isin(np.arange(256), list(b"0123456789"))
 _VARIABLE = np.uint64(0x5BD1E9955BD1E995)
 
 
 def line_templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Templates of a block of texts: ``(document, line number, template)``, one entry per template."""
+    """Templates of a block of texts: ``(document, line number, template)``, one entry per template.
+
+    Templates of exact wordings are odd numbers, all others even.
+    """
     starts, ends, first = word_spans(data, offsets)
     if not len(starts):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     digits = np.concatenate([[0], np.cumsum(_DIGIT[data])])
-    tokens = np.where(digits[ends] > digits[starts], _VARIABLE, span_hashes(prefix_hashes(data), starts, ends))
+    exact = span_hashes(prefix_hashes(data), starts, ends)
+    tokens = np.where(digits[ends] > digits[starts], _VARIABLE, exact)
     owner = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
     breaks = np.flatnonzero(data == ord("\n"))
     line = np.searchsorted(breaks, starts)
@@ -52,7 +58,8 @@ def line_templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     sizes = np.diff(np.concatenate([heads, [len(starts)]]))
     number = line[heads] - np.searchsorted(breaks, offsets[:-1])[owner[heads]]
     place = np.arange(len(starts)) - np.repeat(heads, sizes)
-    placed = mix(tokens + mix(place.astype(np.uint64)))
+    places = mix(place.astype(np.uint64))
+    placed = mix(tokens + places)
     total = np.add.reduceat(placed, heads) + mix(sizes.astype(np.uint64))
     keep = sizes >= MIN_TOKENS
     found = [(owner[heads][keep], number[keep], mix(total[keep]))]
@@ -63,6 +70,10 @@ def line_templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
         part = np.add.reduceat(np.where(quarter == q, placed, np.uint64(0)), heads)
         long = sizes >= VARIABLE_FROM
         found.append((owner[heads][long], number[long], mix(total[long] - part[long] + np.uint64(q + 1))))
+    found = [(document, line_no, template & ~np.uint64(1)) for document, line_no, template in found]
+    whole = sizes >= LONG_LINE
+    wording = mix(np.add.reduceat(mix(exact + places), heads) + mix(sizes.astype(np.uint64)))
+    found.append((owner[heads][whole], number[whole], wording[whole] | np.uint64(1)))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
@@ -99,7 +110,7 @@ def boilerplate_lines(spark: SparkSession, documents: DataFrame, min_documents:
     lines = spark.read.parquet(f"{path}/lines")
     (
         lines.where("counts").groupBy("template").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "version")).alias("keeper"))
-        .where(F.col("n") >= min_documents).select("template", "keeper").write.parquet(f"{path}/recurring")
+        .where(F.col("n") >= F.when(F.col("template").bitwiseAND(F.lit(1)) == 1, 2).otherwise(min_documents)).select("template", "keeper").write.parquet(f"{path}/recurring")
     )
     return (
         lines.join(spark.read.parquet(f"{path}/recurring"), "template")

@@ -110,15 +110,26 @@ def test_boilerplate_lines(spark, documents, corpus, no_documents):
     rows = {r.doc_id: r.text for r in cleaned.collect()}
     assert cleaned.count() == len(corpus)
     texts = {r[0]: r[1] for r in corpus}
-    shared = sorted(d for d, t in texts.items() if t and t.count("\n") == 2 and len(t) < 5000)
-    passage = texts[shared[0]].split("\n")[1]
-    holders = [d for d in sorted(texts) if passage in (texts[d] or "").split("\n")]
+    holders = {}
+    for doc in sorted(texts):
+        for line in (texts[doc] or "").split("\n"):
+            holders.setdefault(line, []).append(doc)
+    recurs = {line for line, docs in holders.items() if len(set(docs)) >= (2 if len(line.split()) >= 50 else 10) and len(line.split()) >= 3}
+    assert len(recurs) > 3
     for doc, text in texts.items():
-        keeps = doc not in holders[1:]
-        assert rows[doc] == (text if keeps else "\n".join(x for x in text.split("\n") if x != passage))
+        assert rows[doc] == (text and "\n".join(x for x in text.split("\n") if x not in recurs or holders[x][0] == doc))
     assert line_templates.drop_boilerplate(spark, no_documents).count() == 0
 
 
+def test_long_lines_recur_from_the_second_document_on(spark):
+    rng = random.Random(10)
+    long, short = sentence(rng, 55) + " 17", sentence(rng, 20)
+    texts = [f"{long}\n{short}", f"own words\n{long}\n{short}", long.replace(" 17", " 18"), long]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    lines = line_templates.boilerplate_lines(spark, table).collect()
+    assert sorted((r.id, r.lines) for r in lines) == [(1, [1]), (3, [0])]
+
+
 def test_variable_fields_share_a_template(spark):
     # Made-up log lines that differ in a number and in one name.
     names = "anna ben carl dora emil frida gustav hanna ivan jana karl lena".split()
