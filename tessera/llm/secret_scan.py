@@ -27,7 +27,7 @@ _VALUE = r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
 
 class Kind(NamedTuple):
-    """A pattern; ``group`` of a match must have ``least`` to ``most`` characters and match ``also``."""
+    """A pattern; ``group`` of a match must have ``least`` characters or more and match ``also``."""
 
     name: str
     pattern: str
@@ -35,7 +35,6 @@ class Kind(NamedTuple):
     weak: bool = False
     group: int = 0
     least: int = 1
-    most: int = 1 << 30
     also: str | None = None
 
 
@@ -43,7 +42,7 @@ KINDS = (
     Kind("assign", r"(?i:(password|passwd|secret|token|api_?key))" + _VALUE, "secret", group=2, least=6),
     Kind("access", r"AKIA[A-Z0-9]+", "identifier", least=20),
     Kind("hex", r"[0-9a-f]{24,}", "secret", least=24),
-    Kind("key", r"[A-Za-z0-9+/_-]{20,}+", "secret", True, most=128, also=r"(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])"),
+    Kind("key", r"[A-Za-z0-9+/_-]{20,}+", "secret", True, also=r"(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])"),
     Kind("account", r"(?i:(user_?name|user_?id|client_?id|account|login))" + _VALUE, "identifier", True, group=2, least=3),
     Kind("endpoint", r"[a-z][a-z0-9+]{1,15}+://[^\x20\x09-\x0D\"'<>]+|\b[0-9]{1,3}(?:\.[0-9]{1,3}){3}\b", "endpoint", True),
 )
@@ -71,7 +70,7 @@ def _add_spans(docs: DataFrame, kind: Kind) -> DataFrame:
     def step(state: Column, x: Column) -> Column:
         start = state["at"] + F.length(x["_gaps"])
         end = start + F.length(x["_hits"])
-        good = F.length(x["_parts"]).between(kind.least, kind.most)
+        good = F.length(x["_parts"]) >= kind.least
         if kind.also:
             good &= x["_parts"].rlike(kind.also)
         return F.struct(
