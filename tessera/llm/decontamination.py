@@ -1,9 +1,10 @@
 """Find benchmark items in training text, also when they are reworded.
 
 Benchmark items and document passages become TF-IDF vectors of hashed words, with word
-frequencies counted over all documents.  A randomised SVD of the items, whose matrix
-products are summed in Spark, gives a latent space; every window of every document is
-projected into it and compared with every item by cosine.  A window close to an item is
+frequencies counted over all documents.  The items are dealt into groups of up to
+``ITEMS_PER_SPACE``, and an SVD of each group gives its latent space, which so keeps most
+of every item however large the benchmark is.  Every window of
+every document is projected into these spaces and compared with every item by cosine.  A window close to an item is
 then checked on its words: their longest common subsequence must cover most of the item,
 or a smaller share if the item's answer, its closing words, stands in the window too.
 
@@ -31,14 +32,15 @@ from tessera.llm.words import byte_blocks, prefix_hashes, span_hashes, word_span
 
 TERMS = 1 << 16
 RANK = 96
-OVERSAMPLING = 8
-POWER_ROUNDS = 2
-ITEMS_PER_PASS = 50_000
+#: More items in a space of ``RANK`` dimensions would leave too little of each to recognise it.
+ITEMS_PER_SPACE = 200
+ITEMS_PER_PASS = 20 * ITEMS_PER_SPACE
 
 #: Windows start every ``STEP`` words and are as long as the item they are compared with, rounded up.
 STEP = 16
 PASSAGE_WORDS = 64
 MIN_ITEM_WORDS = 8
+#: For items that the latent space keeps whole; others need as much less as it keeps of them.
 MIN_COSINE = 0.27
 #: A window that holds an item also reaches this share of the item's own length in its direction.
 MIN_CONTAINED = 0.55
@@ -66,17 +68,18 @@ def terms_of(words: np.ndarray) -> np.ndarray:
 class Items(NamedTuple):
     """Benchmark passages: ids, word hashes, latent unit vectors and their lengths before scaling.
 
+    ``kept`` is the share of each passage's own length that the latent space keeps.
     ``term_vectors`` has a row for each term of the items (by ``term_row``) and a last one of
-    zeros for all other terms; ``term_squares`` has the squared weight of every term.
+    zeros for all other terms.
     """
 
     ids: list[int]
     words: list[np.ndarray]
     latent: np.ndarray
     lengths: np.ndarray
+    kept: np.ndarray
     term_row: np.ndarray
     term_vectors: np.ndarray
-    term_squares: np.ndarray
 
 
 def word_weights(documents: DataFrame) -> np.ndarray:
@@ -96,34 +99,16 @@ def word_weights(documents: DataFrame) -> np.ndarray:
     return np.maximum(np.log((passages + 1) / (np.minimum(counts, passages) + 1)), 0.05)
 
 
-def _rows_times(batches: Iterator[pa.RecordBatch], weights: np.ndarray, matrix: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One task's share of ``A' (A matrix)``, where the rows of ``A`` are unit TF-IDF vectors of passages."""
-    for batch in batches:
-        for words in batch["words"]:
-            terms, times = np.unique(words.values.to_numpy() % TERMS, return_counts=True)
-            row = times * weights[terms]
-            row /= np.linalg.norm(row)
-            part = np.outer(row, row @ matrix[terms])
-            flat = pa.array(part.astype(np.float64).ravel())
-            ends = pa.array(np.arange(0, part.size + 1, part.shape[1], dtype=np.int32))
-            yield pa.RecordBatch.from_arrays([pa.array(terms), pa.ListArray.from_arrays(ends, flat)], ["term", "part"])
-
-
-def latent_terms(passages: DataFrame, weights: np.ndarray, rank: int = RANK, seed: int = 3) -> np.ndarray:
-    """The right singular vectors (terms by rank) of the passages' TF-IDF matrix, by randomised subspace iteration."""
-    width = rank + OVERSAMPLING
-    basis = np.random.default_rng(seed).normal(size=(TERMS, width)).astype(np.float32)
-    context = passages.sparkSession.sparkContext
-    for _ in range(POWER_ROUNDS + 1):
-        shared = context.broadcast((weights, basis))
-        parts = passages.select("words").mapInArrow(lambda b: _rows_times(b, *shared.value), "term long, part array<double>")
-        sums = parts.groupBy("term").agg(*[F.sum(F.get("part", F.lit(k))).alias(f"p{k}") for k in range(width)]).toPandas()
-        product = np.zeros((TERMS, width))
-        product[sums["term"].to_numpy(np.int64)] = sums.drop(columns="term").to_numpy(float)
-        values, inner = np.linalg.eigh(basis.T.astype(float) @ product)
-        basis = np.linalg.qr(product)[0].astype(np.float32)
-    order = np.argsort(values)[::-1][:rank]
-    return (product @ inner[:, order] / np.maximum(values[order], 1e-9)).astype(np.float32) if values[order[0]] > 0 else basis[:, :rank]
+def latent_terms(words: list[np.ndarray], weights: np.ndarray, rank: int = RANK) -> tuple[np.ndarray, np.ndarray]:
+    """The terms of some passages, and the right singular vectors (terms by rank) of their unit TF-IDF vectors."""
+    used, column = np.unique(np.concatenate(words) % TERMS, return_inverse=True)
+    rows = np.zeros((len(words), len(used)))
+    np.add.at(rows, (np.repeat(np.arange(len(words)), [len(w) for w in words]), column), weights[used][column])
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    # There are fewer passages than terms, so their products are the smaller matrix.
+    values, vectors = np.linalg.eigh(rows @ rows.T)
+    top = np.flatnonzero(values > 1e-9)[-rank:]
+    return used, rows.T @ vectors[:, top] / np.sqrt(values[top])
 
 
 def benchmark_passages(benchmark: DataFrame) -> DataFrame:
@@ -146,20 +131,23 @@ def benchmark_passages(benchmark: DataFrame) -> DataFrame:
     return items.mapInArrow(cut, "item_id long, words array<long>")
 
 
-def index_items(passages: DataFrame, weights: np.ndarray) -> Items | None:
-    """The item side of the search; ``None`` without usable items."""
-    rows = passages.orderBy("item_id").toArrow()
-    if not rows.num_rows:
-        return None
-    words = [w.values.to_numpy() for w in rows["words"]]
-    basis = latent_terms(passages, weights, min(RANK, max(1, len(words))))
-    used = np.unique(np.concatenate(words) % TERMS)
+def index_items(ids: list[int], words: list[np.ndarray], weights: np.ndarray) -> Items:
+    """One group of passages with its latent space."""
+    used, basis = latent_terms(words, weights)
     term_row = np.full(TERMS, len(used))
     term_row[used] = np.arange(len(used))
-    vectors = np.concatenate([basis[used] * weights[used, None], np.zeros((1, basis.shape[1]))]).astype(np.float32)
+    vectors = np.concatenate([basis * weights[used, None], np.zeros((1, basis.shape[1]))]).astype(np.float32)
     latent = np.stack([vectors[term_row[w % TERMS]].sum(axis=0) for w in words])
     lengths = np.maximum(np.linalg.norm(latent, axis=1), 1e-9)
-    return Items(rows["item_id"].to_pylist(), words, latent / lengths[:, None], lengths, term_row, vectors, np.square(weights).astype(np.float32))
+    whole = np.array([np.linalg.norm(np.bincount(np.unique(w % TERMS, return_inverse=True)[1], weights[w % TERMS])) for w in words])
+    return Items(ids, words, latent / lengths[:, None], lengths, lengths / whole, term_row, vectors)
+
+
+def index_groups(passages: DataFrame, weights: np.ndarray) -> list[Items]:
+    """The item side of the search, in groups of up to ``ITEMS_PER_SPACE`` passages."""
+    rows = passages.orderBy("item_id").toArrow()
+    ids, words = rows["item_id"].to_pylist(), [w.values.to_numpy() for w in rows["words"]]
+    return [index_items(ids[k : k + ITEMS_PER_SPACE], words[k : k + ITEMS_PER_SPACE], weights) for k in range(0, len(ids), ITEMS_PER_SPACE)]
 
 
 def common_subsequence(item: np.ndarray, window: np.ndarray) -> int:
@@ -171,7 +159,7 @@ def common_subsequence(item: np.ndarray, window: np.ndarray) -> int:
     return int(best[-1])
 
 
-def _matches(items: Items, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, float, float, float]]:
+def _matches(groups: list[Items], term_squares: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, float, float, float]]:
     """``(document, item, cosine, common share, answer share)`` of the windows that hold an item."""
     words, first = plain_words(data, offsets)
     if not len(words):
@@ -184,36 +172,37 @@ def _matches(items: Items, data: np.ndarray, offsets: np.ndarray) -> Iterator[tu
     owner = np.repeat(np.arange(len(counts)), counts)
     place = np.arange(len(words)) - first[owner]
     block = block_first[owner] + place // STEP
-    squares = np.bincount(block, items.term_squares[terms], block_first[-1])
-    rows = np.full((STEP, block_first[-1]), len(items.term_vectors) - 1)
-    rows[place % STEP, block] = items.term_row[terms]
-    sums = np.zeros((block_first[-1], items.latent.shape[1]), np.float32)
-    for step in rows:
-        sums += items.term_vectors[step]
+    squares = np.bincount(block, term_squares[terms], block_first[-1])
     block_owner = np.repeat(np.arange(len(counts)), blocks)
     left = block_first[block_owner + 1] - np.arange(block_first[-1])
-    lengths = np.array([-(-(len(w) + STEP - 1) // STEP) for w in items.words])
-    total, energy, size = sums.copy(), squares.copy(), 1
-    for n in np.unique(lengths):
-        while size < n:
-            # Windows end with their document.
-            inside = np.flatnonzero(left > size)
-            total[inside] += sums[inside + size]
-            energy[inside] += squares[inside + size]
-            size += 1
-        group = np.flatnonzero(lengths == n)
-        cosine = total @ items.latent[group].T
-        least = np.maximum(MIN_COSINE * np.sqrt(energy)[:, None], MIN_CONTAINED * items.lengths[group])
-        for at, k in np.argwhere(cosine >= least):
-            item, doc = items.words[group[k]], block_owner[at]
-            start = first[doc] + (at - block_first[doc]) * STEP
-            window = words[start : min(start + n * STEP, first[doc + 1])]
-            if np.isin(item, window).sum() < MIN_COMMON_WITH_ANSWER * len(item):
-                continue
-            common = common_subsequence(item, window) / len(item)
-            answer = np.isin(item[-max(1, int(len(item) * ANSWER_SHARE)) :], window).mean()
-            if common >= MIN_COMMON or (common >= MIN_COMMON_WITH_ANSWER and answer >= MIN_ANSWER):
-                yield doc, items.ids[group[k]], float(cosine[at, k] / np.sqrt(energy[at])), common, float(answer)
+    for items in groups:
+        rows = np.full((STEP, block_first[-1]), len(items.term_vectors) - 1)
+        rows[place % STEP, block] = items.term_row[terms]
+        sums = np.zeros((block_first[-1], items.latent.shape[1]), np.float32)
+        for step in rows:
+            sums += items.term_vectors[step]
+        lengths = np.array([-(-(len(w) + STEP - 1) // STEP) for w in items.words])
+        total, energy, size = sums.copy(), squares.copy(), 1
+        for n in np.unique(lengths):
+            while size < n:
+                # Windows end with their document.
+                inside = np.flatnonzero(left > size)
+                total[inside] += sums[inside + size]
+                energy[inside] += squares[inside + size]
+                size += 1
+            group = np.flatnonzero(lengths == n)
+            cosine = total @ items.latent[group].T
+            least = np.maximum(MIN_COSINE * items.kept[group] * np.sqrt(energy)[:, None], MIN_CONTAINED * items.lengths[group])
+            for at, k in np.argwhere(cosine >= least):
+                item, doc = items.words[group[k]], block_owner[at]
+                start = first[doc] + (at - block_first[doc]) * STEP
+                window = words[start : min(start + n * STEP, first[doc + 1])]
+                if np.isin(item, window).sum() < MIN_COMMON_WITH_ANSWER * len(item):
+                    continue
+                common = common_subsequence(item, window) / len(item)
+                answer = np.isin(item[-max(1, int(len(item) * ANSWER_SHARE)) :], window).mean()
+                if common >= MIN_COMMON or (common >= MIN_COMMON_WITH_ANSWER and answer >= MIN_ANSWER):
+                    yield doc, items.ids[group[k]], float(cosine[at, k] / np.sqrt(energy[at])), common, float(answer)
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -225,15 +214,15 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     slices = -(-passages.count() // ITEMS_PER_PASS)
     found = []
     for part in range(slices):
-        items = index_items(passages.where(F.pmod(F.xxhash64("item_id"), F.lit(slices)) == part), weights)
-        if items is None:
+        groups = index_groups(passages.where(F.pmod(F.xxhash64("item_id"), F.lit(slices)) == part), weights)
+        if not groups:
             continue
-        shared = documents.sparkSession.sparkContext.broadcast(items)
+        shared = documents.sparkSession.sparkContext.broadcast((groups, np.square(weights).astype(np.float32)))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for low, _, data, offsets in byte_blocks(batch["text"]):
-                    hits = list(zip(*_matches(shared.value, data, offsets)))
+                    hits = list(zip(*_matches(*shared.value, data, offsets)))
                     if hits:
                         rows = pa.array([low + int(d) for d in hits[0]])
                         yield pa.RecordBatch.from_arrays([batch["doc_id"].take(rows), *[pa.array(h) for h in hits[1:]]], ["doc_id", "item_id", "cosine", "common", "answer"])

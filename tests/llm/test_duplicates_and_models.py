@@ -155,6 +155,14 @@ def test_benchmark_items_are_found(spark):
     assert decontamination.find_leaks(docs.limit(0), benchmark).count() == 0
 
 
+def test_verbatim_items_of_a_large_benchmark_are_found(spark):
+    rng = random.Random(11)
+    items = [(i, sentence(rng, rng.randrange(15, 60))) for i in range(4500)]
+    texts = [(i, f"{sentence(rng, rng.randrange(40))} {text} {sentence(rng, 30)}") for i, text in items]
+    found = decontamination.find_leaks(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert found.where("doc_id = item_id").count() == len(items)
+
+
 def test_quality_scores_on_held_out_documents(spark, documents, no_documents):
     rng = random.Random(4)
     rows = [(i, sentence(rng, 80) if i % 3 else " ".join(f"BUY{rng.randrange(99)}!!" for _ in range(60))) for i in range(600)]
