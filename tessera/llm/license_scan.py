@@ -6,8 +6,10 @@ corpus and sentences that merely use licensing words as the unknown class.  The
 confidence needed for a family is calibrated on held-out passages of that class, and a
 family is reported only if the paragraph also holds most words of one of its notices.
 
-Paragraphs longer than ``PASSAGE_WORDS`` are read as overlapping passages.  A passage
-without any word of ``LICENSE_TERMS`` cannot match a notice and is unknown.  Everything
+Paragraphs end at lines without letters or digits.  Each is read as a whole, since notices
+are wrapped, and line by line, since it may hold several.  What is longer than
+``PASSAGE_WORDS`` is read as overlapping passages.  A passage without any word of
+``LICENSE_TERMS`` cannot match a notice and is unknown.  Everything
 runs in Spark's own expressions and models; the learned weights are at most
 ``VOCABULARY`` grams times the families, which bounds what is broadcast.
 
@@ -73,6 +75,7 @@ OTHER_SENTENCES = (
 )
 
 LICENSE_TERMS = r"(?i)licen[sc]e|copyright|rights\s+reserved|public\s+domain|permission|redistribut"
+PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*\n"
 PASSAGE_WORDS = 64
 VOCABULARY = 4096
 VARIATIONS = 40
@@ -81,9 +84,11 @@ MIN_CONFIDENCE = 0.5
 MIN_SIMILARITY = 0.6
 
 
+_NO_TOKEN = r"[^a-z0-9.-]+|[.-]+(?![a-z0-9])"
+
+
 def _tokens(text: Column) -> Column:
-    cleaned = F.regexp_replace(F.lower(text), r"[^a-z0-9.-]+|[.-]+(?![a-z0-9])", " ")
-    return split_words(cleaned)
+    return split_words(F.regexp_replace(F.lower(text), _NO_TOKEN, " "))
 
 
 def _grams(tokens: Column) -> Column:
@@ -92,15 +97,18 @@ def _grams(tokens: Column) -> Column:
 
 
 def passages(documents: DataFrame) -> DataFrame:
-    """``doc_id, paragraph, text``: passages with a licensing term; every part of every text is looked at."""
-    docs = documents.where(F.col("text").rlike(LICENSE_TERMS)).select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
-    words = docs.where(F.col("text").rlike(LICENSE_TERMS)).select("*", split_words(F.col("text")).alias("words"))
+    """``doc_id, paragraph, at, text``: passages that may hold a notice; every part of every text is looked at."""
+    possible = F.col("text").rlike(LICENSE_TERMS)
+    docs = documents.where(possible).select("doc_id", F.posexplode(F.split("text", PARAGRAPH_END)).alias("paragraph", "text"))
+    whole_and_lines = F.array_distinct(F.concat(F.array("text"), F.split("text", "\n")))
+    parts = docs.where(possible).select("doc_id", "paragraph", F.explode(whole_and_lines).alias("text"))
+    words = parts.where(possible).select("*", split_words(F.col("text")).alias("words"))
     step = PASSAGE_WORDS // 2
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - step - 1, F.lit(0)), F.lit(step))
     cut = words.select("doc_id", "paragraph", "words", F.explode(starts).alias("at"))
     return cut.select(
         "doc_id", "paragraph", "at", F.array_join(F.slice("words", F.col("at") + 1, PASSAGE_WORDS), " ").alias("text")
-    ).where(F.col("text").rlike(LICENSE_TERMS))
+    ).where(possible)
 
 
 def training_rows(spark: SparkSession, documents: DataFrame) -> DataFrame:

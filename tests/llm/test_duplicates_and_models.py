@@ -199,3 +199,17 @@ def test_licence_notices(spark, documents):
     found = {(r.doc_id, r.license) for r in license_scan.find_notices(spark, table, model).collect()}
     assert {(0, "mit"), (1, "gpl-3.0")} <= found
     assert not {d for d, _ in found} - {0, 1, 2}
+
+
+def test_wrapped_licence_notices(spark, documents):
+    rng = random.Random(12)
+    texts = [
+        "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the following conditions are met:",
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.",
+        "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\n"
+        "the Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.",
+        f"{sentence(rng, 40)}\nReleased under the MIT License.\n{sentence(rng, 40)}\nAll rights reserved.",
+    ]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.license) for r in license_scan.find_notices(spark, table, license_scan.NoticeModel(spark, documents)).collect()}
+    assert found == {(0, "bsd"), (1, "mpl-2.0"), (2, "gpl-3.0"), (3, "mit"), (3, "proprietary")}
