@@ -9,7 +9,7 @@ family is reported only if the paragraph also holds most words of one of its not
 Paragraphs end at lines without letters or digits.  Each is read as a whole, since notices
 are wrapped, and line by line, since it may hold several.  What is longer than
 ``PASSAGE_WORDS`` is read as overlapping passages.  A passage without any word of
-``LICENSE_TERMS`` cannot match a notice and is unknown.  Everything
+``notice_words`` cannot hold most words of a notice and is unknown.  Everything
 runs in Spark's own expressions and models; the learned weights are at most
 ``VOCABULARY`` grams times the families, which bounds what is broadcast.
 
@@ -19,6 +19,10 @@ repeat its notices; extra columns are ignored.
 
 from __future__ import annotations
 
+import math
+import re
+from itertools import groupby
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -74,7 +78,13 @@ OTHER_SENTENCES = (
     "The public domain debate went on for hours in the general assembly.",
 )
 
-LICENSE_TERMS = r"(?i)licen[sc]e|copyright|rights\s+reserved|public\s+domain|permission|redistribut"
+#: Documents without these serve as examples of text that is no notice.
+LICENSE_TERMS = r"(?i)licen[sc]e|copyright|rights\s+reserved|public\s+domain|permission|redistribut|creative\s+commons|\b(?:cc0?|gnu|mozilla)\b"
+#: Words of notices that any text may hold, in whatever language ("mit" is German for "with").
+COMMON_WORDS = frozenset(
+    "a all and any are as by can either except extent files following form forms free general in is it later law may met mit not of or person "
+    "possible project provided public published related source subject terms that the this to under use version with without work you".split()
+)
 PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*\n"
 PASSAGE_WORDS = 64
 VOCABULARY = 4096
@@ -91,6 +101,22 @@ def _tokens(text: Column) -> Column:
     return split_words(F.regexp_replace(F.lower(text), _NO_TOKEN, " "))
 
 
+def notice_words() -> str:
+    """A pattern that every text with ``MIN_SIMILARITY`` of a notice's words matches.
+
+    Such a text lacks few words of the notice, so it holds one of any larger choice of them;
+    the choice takes the least common words.
+    """
+    chosen = set()
+    for notice in (n for notices in NOTICES.values() for n in notices):
+        words = sorted(set(re.sub(_NO_TOKEN, " ", notice.lower()).split()), key=lambda w: (w in COMMON_WORDS, -len(w), w))
+        needed = math.ceil(MIN_SIMILARITY * len(words) - 1e-9)
+        chosen.update(words[: len(words) - needed + 1])
+    # Words that begin alike are tried together, which is faster.
+    alike = [f"{re.escape(first)}(?:{'|'.join(re.escape(w[1:]) for w in words)})" for first, words in groupby(sorted(chosen), key=lambda w: w[0])]
+    return f"(?i)(?<![a-z0-9])(?:{'|'.join(alike)})(?![a-z0-9])"
+
+
 def _grams(tokens: Column) -> Column:
     pairs = F.transform(tokens, lambda t, i: F.when(i > 0, F.concat_ws(" ", F.get(tokens, i - 1), t)))
     return F.array_distinct(F.concat(tokens, F.filter(pairs, lambda p: p.isNotNull())))
@@ -98,7 +124,7 @@ def _grams(tokens: Column) -> Column:
 
 def passages(documents: DataFrame) -> DataFrame:
     """``doc_id, paragraph, at, text``: passages that may hold a notice; every part of every text is looked at."""
-    possible = F.col("text").rlike(LICENSE_TERMS)
+    possible = F.col("text").rlike(notice_words())
     docs = documents.where(possible).select("doc_id", F.posexplode(F.split("text", PARAGRAPH_END)).alias("paragraph", "text"))
     whole_and_lines = F.array_distinct(F.concat(F.array("text"), F.split("text", "\n")))
     parts = docs.where(possible).select("doc_id", "paragraph", F.explode(whole_and_lines).alias("text"))

@@ -209,7 +209,8 @@ def test_wrapped_licence_notices(spark, documents):
         "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\n"
         "the Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.",
         f"{sentence(rng, 40)}\nReleased under the MIT License.\n{sentence(rng, 40)}\nAll rights reserved.",
+        "Published under CC BY 4.0.",
     ]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {(r.doc_id, r.license) for r in license_scan.find_notices(spark, table, license_scan.NoticeModel(spark, documents)).collect()}
-    assert found == {(0, "bsd"), (1, "mpl-2.0"), (2, "gpl-3.0"), (3, "mit"), (3, "proprietary")}
+    assert found == {(0, "bsd"), (1, "mpl-2.0"), (2, "gpl-3.0"), (3, "mit"), (3, "proprietary"), (4, "cc-by")}
