@@ -41,7 +41,7 @@ TOP_TERMS = 50
 RUN_POSTINGS = 1_500_000
 #: Sources are compared in blocks of this many, over shards of about this many terms.
 SOURCE_BLOCK = 128
-SHARD_TERMS = 50_000
+SHARD_TERMS = 1_000
 
 #: Each byte as the index reads it: letters lower-cased, all that separates terms as a space.
 _FOLDED = np.full(256, ord(" "), np.uint8)
