@@ -153,9 +153,11 @@ def _ends(prefixes: DataFrame) -> DataFrame:
     )
 
 
-def _shared_nodes(prefixes: DataFrame) -> DataFrame:
+def _shared_nodes(prefixes: DataFrame, path: str) -> DataFrame:
     """Exact nodes from one row per conversation and prefix."""
-    owners = prefixes.groupBy("high", "low").agg(F.min("member").alias("owner"), F.max("n_turns").alias("longest"))
+    # Stored, so that the join reads both sides as they are and can split a prefix that many share.
+    prefixes.groupBy("high", "low").agg(F.min("member").alias("owner"), F.max("n_turns").alias("longest")).write.parquet(path)
+    owners = prefixes.sparkSession.read.parquet(path)
     whole = Window.partitionBy("member")
     owned = F.col("owner").eqNullSafe(F.col("member"))
     childless = owned & (F.col("depth") == F.col("n_turns")) & (F.col("longest") == F.col("n_turns"))
@@ -207,7 +209,7 @@ def prefix_trie(spark: SparkSession, conversations: DataFrame, width: int = WIDT
         "conv_id", "n_turns", "alone", F.struct("conv_id", "row").alias("member"), F.element_at("before", -1).alias("total"),
         F.inline(F.transform(F.sequence(F.lit(0), F.col("alone")), prefix)),
     )
-    nodes = _shared_nodes(prefixes).join(_ends(prefixes), ["high", "low"], "left").drop("high", "low")
+    nodes = _shared_nodes(prefixes, f"{path}/owners").join(_ends(prefixes), ["high", "low"], "left").drop("high", "low")
     tails = screened.where(F.col("alone") < F.col("n_turns")).select(
         "conv_id", "n_turns", F.explode(F.sequence(F.col("alone") + 1, F.col("n_turns"))).alias("depth")
     )
