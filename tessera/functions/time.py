@@ -40,6 +40,14 @@ def stored_date(df: DataFrame, name: str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(col) / F.lit(SECONDS_PER_DAY)).cast("int"))
 
 
+def hour_start(df: DataFrame, name: str) -> Column:
+    """The timestamp cut to its full hour, of the same type."""
+    col = F.col(name)
+    if _is_ntz(df, name):
+        return col - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(col), F.date_part(F.lit("SECOND"), col))
+    return F.timestamp_seconds(F.floor(F.unix_seconds(col) / F.lit(3600)) * F.lit(3600))
+
+
 def micros_between(start: Column, end: Column) -> Column:
     """Microseconds from ``start`` to ``end`` (both of the same timestamp type)."""
     return F.timestamp_diff("MICROSECOND", start, end)

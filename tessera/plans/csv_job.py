@@ -17,8 +17,10 @@ Steps, each a Spark job over the line table:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -236,6 +238,11 @@ def cluster_lines(
     return stored(spark, result, join_path(out_dir, "labelled_points"))
 
 
+def cluster_files(spark: SparkSession, paths: str | Sequence[str], out_dir: str, below: str | None = None, **options) -> DataFrame:
+    """:func:`cluster_lines` over CSV files, given as one path, several, or a folder."""
+    return cluster_lines(spark, csv_lines.file_lines(spark, paths, below), out_dir, **options)
+
+
 def _snapshot_hook(prep: Prepared, stride: int, path: str):
     """A round hook storing each round's assignment of the sample as partition ``iteration``."""
     sample = prep.points.where(F.col("ordinal") % stride == 0)
@@ -291,14 +298,17 @@ def clustering_k_stride_sweep(
     cached = lloyd.prepare(prep.points, space, keep=["ordinal"])
     rows = []
     try:
-        for k in ks:
-            for n in strides:
-                _, fit = fit_lines(spark, prep, k, n, store_rounds=False, prepared_cache=cached)
-                sample = cached.where(F.col("ordinal") % n == 0)
+        for n in strides:
+            # A sample is cached on its own, so that its rounds don't scan all points.
+            sample = cached if n == 1 else cached.where(F.col("ordinal") % n == 0).persist(StorageLevel.MEMORY_AND_DISK)
+            for k in ks:
+                _, fit = fit_lines(spark, prep, k, n, store_rounds=False, prepared_cache=sample)
                 _, _, dims = lloyd.label_columns(space, fit.assign_centers, fit.relabel, fit.centers, fit.metric)
                 sq = sum(((F.col(c) - d) * (F.col(c) - d) for c, d in zip(space.cols, dims)), F.lit(0.0))
                 sse = sample.agg(F.sum(sq)).first()[0]
                 rows.append((k, n, fit.n_points, len(fit.centers), fit.iterations, fit.converged, float(sse)))
+            if n > 1:
+                lloyd.release(sample)
     finally:
         lloyd.release(cached)
     schema = "k int, stride int, n_points bigint, n_clusters int, iterations int, converged boolean, sse double"

@@ -171,20 +171,26 @@ def service_area(spark: SparkSession, data_dir: str, margin: float = 0.05) -> tu
     return r["a"] - margin, r["b"] + margin, r["c"] - margin, r["d"] + margin
 
 
+def in_area(area: tuple[float, float, float, float], lon: F.Column, lat: F.Column) -> F.Column:
+    lon_lo, lon_hi, lat_lo, lat_hi = area
+    return lon.between(lon_lo, lon_hi) & lat.between(lat_lo, lat_hi)
+
+
 def service_area_points(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Pickups inside the service area, stored with the counts of those inside and outside."""
-    lon_lo, lon_hi, lat_lo, lat_hi = service_area(spark, data_dir)
-    points = points_of(spark, data_dir)
     f = F.col("features")
-    inside = f.getItem(0).between(lon_lo, lon_hi) & f.getItem(1).between(lat_lo, lat_hi)
-    return store_valid(points, inside, ["point_id", "features"], out_dir)
+    inside = in_area(service_area(spark, data_dir), f.getItem(0), f.getItem(1))
+    return store_valid(points_of(spark, data_dir), inside, ["point_id", "features"], out_dir)
+
+
+def fit_service_area(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> lloyd.Fit:
+    """The pickup k-means over the service area."""
+    return _fit_pickups(service_area_points(spark, data_dir, out_dir or job_dir(spark, "service_area")))
 
 
 def service_area_pickup_clustering(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pickup k-means over pickups inside the zones' service area only."""
-    points = service_area_points(spark, data_dir, out_dir or job_dir(spark, "service_area"))
-    fit = _fit_pickups(points)
-    return fit_summary(spark, fit, SUMMARY_NAMES)
+    return fit_summary(spark, fit_service_area(spark, data_dir, out_dir), SUMMARY_NAMES)
 
 
 def capped_pickup_clustering(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,3 +74,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(conf).exists(hpath)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a URI with its file system, as Spark names the files it reads."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hpath).toUri().toString()

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -36,6 +38,34 @@ def test_files_split_in_parts_keep_their_line_numbers(spark, tmp_path):
     assert found == {(name, i): line for name, lines in files.items() for i, line in enumerate(lines)}
 
 
+def test_lines_end_alike_wherever_a_file_is_split(spark, tmp_path):
+    # Text made up for the test, of every kind of line end.
+    rng = random.Random(4)
+    texts = {"one.csv": "a\r\n\r\n\rb\n\r", "deep/er/två + 50% x.csv": "no end", "day=1/\u4e8c.csv": "\n"}
+    for i in range(3):
+        texts[f"{i}.csv"] = "".join(rng.choice(["\r", "\n", "\r\n", "x", ' "é,', "\u2028", "\t", "\x0b"]) for _ in range(2500))
+    for name, text in texts.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(text.encode())
+    expected = set()
+    for name, text in texts.items():
+        lines = re.split("\r\n|\r|\n", text)
+        expected |= {(name, i, line) for i, line in enumerate(lines[:-1] if lines[-1] == "" else lines)}
+    names = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    before = [spark.conf.get(n) for n in names]
+    try:
+        for size in ("200", "333", "1000000"):
+            for n in names:
+                spark.conf.set(n, size)
+            lines = csv_lines.file_lines(spark, str(tmp_path), below=str(tmp_path))
+            assert sorted(tuple(r) for r in lines.collect()) == sorted(expected), size
+    finally:
+        for n, value in zip(names, before):
+            spark.conf.set(n, value)
+    one = csv_lines.file_lines(spark, [str(tmp_path / "one.csv")])
+    assert {r.source_file for r in one.collect()} == {str(tmp_path / "one.csv")}
+
+
 def test_clustering_files_equals_clustering_their_lines(spark, tmp_path):
     (tmp_path / "in").mkdir()
     files = write_exports(tmp_path / "in")

@@ -5,11 +5,13 @@ from __future__ import annotations
 import pytest
 
 from tessera.plans import csv_job, events, history, pickups, reports, trips, vectors
+from tessera.streaming import demand
 from tessera.streaming import trips as streaming
 
 from .conftest import assert_same_rows, duck
 
 CASES = [
+    (demand.streaming_hourly_demand, demand.HOURLY_DEMAND_SQL),
     (events.flagship_events_clustering, events.EVENTS_CLUSTERING_SQL),
     (pickups.pickup_clustering, pickups.PICKUP_CLUSTERING_SQL),
     (pickups.fit_history, pickups.PICKUP_FIT_HISTORY_SQL),
