@@ -56,7 +56,9 @@ def _repeated_trigrams(docs: DataFrame) -> DataFrame:
     """Add ``n_repeat_words``: words inside a three-word window that occurs twice or more.
 
     Window hashes are packed with their position and sorted, so equal windows become
-    neighbours; the full hash then confirms each match.
+    neighbours; the full hash then confirms each match.  Packing costs some bits of the hash.
+    If different windows agree in the rest, or the text is too long for the position, whole
+    hashes are sorted instead.
     """
     n = F.size("_words")
     docs = docs.withColumn(
@@ -80,15 +82,24 @@ def _repeated_trigrams(docs: DataFrame) -> DataFrame:
         full = lambda v: F.get("_windows", v.bitwiseAND(F.lit(_INDEX_BITS)).cast("int"))
         return F.coalesce(x.bitwiseXOR(y).between(0, _INDEX_BITS) & (full(x) == full(y)), F.lit(False))
 
-    docs = docs.withColumn(
-        "_starts",
-        F.sort_array(
-            F.transform(
-                F.filter("_sorted", lambda x, j: same(x, F.get("_sorted", j - 1)) | same(x, F.get("_sorted", j + 1))),
-                lambda x: x.bitwiseAND(F.lit(_INDEX_BITS)),
-            )
-        ),
+    packed = F.transform(
+        F.filter("_sorted", lambda x, j: same(x, F.get("_sorted", j - 1)) | same(x, F.get("_sorted", j + 1))),
+        lambda x: x.bitwiseAND(F.lit(_INDEX_BITS)),
     )
+
+    def clashes(x: Column, j: Column) -> Column:
+        before = F.get("_sorted", j - 1)
+        return F.coalesce(x.bitwiseXOR(before).between(0, _INDEX_BITS) & ~same(x, before), F.lit(False))
+
+    unclear = (F.size("_windows") > _INDEX_BITS) | (F.size(F.filter("_sorted", clashes)) > 0)
+    whole = F.when(F.col("_unclear"), F.sort_array(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.cast("long").alias("i")))))
+
+    def twin(x: Column, j: Column) -> Column:
+        return F.coalesce(F.get("_whole", j - 1)["h"] == x["h"], F.lit(False)) | F.coalesce(F.get("_whole", j + 1)["h"] == x["h"], F.lit(False))
+
+    docs = docs.withColumn("_unclear", unclear).withColumn("_whole", whole)
+    exact = F.transform(F.filter("_whole", twin), lambda x: x["i"])
+    docs = docs.withColumn("_starts", F.sort_array(F.when(F.col("_unclear"), exact).otherwise(packed)))
     covered = F.transform(
         "_starts", lambda s, i: F.least(F.lit(3).cast("long"), F.coalesce(F.get("_starts", i + 1) - s, F.lit(3).cast("long")))
     )
