@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.metrics import METRICS, normalise_name
 from tessera.operators import lloyd
-from tessera.operators.prepare import pickup_points
-from tessera.operators.prepare import random_centers
+from tessera.operators.prepare import bounds_row, pickup_points, random_centers
 from tessera.plans.csv_job import prepare_lines
 from tessera.plans.pickups import geo_points
 from tessera.plans.vectors import PROFILE_DIMS, VECTOR_DIMS, zone_profiles
@@ -92,7 +91,7 @@ class PointSets:
     """Cached point sets shared by the requested runs, one per (source, stride).
 
     Each set is scanned, validated and cached once, with its bounds taken from the
-    cache; runs on the same source and stride reuse it.
+    cache, or from all points if it is a sample; runs on the same source and stride reuse it.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str):
@@ -117,7 +116,10 @@ class PointSets:
                 points, dims = _points_for(self.spark, self.data_dir, source, stride, on_earth)
                 space = lloyd.DenseSpace(dims, norms=norms)
                 cached = lloyd.prepare(points, space)
-                self.sets[key] = (space, cached, lloyd.prepared_bounds(cached, space))
+                # Start centres are drawn in the box of all points, sampled or not.
+                every = None if stride == 1 else _points_for(self.spark, self.data_dir, source, 1, on_earth)[0]
+                bounds = lloyd.prepared_bounds(cached, space) if every is None else bounds_row(every, dims)
+                self.sets[key] = (space, cached, bounds)
         return self.sets[key]
 
     def release(self) -> None:

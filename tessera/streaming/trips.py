@@ -21,14 +21,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.prepare import is_finite
 from tessera.plans.pickups import assigned_to, dense_seed_centers
-from tessera.sources.tables import path_exists
+from tessera.sources.tables import path_exists, write_table
 from tessera.workspace import job_dir, join_path
 
+#: A bucket of the points table holds the trips whose ids agree but for this many bits.
+BUCKET_BITS = 20
+
 
 def stream_glob(path: str) -> str:
     """A glob that matches exactly ``path``.
@@ -79,8 +83,12 @@ def ingest(stream: DataFrame, out_dir: str) -> None:
             "ingested_at",
         )
         # A folder per batch: a replayed batch replaces its own, and one without rows still has a schema.
-        for df, path in ((good, log_path), (batch.where(~_valid(batch)), bad_path)):
-            df.write.mode("overwrite").parquet(join_path(path, f"batch_id={batch_id}"))
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for df, path in ((good, log_path), (batch.where(~_valid(batch)), bad_path)):
+                df.write.mode("overwrite").parquet(join_path(path, f"batch_id={batch_id}"))
+        finally:
+            batch.unpersist()
 
     query = (
         stream.writeStream.foreachBatch(write_batch)
@@ -91,50 +99,63 @@ def ingest(stream: DataFrame, out_dir: str) -> None:
     run_to_end(query)
 
 
-def _latest_snapshot(spark: SparkSession, out_dir: str) -> tuple[DataFrame | None, int]:
-    """The newest compacted points table and the last batch folded into it."""
-    base = join_path(out_dir, "points")
-    if not path_exists(spark, base):
-        return None, -1
-    snaps = spark.read.parquet(base)
-    upto = snaps.agg(F.max("upto")).first()[0]
-    if upto is None:
-        return None, -1
-    return snaps.where(F.col("upto") == upto).drop("upto"), int(upto)
+def _last_folded(spark: SparkSession, out_dir: str) -> int:
+    """The last batch that is in the points table as a whole; -1 before the first."""
+    path = join_path(out_dir, "folded")
+    return spark.read.parquet(path).agg(F.max("last_batch")).first()[0] if path_exists(spark, path) else -1
+
+
+def _table_and_news(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The newest version of each bucket, and the logged rows that are not in it yet.
+
+    Both have ``bucket, point_id, features, ingested_at``.
+    """
+    columns = ["bucket", "point_id", "features", "ingested_at"]
+    log = spark.read.parquet(join_path(out_dir, "changes")).withColumn("bucket", F.shiftright("point_id", BUCKET_BITS))
+    path = join_path(out_dir, "points")
+    log = log.where(F.col("batch_id") > _last_folded(spark, out_dir))
+    if not path_exists(spark, path):
+        return log.select(columns).where(F.lit(False)), log.select(columns)
+    table = spark.read.schema(log.select(columns).withColumn("upto", F.lit(0).cast("long")).schema).parquet(path)
+    versions = table.groupBy("bucket").agg(F.max("upto").alias("upto"))
+    newest = table.join(versions, ["bucket", "upto"]).select(columns)
+    # A compaction that was cut short has new versions of some buckets only.
+    news = log.join(versions, "bucket", "left").where(F.col("upto").isNull() | (F.col("batch_id") > F.col("upto")))
+    return newest, news.select(columns)
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    """Per trip the row with the greatest ``ingested_at``."""
+    latest = F.max_by(F.struct("features", "ingested_at"), "ingested_at")
+    return rows.groupBy("bucket", "point_id").agg(latest.alias("r")).select("bucket", "point_id", "r.features", "r.ingested_at")
 
 
 def points_view(spark: SparkSession, out_dir: str) -> DataFrame:
     """The points table: per ``trip_id`` the row with the greatest ``ingested_at``.
 
-    Reads the newest compacted snapshot plus the logged batches after it, so the
-    work of a read is bounded by what arrived since the last compaction.
+    Reads the compacted buckets plus the logged batches after them, so the work of a
+    read is bounded by what arrived since the last compaction.
     """
-    snapshot, upto = _latest_snapshot(spark, out_dir)
-    log = spark.read.parquet(join_path(out_dir, "changes")).where(F.col("batch_id") > upto)
-    rows = log.select("point_id", "features", "ingested_at")
-    if snapshot is not None:
-        rows = snapshot.select("point_id", "features", "ingested_at").unionByName(rows)
-    latest = F.max_by(F.struct("features", "ingested_at"), "ingested_at")
-    return rows.groupBy("point_id").agg(latest.alias("r")).select(
-        "point_id", F.col("r.features").alias("features"), F.col("r.ingested_at").alias("ingested_at")
-    )
+    newest, news = _table_and_news(spark, out_dir)
+    return _latest(newest.unionByName(news)).drop("bucket")
 
 
 def compact(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Write the current points table as a new snapshot ``points/upto=<last batch>``.
+    """Fold the logged batches into the points table and return it.
 
-    Earlier snapshots stay where they are.  If no valid row has arrived since the last
-    one, that one is returned; before the first valid row the table is empty.
+    Trips are kept in buckets of neighbouring ids.  New trips have new ids, so a batch
+    touches few buckets, and only these are written again, as ``points/bucket=<n>/upto=<last
+    batch>``.  Earlier versions stay where they are.  A compaction that was cut short can be
+    repeated; readers get the same table before, during and after it.
     """
     last = spark.read.parquet(join_path(out_dir, "changes")).agg(F.max("batch_id")).first()[0]
-    last = -1 if last is None else last
-    snapshot, upto = _latest_snapshot(spark, out_dir)
-    if snapshot is not None and upto >= last:
-        return snapshot
-    path = join_path(out_dir, "points", f"upto={int(last)}")
-    current = points_view(spark, out_dir)
-    current.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    if last is not None and last > _last_folded(spark, out_dir):
+        newest, news = _table_and_news(spark, out_dir)
+        touched = newest.join(news.select("bucket").distinct(), "bucket", "left_semi")
+        rows = _latest(touched.unionByName(news)).withColumn("upto", F.lit(last).cast("long"))
+        write_table(rows.hint("rebalance", "bucket"), join_path(out_dir, "points"), partition_by=["bucket", "upto"])
+        write_table(spark.createDataFrame([(int(last),)], "last_batch long"), join_path(out_dir, "folded", f"upto={int(last)}"))
+    return points_view(spark, out_dir)
 
 
 def streaming_trip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

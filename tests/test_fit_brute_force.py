@@ -103,7 +103,7 @@ def test_requested_pickup_runs_match_numpy(spark, medium_dir):
     for run_id, k, stride in ((104, 5, 1), (105, 20, 1), (119, 10, 10), (120, 10, 100)):
         rows = every[::stride]
         pts = rows[np.isfinite(rows).all(axis=1)]
-        _, sizes, it, conv = bf.lloyd(pts, bf.md5_centres(pts, k, 42))
+        _, sizes, it, conv = bf.lloyd(pts, bf.md5_centres(bf.valid_pickups(medium_dir), k, 42))
         r = got[run_id]
         assert (r.status, r.n_points, r.n_clusters, r.iterations, r.converged) == ("ok", len(pts), len(sizes), it, conv)
 
@@ -119,3 +119,18 @@ def test_pickup_clustering_on_odd_tables(spark):
     _check(pickups.pickup_clustering(spark, odd).collect(), expected)
     seeded = bf.lloyd(pts, pickups.dense_seed_centers(spark, odd, "pickup10"))
     _check(pickups.seeded_pickup_clustering(spark, odd).collect(), seeded)
+
+
+def test_start_centres_come_from_the_box_of_all_points(spark, tmp_path):
+    from tessera.plans import runs
+
+    # Made-up pickups whose extremes lie outside the sample of every second row.
+    table = [(i, float(i % 7) if i % 2 == 0 else 100.0 * (-1) ** (i // 2), float(i % 5)) for i in range(40)]
+    frame = spark.createDataFrame(table, "trip_id long, pickup_lon double, pickup_lat double")
+    frame.coalesce(1).write.parquet(str(tmp_path / "taxi_trips.parquet"))
+    sets = runs.PointSets(spark, str(tmp_path), str(tmp_path / "out"))
+    try:
+        _, cached, bounds = sets.get("taxi_trips", 2, "euclidean")
+        assert cached.count() == 20 and bounds == [(-100.0, 100.0), (0.0, 4.0)]
+    finally:
+        sets.release()
