@@ -130,6 +130,17 @@ def test_long_lines_recur_from_the_second_document_on(spark):
     assert sorted((r.id, r.lines) for r in lines) == [(1, [1]), (3, [0])]
 
 
+def test_repeated_rows_are_one_document(spark):
+    rng = random.Random(13)
+    line, other = sentence(rng, 20), sentence(rng, 20)
+    # One document delivered twelve times, and ten different texts under one id or none.
+    rows = [(1, f"{line}\nown words")] * 12 + [(2, line)] + [(7 if i % 2 else None, f"{other}\ntext {'x' * i}") for i in range(10)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = [r.text for r in line_templates.drop_boilerplate(spark, table).collect()]
+    assert sum(line in t for t in texts) == 13
+    assert sum(other in t for t in texts) == 1 and len(texts) == len(rows)
+
+
 def test_variable_fields_share_a_template(spark):
     # Made-up log lines that differ in a number and in one name.
     names = "anna ben carl dora emil frida gustav hanna ivan jana karl lena".split()
