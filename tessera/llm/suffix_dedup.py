@@ -14,8 +14,9 @@ forty bytes, and only the runs are grouped, by anchor and by a hash of the run's
 judged on the input, not on what is left.
 
 Defined results: NULL texts are empty; texts under 100 bytes lose nothing; rows that repeat
-a document id with the same text are one document and are cleaned alike; an empty table
-gives an empty result; extra columns are ignored.  All distinct runs of one anchor are
+a document id with the same text are one document and are cleaned alike; different texts
+under one id are different documents, in an order that only depends on them; NULL ids come
+first; an empty table gives an empty result; extra columns are ignored.  All distinct runs of one anchor are
 sorted in one task; exact repeats of a run, however many, are settled before that.
 """
 
@@ -122,21 +123,24 @@ def _run_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for low, _, data, offsets in byte_blocks(batch["text"]):
             owner, first, last, anchor, text = anchored_runs(data, offsets)
             yield pa.RecordBatch.from_arrays(
-                [batch["id"].take(pa.array(owner + low)), pa.array(first * 128 + last - first), pa.array(anchor.view(np.int64)), pa.array(text.view(np.int64))],
-                ["id", "run", "anchor", "body"],
+                [
+                    *[batch[c].take(pa.array(owner + low)) for c in ("id", "version")],
+                    pa.array(first * 128 + last - first), pa.array(anchor.view(np.int64)), pa.array(text.view(np.int64)),
+                ],
+                ["id", "version", "run", "anchor", "body"],
             )
 
 
 def _run_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The texts of the wanted runs of each document."""
     for batch in batches:
-        for doc, text, wanted in zip(batch["id"], batch["text"], batch["wanted"]):
+        for doc, version, text, wanted in zip(batch["id"], batch["version"], batch["text"], batch["wanted"]):
             data = text.as_py().encode()
             runs = wanted.values.field("run").to_numpy()
             texts = [data[r >> 7 : (r >> 7) + (r & 127) + LENGTH] for r in runs.tolist()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(runs), doc.as_py())), pa.array(runs), wanted.values.field("anchor"), pa.array(texts, pa.binary())],
-                ["id", "run", "anchor", "bytes"],
+                [*[pa.array(np.full(len(runs), c.as_py())) for c in (doc, version)], pa.array(runs), wanted.values.field("anchor"), pa.array(texts, pa.binary())],
+                ["id", "version", "run", "anchor", "bytes"],
             )
 
 
@@ -144,7 +148,7 @@ def _shared_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """Spans of the strings that an earlier run with the same anchor holds too; the rows come ordered by anchor."""
 
     def compare(table: pa.Table) -> pa.RecordBatch:
-        ids, runs = table["id"].to_numpy(), table["run"].to_numpy()
+        ids, versions, runs = (table[c].to_numpy() for c in ("id", "version", "run"))
         texts = table["bytes"].combine_chunks()
         data = np.frombuffer(b"".join(texts.to_pylist()), np.uint8)
         counts = (runs & 127) + 1
@@ -153,18 +157,19 @@ def _shared_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         shift = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
         group = equal_strings(data, base[row] + shift)
         start = (runs >> 7)[row] + shift
-        order = np.lexsort((start, ids[row], group))
+        order = np.lexsort((start, versions[row], ids[row], group))
         seen = np.zeros(len(row), bool)
         same = group[order][1:] == group[order][:-1]
         # Repeated rows of one document are not earlier than each other.
         heads = np.flatnonzero(np.concatenate([[True], ~same]))
         least = np.repeat(order[heads], np.diff(np.concatenate([heads, [len(order)]])))
-        seen[order] = (ids[row[order]] != ids[row[least]]) | (start[order] != start[least])
+        one, other = row[order], row[least]
+        seen[order] = (ids[one] != ids[other]) | (versions[one] != versions[other]) | (start[order] != start[least])
         hits = np.flatnonzero(seen)
         cut = np.concatenate([[True], (row[hits][1:] != row[hits][:-1]) | (hits[1:] != hits[:-1] + 1)]) if len(hits) else np.zeros(0, bool)
         first = hits[cut]
         last = hits[np.concatenate([np.flatnonzero(cut)[1:] - 1, [len(hits) - 1]])] if len(hits) else hits
-        return pa.RecordBatch.from_arrays([pa.array(ids[row[first]]), pa.array(start[first]), pa.array(start[last] + LENGTH)], ["id", "start", "end"])
+        return pa.RecordBatch.from_arrays([pa.array(ids[row[first]]), pa.array(versions[row[first]]), pa.array(start[first]), pa.array(start[last] + LENGTH)], ["id", "version", "start", "end"])
 
     held: list[pa.RecordBatch] = []
     for batch in batches:
@@ -207,7 +212,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _joined(texts: DataFrame, spans: DataFrame, rows: int, how: str) -> DataFrame:
-    return texts.join(F.broadcast(spans) if rows <= BROADCAST_SPANS else spans, "id", how)
+    return texts.join(F.broadcast(spans) if rows <= BROADCAST_SPANS else spans, ["id", "version"], how)
 
 
 def remove_repeats(spark: SparkSession, documents: DataFrame) -> DataFrame:
@@ -219,27 +224,29 @@ def remove_repeats(spark: SparkSession, documents: DataFrame) -> DataFrame:
         return spark.read.parquet(f"{path}/{name}")
 
     texts = documents.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 62))).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
-    runs = texts.select("id", "text").mapInArrow(_run_rows, "id long, run long, anchor long, body long").repartition("anchor")
-    by_text = Window.partitionBy("anchor").orderBy("body", "id", "run")
+    texts = texts.withColumn("version", F.xxhash64("text"))
+    runs = texts.select("id", "version", "text").mapInArrow(_run_rows, "id long, version long, run long, anchor long, body long").repartition("anchor")
+    by_text = Window.partitionBy("anchor").orderBy("body", "id", "version", "run")
     group = Window.partitionBy("anchor")
     # A repeated row brings its runs again; they are not earlier than themselves.
-    again = F.lag(F.struct("body", "id", "run")).over(by_text).eqNullSafe(F.struct("body", "id", "run"))
+    same_run = F.struct("body", "id", "version", "run")
+    again = F.lag(same_run).over(by_text).eqNullSafe(same_run)
     marked = runs.withColumn("again", again).where("NOT again").drop("again").select(
         "*",
         F.coalesce(F.lag("body").over(by_text) == F.col("body"), F.lit(False)).alias("repeats"),
         (F.min("body").over(group) != F.max("body").over(group)).alias("mixed"),
     ).where("repeats OR mixed")
-    marked = stored(marked.select("id", "run", F.when(~F.col("repeats"), F.col("anchor")).alias("anchor")), "runs")
-    whole = marked.where("anchor IS NULL").select("id", F.shiftright("run", 7).alias("start"), (F.shiftright("run", 7) + F.col("run").bitwiseAND(F.lit(127)) + LENGTH).alias("end"))
+    marked = stored(marked.select("id", "version", "run", F.when(~F.col("repeats"), F.col("anchor")).alias("anchor")), "runs")
+    whole = marked.where("anchor IS NULL").select("id", "version", F.shiftright("run", 7).alias("start"), (F.shiftright("run", 7) + F.col("run").bitwiseAND(F.lit(127)) + LENGTH).alias("end"))
 
     unsure = marked.where("anchor IS NOT NULL")
-    wanted = unsure.groupBy("id").agg(F.collect_list(F.struct("run", "anchor")).alias("wanted"))
-    found = _joined(texts.select("id", "text"), wanted, unsure.count(), "inner")
-    pieces = found.mapInArrow(_run_texts, "id long, run long, anchor long, bytes binary").repartition("anchor").sortWithinPartitions("anchor")
-    partly = stored(pieces.mapInArrow(_shared_strings, "id long, start long, end long"), "strings")
+    wanted = unsure.groupBy("id", "version").agg(F.collect_list(F.struct("run", "anchor")).alias("wanted"))
+    found = _joined(texts.select("id", "version", "text"), wanted, unsure.count(), "inner")
+    pieces = found.mapInArrow(_run_texts, "id long, version long, run long, anchor long, bytes binary").repartition("anchor").sortWithinPartitions("anchor")
+    partly = stored(pieces.mapInArrow(_shared_strings, "id long, version long, start long, end long"), "strings")
 
     spans = whole.unionByName(partly)
-    per_document = spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    per_document = spans.groupBy("id", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return _joined(texts, per_document, marked.count() + partly.count(), "left").select("doc_id", "text", "spans").mapInArrow(
         _cut, f"doc_id {dict(documents.dtypes)['doc_id']}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     )

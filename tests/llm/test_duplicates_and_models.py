@@ -92,6 +92,17 @@ def test_repeated_rows_lose_only_what_stands_earlier(spark):
     assert sorted((r.doc_id, bytes(r.kept).decode()) for r in found) == [(1, once)] * 2 + [(2, shared)] * 2 + [(3, "new words ")] * 2
 
 
+def test_texts_under_one_id_are_documents_of_their_own(spark):
+    rng = random.Random(14)
+    alone, shared = sentence(rng, 40), sentence(rng, 40)
+    texts = [(1, alone), (1, f"{shared} and one end"), (2, shared), (None, shared + " x"), (None, sentence(rng, 50)), (None, None)]
+    found = suffix_dedup.remove_repeats(spark, spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert len(found) == len(texts)
+    kept = {hashlib.sha256(t.encode()).hexdigest() for t in (alone, f"{shared} x", texts[4][1], "")}
+    assert {r.kept_sha256 for r in found if not r.n_removed} == kept
+    assert sorted((r.doc_id, bytes(r.kept).decode()) for r in found if r.n_removed) in ([(1, "and one end"), (2, "")], [(1, "nd one end"), (2, "")])
+
+
 def test_string_classes():
     rng = np.random.default_rng(2)
     data = np.concatenate([np.tile(rng.integers(97, 99, 130, dtype=np.uint8), 5), np.full(300, 97, np.uint8)])
