@@ -235,9 +235,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_leaked(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents, with the same columns, less those that hold a benchmark item."""
-    leaked = find_leaks(documents, benchmark).select(F.col("doc_id").alias("_leaked")).distinct()
-    return documents.join(leaked, documents["doc_id"] == F.col("_leaked"), "left_anti")
+    """The documents, with the same columns, less those that hold a benchmark item.
+
+    Whether a document goes depends on its text alone, so rows without an id go too.
+    """
+    texts = documents.select(F.xxhash64("text").alias("doc_id"), "text")
+    leaked = find_leaks(texts, benchmark).select(F.col("doc_id").alias("_leaked")).distinct()
+    return documents.join(leaked, F.xxhash64(documents["text"]) == F.col("_leaked"), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -173,6 +173,8 @@ def test_benchmark_items_are_found(spark):
     found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).collect()}
     assert found == {(i, i) for i in range(12)} | {(12, 9)}
     assert decontamination.drop_leaked(docs, benchmark).count() == len(texts) - 13
+    no_ids = docs.selectExpr("IF(doc_id % 2 = 0, NULL, 7) AS doc_id", "text")
+    assert decontamination.drop_leaked(no_ids, benchmark).count() == len(texts) - 13
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
     assert decontamination.find_leaks(docs.limit(0), benchmark).count() == 0
 
