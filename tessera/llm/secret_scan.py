@@ -16,6 +16,7 @@ exclusive; rows that repeat a document are scanned separately; extra columns are
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,9 +50,17 @@ KINDS = (
 
 SCOPE = 200
 
+#: Matches of a text are placed in runs of this many, since adding to a list copies it.
+RUN = 128
+
 _SPANS = "array<struct<start:int,end:int>>"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` names it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def _add_spans(docs: DataFrame, kind: Kind) -> DataFrame:
     """Add column ``kind.name``: the pattern's matches that satisfy the kind's limits, in text order.
 
@@ -79,12 +88,21 @@ def _add_spans(docs: DataFrame, kind: Kind) -> DataFrame:
             .otherwise(state["spans"]).alias("spans"),
         )
 
-    spans = F.aggregate(
-        F.arrays_zip("_gaps", "_hits", "_parts"),
-        F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans")),
-        step,
-        lambda state: state["spans"],
-    )
+    empty = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
+
+    def placed(pieces: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(pieces), F.lit(RUN))
+        return F.transform(firsts, lambda first: F.aggregate(F.slice(pieces, first, RUN), empty, step))
+
+    def joined(runs: Column) -> Column:
+        # Spans count from the start of their run; the runs before it add up to where that is.
+        starts = F.aggregate(runs, F.array(F.lit(0)), lambda at, run: F.array_append(at, F.element_at(at, -1) + run["at"]))
+        moved = lambda run, by: F.transform(
+            run["spans"], lambda s: F.struct((s["start"] + by).alias("start"), (s["end"] + by).alias("end"))
+        )
+        return F.flatten(F.zip_with(runs, F.slice(starts, 1, F.size(runs)), moved))
+
+    spans = _once(_once(F.arrays_zip("_gaps", "_hits", "_parts"), placed), joined)
     return docs.withColumn(kind.name, F.when(found, spans).otherwise(F.array().cast(_SPANS))).drop("_gaps", "_hits", "_parts")
 
 
