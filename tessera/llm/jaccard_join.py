@@ -276,19 +276,27 @@ def _grouped(spark: SparkSession, documents: DataFrame) -> DataFrame:
     # Then the sets of a key that are still in different groups.
     roots = components(spark, links).withColumnRenamed("node", "set")
     placed = shared.where("set <> leader").join(roots, "set", "left").select("key", "set", F.coalesce("root", "set").alias("root"))
-    mixed = placed.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    mixed = mixed.select("key", (F.col("members") > CROWD).alias("crowded"))
+    by_root = placed.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n"))
+    mixed = by_root.groupBy("key").agg(
+        F.sum("n").alias("members"), F.count(F.lit(1)).alias("roots"), F.max(F.struct("n", "root"))["root"].alias("main")
+    ).where("roots > 1")
+    mixed = mixed.select("key", "main", (F.col("members") > CROWD).alias("crowded"))
     open_keys = stored(placed.join(mixed, "key"), "open")
     # A set that has enough other keys is found by those, so its crowded keys need no pairs of it.
     tied = open_keys.groupBy("set").agg(F.count_if("crowded").alias("crowded_keys"))
     tied = named.join(tied, "set").withColumn("free", F.col("spare") >= 2 * F.col("crowded_keys")).select("set", "free", *facts)
     members = open_keys.join(tied, "set")
-    renamed = lambda name: members.select("key", "crowded", *[F.col(c).alias(name if c == "set" else f"{name}_{c}") for c in ("set", "root", "free", *facts)])
+    renamed = lambda name: members.select(
+        "key", "main", "crowded", *[F.col(c).alias(name if c == "set" else f"{name}_{c}") for c in ("set", "root", "free", *facts)]
+    )
     larger_free = F.when(F.col("a_n_shingles") >= F.col("b_n_shingles"), F.col("a_free")).otherwise(F.col("b_free"))
+    # Sets of a key's largest group are already linked, so only the others look for partners.
+    others = renamed("a").where("a_root <> main")
     rest = (
-        renamed("a").join(renamed("b").drop("crowded"), "key")
-        .where((F.col("a") > F.col("b")) & (F.col("a_root") != F.col("b_root")) & ~(F.col("crowded") & larger_free) & _possible())
-        .select("a", "b", both_are_large).distinct()
+        others.join(renamed("b").drop("main", "crowded"), "key")
+        .where((F.col("a_root") != F.col("b_root")) & ((F.col("a") > F.col("b")) | (F.col("b_root") == F.col("main"))))
+        .where(~(F.col("crowded") & larger_free) & _possible())
+        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), both_are_large).distinct()
     )
     links = links.unionByName(verified(rest, "others"))
     roots = components(spark, links).withColumnRenamed("node", "set")

@@ -42,6 +42,24 @@ def test_near_duplicates(spark, documents, corpus, no_documents):
     assert jaccard_join.near_duplicates(spark, no_documents).count() == 0
 
 
+def test_groups_that_share_a_key(spark):
+    # Two groups of near copies and single texts, all with one long passage in common.
+    rng = random.Random(5)
+    passage = sentence(rng, 60)
+    texts = []
+    for copies in (45, 40, 1, 1, 1):
+        own = sentence(rng, 45).split()
+        for _ in range(copies):
+            texts.append(" ".join([passage, *own, sentence(rng, rng.randrange(1, 4))]))
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in (t.lower().split() for t in texts)]
+    least = list(range(len(texts)))
+    for _ in range(4):
+        for i, a in enumerate(sets):
+            least[i] = min(least[j] for j, b in enumerate(sets) if 100 * len(a & b) >= 75 * len(a | b))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(spark, table).collect()} == dict(enumerate(least))
+
+
 def test_one_row_stays_of_each_group(spark):
     rng = random.Random(9)
     a, b, c = (sentence(rng, 80) for _ in range(3))
