@@ -33,6 +33,8 @@ MAX_REPEATS = 3
 BLOCK_WORDS = 512
 SHARDS = 64
 BUCKETS = 1024
+#: Slots are numbered in ranges of this length, which spread over tasks.
+SLOT_RANGE = 65_536
 
 
 def document_sizes(documents: DataFrame, *others: str) -> DataFrame:
@@ -131,8 +133,10 @@ def drawn_slots(
     numbered = (
         shares.withColumn("from", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
         .where("n > 0")
-        .repartition("source_no", "shard")
-        .select("*", F.explode(F.sequence("from", F.col("from") + F.col("n") - 1)).alias("slot"))
+        .withColumn("last", F.col("from") + F.col("n") - 1)
+        .select("*", F.explode(F.sequence("from", "last", F.lit(SLOT_RANGE).cast("long"))).alias("first"))
+        .repartition("source_no", "first")
+        .select("*", F.explode(F.sequence("first", F.least("last", F.col("first") + SLOT_RANGE - 1))).alias("slot"))
         .withColumn("turn", F.floor(F.col("slot") / F.col("blocks")))
         .withColumn("index", F.col("slot") % F.col("blocks"))
     )
