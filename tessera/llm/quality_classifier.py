@@ -168,7 +168,7 @@ def fit(documents: DataFrame, labels: DataFrame, training_rows: int = TRAINING_R
     """Train on at most about ``training_rows`` labelled documents that are not held out."""
     usable = labels.where(~held_out() & F.col("quality").isNotNull() & F.col("doc_id").isNotNull())
     share = min(1.0, training_rows / max(1, usable.count()))
-    chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 50)) < int(share * (1 << 50)))
     chosen = chosen.groupBy(F.col("doc_id").alias("_id")).agg(F.max("quality").cast("int").alias("quality"))
     sample = _texts(documents.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("doc_id", "text", chosen["quality"], *(["n_chars"] if "n_chars" in documents.columns else [])), "quality")
     kind = dict(documents.dtypes)["doc_id"]
