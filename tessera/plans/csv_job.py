@@ -334,7 +334,7 @@ _DATA_LINES_SQL = f"""
 SELECT source_file, line_no, line, regexp_replace(line, '\\r$', '') AS text
 FROM ({_LINES_SQL}) WHERE line_no <> 0 AND regexp_replace(line, '\\r$', '') <> ''
 """
-_FIELDS_SQL = f"""
+FIELDS_SQL = f"""
 SELECT source_file, line_no, line,
        row_number() OVER (ORDER BY source_file, line_no) - 1 AS ordinal,
        list_transform(
@@ -347,7 +347,7 @@ _SCAN_SQL = f"""
 SELECT source_file, line_no, line, ordinal, CAST(len(fields) AS INTEGER) AS n_fields,
        CASE WHEN len(fields) > 5 THEN regexp_replace(fields[6], '^\\s+|\\s+$', '', 'g') END AS field_5,
        CASE WHEN len(fields) > 6 THEN regexp_replace(fields[7], '^\\s+|\\s+$', '', 'g') END AS field_6
-FROM ({_FIELDS_SQL})
+FROM ({FIELDS_SQL})
 """
 _NUMBER = "'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$'"
 _NON_FINITE = "'^[+-]?(nan|infinity)$'"

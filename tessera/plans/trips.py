@@ -37,7 +37,7 @@ def with_great_circle_parts(points: DataFrame) -> DataFrame:
     return points.select("*", s1.alias("_s1"), c1.alias("_c1"), l1.alias("_l1"))
 
 
-def _metres_sql(place) -> str:
+def metres_sql(place) -> str:
     parts = (E.column("_s1"), E.column("_c1"), E.column("_l1"))
     lat2, lon2 = (E.SqlExpr(E.double_literal(v)) for v in (place[1], place[2]))
     return E.sql(M.great_circle_from_parts(*parts, lat2, lon2))
@@ -57,23 +57,31 @@ def great_circle_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = []
     for i in range(0, len(places), LANDMARKS_PER_PASS):
         rows = ", ".join(
-            f"named_struct('place_id', CAST({p[0]} AS BIGINT), 'metres', {_metres_sql(p)})"
+            f"named_struct('place_id', CAST({p[0]} AS BIGINT), 'metres', {metres_sql(p)})"
             for p in places[i : i + LANDMARKS_PER_PASS]
         )
         scored.append(points.select(F.col("point_id").alias("trip_id"), F.expr(f"inline(array({rows}))")))
     return reduce(DataFrame.unionByName, scored)
 
 
+def nearest_place(points: DataFrame, places) -> DataFrame:
+    """Adds ``place_id`` and ``metres`` of the closest place to points with great-circle parts.
+
+    Many places are compared in several steps, each of which keeps the closest so far.
+    """
+    near = points.withColumn("_near", F.lit(None).cast("struct<metres:double,place_id:bigint>"))
+    for i in range(0, len(places), LANDMARKS_PER_PASS):
+        cands = [
+            f"named_struct('metres', coalesce({metres_sql(p)}, double('Infinity')), 'place_id', CAST({p[0]} AS BIGINT))"
+            for p in places[i : i + LANDMARKS_PER_PASS]
+        ]
+        # Least skips NULL, which stands for no place yet.
+        near = near.withColumn("_near", F.expr(f"least(_near, {', '.join(cands)})"))
+    return near.select("*", F.col("_near.place_id").alias("place_id"), F.col("_near.metres").alias("metres")).drop("_near")
+
+
 def _nearest_landmark(points: DataFrame, places) -> DataFrame:
-    points = with_great_circle_parts(points)
-    if not places:
-        return points.select("*", F.lit(None).cast("long").alias("place_id"), F.lit(None).cast("double").alias("metres"))
-    cands = [
-        f"named_struct('metres', coalesce({_metres_sql(p)}, double('Infinity')), 'place_id', CAST({p[0]} AS BIGINT))"
-        for p in places
-    ]
-    hit = F.expr(cands[0] if len(cands) == 1 else f"least({', '.join(cands)})")
-    return points.select("*", hit["place_id"].alias("place_id"), hit["metres"].alias("metres"))
+    return nearest_place(with_great_circle_parts(points), places)
 
 
 def nearest_landmark(spark: SparkSession, data_dir: str) -> DataFrame:
