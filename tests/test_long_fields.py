@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from tessera.plans import csv_job
+from tessera.plans import csv_job, trip_import
 
 # Lines made up for the test.
-QUOTED = '"' + 'a ""b"", ' * 20_000 + '"'
-UNQUOTED = 'a "b", ' * 20_000
+QUOTED = '"' + 'a ""b"",\u2028' * 20_000 + '"'
+UNQUOTED = 'a "b",\u2028' * 20_000
 LINES = [
     "header",
     f"1,1,2026-03-01 10:00:00,,1,2.5,3.5,,,,,AB,{QUOTED}",
@@ -18,6 +18,7 @@ LINES = [
 
 JOBS = [
     (csv_job.clustering_k_stride_sweep, ["k", "stride", "n_points"], {(k, n, 2 if n == 1 else 1) for k in (5, 10, 20) for n in (1, 10, 100)}),
+    (trip_import.import_trip_exports, ["line_no", "trip_id", "cab_id", "note"], {(1, 1, "AB", UNQUOTED), (3, 3, None, None)}),
 ]
 
 
