@@ -20,6 +20,7 @@ JOBS = [
     (csv_job.clustering_k_stride_sweep, ["k", "stride", "n_points"], {(k, n, 2 if n == 1 else 1) for k in (5, 10, 20) for n in (1, 10, 100)}),
     (trip_import.import_trip_exports, ["line_no", "trip_id", "cab_id", "note"], {(1, 1, "AB", UNQUOTED), (3, 3, None, None)}),
     (csv_job.ingest_row_counts, ["stride", "lines_read", "lines_valid", "lines_sampled", "points_sampled"], {(1, 3, 2, 3, 2), (10, 3, 2, 1, 1), (100, 3, 2, 1, 1)}),
+    (csv_job.malformed_line_quarantine, ["line_no", "reason", "line"], {(2, "too_few_fields", LINES[2])}),
 ]
 
 
