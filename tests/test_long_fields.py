@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tessera.plans import csv_job, trip_import
+from tessera.plans import csv_job, evaluation, trip_import
 
 # Lines made up for the test.
 QUOTED = '"' + 'a ""b"",\u2028' * 20_000 + '"'
@@ -21,6 +21,7 @@ JOBS = [
     (trip_import.import_trip_exports, ["line_no", "trip_id", "cab_id", "note"], {(1, 1, "AB", UNQUOTED), (3, 3, None, None)}),
     (csv_job.ingest_row_counts, ["stride", "lines_read", "lines_valid", "lines_sampled", "points_sampled"], {(1, 3, 2, 3, 2), (10, 3, 2, 1, 1), (100, 3, 2, 1, 1)}),
     (csv_job.malformed_line_quarantine, ["line_no", "reason", "line"], {(2, "too_few_fields", LINES[2])}),
+    (evaluation.sampled_fit_agreement, ["stride", "n_fitted", "n_lines"], {(10, 1, 2), (100, 1, 2)}),
 ]
 
 
