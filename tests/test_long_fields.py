@@ -22,6 +22,7 @@ JOBS = [
     (csv_job.ingest_row_counts, ["stride", "lines_read", "lines_valid", "lines_sampled", "points_sampled"], {(1, 3, 2, 3, 2), (10, 3, 2, 1, 1), (100, 3, 2, 1, 1)}),
     (csv_job.malformed_line_quarantine, ["line_no", "reason", "line"], {(2, "too_few_fields", LINES[2])}),
     (evaluation.sampled_fit_agreement, ["stride", "n_fitted", "n_lines"], {(10, 1, 2), (100, 1, 2)}),
+    (csv_job.sampled_fit_full_labels, ["n_sampled", "n_all"], {(1, 2)}),
 ]
 
 
