@@ -23,6 +23,7 @@ JOBS = [
     (csv_job.malformed_line_quarantine, ["line_no", "reason", "line"], {(2, "too_few_fields", LINES[2])}),
     (evaluation.sampled_fit_agreement, ["stride", "n_fitted", "n_lines"], {(10, 1, 2), (100, 1, 2)}),
     (csv_job.sampled_fit_full_labels, ["n_sampled", "n_all"], {(1, 2)}),
+    (csv_job.trip_csv_scan, ["line_no", "n_fields", "field_5", "field_6"], {(1, 13, "2.5", "3.5"), (2, 2, None, None), (3, 7, "4.5", "5.5")}),
 ]
 
 
