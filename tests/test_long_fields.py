@@ -25,6 +25,7 @@ JOBS = [
     (csv_job.sampled_fit_full_labels, ["n_sampled", "n_all"], {(1, 2)}),
     (csv_job.trip_csv_scan, ["line_no", "n_fields", "field_5", "field_6"], {(1, 13, "2.5", "3.5"), (2, 2, None, None), (3, 7, "4.5", "5.5")}),
     (csv_job.trip_csv_clustering, ["line_no", "x", "y"], {(1, 2.5, 3.5), (3, 4.5, 5.5)}),
+    (csv_job.trip_line_points, ["line_no", "x", "y"], {(1, 2.5, 3.5), (3, 4.5, 5.5)}),
 ]
 
 
