@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import expr as E
-from tessera.functions.metrics import Metric
+from tessera.functions.metrics import EARTH_RADIUS_M, Metric, great_circle_cosine, great_circle_lonlat, great_circle_parts
 from tessera.functions.vectors import ArrayVec, MapVec, Unrolled, Vec, literal_map
 
 # Above this many centre coordinates the unrolled argmin expression is replaced by a
@@ -32,6 +32,12 @@ ANCHORS_PER_PASS = 10_000
 # Inputs of more splits than this are never repartitioned to occupy idle cores.
 MOST_SPREAD_SPLITS = 8
 
+# Wider rows than this are not processed by compiled code.
+WIDEST_ROW = 90
+
+# Cosines closer than this may belong to equal distances in metres.
+SAME_COSINE = 1e-12
+
 INF = float("inf")
 
 
@@ -100,6 +106,73 @@ def nearest_sql(point: Vec, centers: Sequence, metric: Metric) -> str | None:
     return cands[0] if len(cands) == 1 else f"least({', '.join(cands)})"
 
 
+def assigned_sql(
+    view: str, keep: Sequence[str], point: Unrolled, centers: Sequence, metric: Metric, cid: str
+) -> str | None:
+    """SQL text of ``keep`` and the nearest centre's id ``cid`` for each row of ``view``, as :func:`nearest` finds it.
+
+    The centres come from a broadcast row, not from constants in the expressions.  So Spark
+    compiles the same code for the centres of every round, and the JVM has optimised it after
+    the first ones.  None if the rows would get too wide for compiled code.
+    """
+    k, dims, norms = len(centers), len(centers[0]) if centers else 0, point.norm_sq is not None
+    if not k or not point.is_sql() or k * (dims + 1 + norms) + len(keep) > WIDEST_ROW:
+        return None
+    if metric is great_circle_lonlat:
+        return _assigned_on_earth_sql(view, keep, point, centers, cid)
+    names = [[f"_c{j}_{i}" for i in range(dims)] for j in range(k)]
+    rows = [[float(v) for v in c] for c in centers]
+    if norms:
+        rows = [[*c, _sum_of_squares(c)] for c in rows]
+    vecs = [Unrolled.sql_columns(n, f"_c{j}_n" if norms else None) for j, n in enumerate(names)]
+    scores = ", ".join(f"coalesce({E.sql(metric(point, v))}, double('Infinity')) AS _d{j}" for j, v in enumerate(vecs))
+    columns = [n for j, own in enumerate(names) for n in (*own, *([f"_c{j}_n"] if norms else []))]
+    kept = ", ".join(f"`{c}`" for c in keep)
+    scored = f"SELECT /*+ BROADCAST(centres) */ {kept}, {scores} FROM `{view}` CROSS JOIN {_one_row(columns, [v for c in rows for v in c])}"
+    # NaN is the greatest number; it only gives LEAST its second argument.
+    least = f"least({', '.join(f'_d{j}' for j in range(k))}, double('NaN'))"
+    return f"SELECT {kept}, {_first(f'_d{{}} = _least', range(k))} AS `{cid}` FROM (SELECT *, {least} AS _least FROM ({scored}))"
+
+
+def _one_row(columns: Sequence[str], values: Sequence[float]) -> str:
+    """A table of one row.  Values of a table are not copied into expressions, as selected constants are."""
+    return f"VALUES ({', '.join(map(E.double_literal, values))}) AS centres({', '.join(columns)})"
+
+
+def _first(condition: str, ids: Sequence[int]) -> str:
+    """The first of ``ids`` whose condition holds."""
+    return f"CASE {' '.join(f'WHEN {condition.format(j)} THEN {j}' for j in ids)} END"
+
+
+def _assigned_on_earth_sql(view: str, keep: Sequence[str], point: Unrolled, centers: Sequence, cid: str) -> str:
+    """:func:`assigned_sql` for great-circle metres.
+
+    The nearest centre has the greatest cosine of its angle to the point.  Only centres whose
+    cosine is almost the greatest are compared by metres, as these may be equal after rounding.
+    """
+    k, kept = len(centers), ", ".join(f"`{c}`" for c in keep)
+
+    def parts(names: Sequence[str], lat, lon) -> str:
+        return ", ".join(f"{E.sql(e)} AS {n}" for n, e in zip(names, great_circle_parts(lat, lon)))
+
+    own, others = ("_s", "_c", "_l"), [(f"_s{j}", f"_c{j}", f"_l{j}") for j in range(k)]
+    degrees = _one_row([f"_{a}{j}" for j in range(k) for a in ("lon", "lat")], [v for c in centers for v in c])
+    places = ", ".join(parts(names, E.column(f"_lat{j}"), E.column(f"_lon{j}")) for j, names in enumerate(others))
+    located = f"SELECT *, {parts(own, point.elems[1], point.elems[0])} FROM `{view}`"
+    cosines = ", ".join(
+        f"{E.sql(great_circle_cosine([E.column(n) for n in own], [E.column(n) for n in names]))} AS _d{j}"
+        for j, names in enumerate(others)
+    )
+    scored = f"SELECT /*+ BROADCAST(centres) */ {kept}, {cosines} FROM ({located}) CROSS JOIN (SELECT {places} FROM {degrees}) AS centres"
+    greatest = f"greatest({', '.join(f'_d{j}' for j in range(k))}, -1D)"
+    metres = f"{EARTH_RADIUS_M}D * acos({{}})"
+    same = f"_d{{0}} >= _near - {SAME_COSINE}D AND {metres.format('_d{0}')} <= _least"
+    return (
+        f"SELECT {kept}, {_first(same, range(k))} AS `{cid}` FROM (SELECT *, {metres.format('_near')} AS _least "
+        f"FROM (SELECT *, {greatest} AS _near FROM ({scored})))"
+    )
+
+
 def _candidate_col(distance: Column, cluster_id: Column) -> Column:
     safe = F.coalesce(distance, F.lit(INF))
     return F.struct(safe.alias("distance"), cluster_id.alias("cluster_id"))

@@ -43,7 +43,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.metrics import Metric, resolve
 from tessera.functions.vectors import MapVec, Unrolled, Vec
-from tessera.operators.assign import lookup, nearest, nearest_sql, spread
+from tessera.operators.assign import assigned_sql, lookup, nearest, nearest_sql, spread
 
 UID = "_uid"
 CID = "_cid"
@@ -93,23 +93,21 @@ class DenseSpace:
         return [F.sum(c).alias(f"_s{i}") for i, c in enumerate(self.cols)]
 
     def round_stats(
-        self, prepared: DataFrame, assign: Column | str, view: str | None = None
+        self, prepared: DataFrame, assign: Column | str
     ) -> dict[int, tuple[int, int, list[float]]]:
         """Per cluster: member count, membership fingerprint and mean, in one job.
 
-        ``assign`` is the argmin expression; as SQL text the whole round is one
-        statement over a temporary view of the cached points, analysed once.
+        ``assign`` is the argmin expression, or SQL text of the points with their cluster;
+        the whole round is then one statement over a temporary view of the cached points.
         """
-        if isinstance(assign, str) and view is not None:
+        if isinstance(assign, str):
             sums = ", ".join(f"sum(`{c}`) AS `_s{i}`" for i, c in enumerate(self.cols))
             query = (
                 f"SELECT `{CID}`, count(1) AS `_n`, bit_xor(xxhash64(`{UID}`)) AS `_fp`, {sums} "
-                f"FROM (SELECT ({assign}).cluster_id AS `{CID}`, * FROM `{view}`) GROUP BY `{CID}`"
+                f"FROM ({assign}) GROUP BY `{CID}`"
             )
             rows = prepared.sparkSession.sql(query).collect()
         else:
-            if isinstance(assign, str):
-                assign = F.expr(assign)
             rows = (
                 prepared.groupBy(assign["cluster_id"].alias(CID))
                 .agg(F.count(F.lit(1)).alias("_n"), F.bit_xor(F.xxhash64(UID)).alias("_fp"), *self.sums())
@@ -146,7 +144,7 @@ class SparseSpace:
         return MapVec(F.col("_m"))
 
     def round_stats(
-        self, prepared: DataFrame, assign: Column, view: str | None = None
+        self, prepared: DataFrame, assign: Column
     ) -> dict[int, tuple[int, int, dict[int, float]]]:
         # One pass: each point contributes a marker entry (count and fingerprint)
         # plus one entry per stored key; grouping by (cluster, key) sums the values.
@@ -289,12 +287,16 @@ def assign_column(space, centers: Sequence, metric: Metric) -> Column:
     return nearest(space.point(), centers, metric, sparse=space.sparse)
 
 
-def _assign_for_round(space, centers: Sequence, metric: Metric) -> Column | str:
-    """The round's argmin: SQL text when it can be written as text, else a Column."""
+def _assign_for_round(space, centers: Sequence, metric: Metric, view: str) -> Column | str:
+    """The round's assignment: SQL text over ``view`` when it can be written as text, else the argmin."""
     if not space.sparse:
-        text = nearest_sql(space.point(), centers, metric)
+        keep = [UID, *space.cols]
+        text = assigned_sql(view, keep, space.point(), centers, metric, CID)
         if text is not None:
             return text
+        text = nearest_sql(space.point(), centers, metric)
+        if text is not None:
+            return f"SELECT ({text}).cluster_id AS `{CID}`, * FROM `{view}`"
     return assign_column(space, centers, metric)
 
 
@@ -347,7 +349,7 @@ def _rounds(prepared, view, space, init_centers, dist, tol, max_iter, start_iter
     n_points = 0
     while True:
         iteration += 1
-        stats = space.round_stats(prepared, _assign_for_round(space, centers, dist), view)
+        stats = space.round_stats(prepared, _assign_for_round(space, centers, dist, view))
         n_points = sum(n for n, _, _ in stats.values())
         if n_points == 0:
             raise ValueError("there are no points to fit")
