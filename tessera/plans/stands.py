@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.plans.pickups import service_area_points
-from tessera.plans.trips import LANDMARKS_PER_PASS, landmarks, metres_sql, nearest_place, with_great_circle_parts
+from tessera.plans.trips import cosine_sql, landmarks, metres_of, nearest_place, with_great_circle_parts
 from tessera.workspace import job_dir
 
 STANDS = 10
+#: Candidates summed in one scan of the points; compiled code takes no wider rows.
+LANDMARKS_PER_PASS = 80
 #: Sums of metres closer than this share of their size are a tie.
 TIE = 1e-9
 
@@ -19,18 +21,21 @@ TIE = 1e-9
 def _total_metres(points: DataFrame, chosen: Sequence[tuple], candidates: Sequence[tuple]) -> dict[int, float]:
     """Per candidate: metres from every point to the nearest stand, if it joined the chosen ones.
 
-    Each task adds up its own points first, so one number per task and candidate is shuffled.
+    One row per task is shuffled, with a sum for each candidate.  The nearer of two places is the
+    one with the greater cosine, so metres are worked out only for candidates nearer than all stands.
     """
     if chosen:
-        points = nearest_place(points, chosen).withColumnRenamed("metres", "_nearest")
+        nearest = f"greatest({', '.join(map(cosine_sql, chosen))}, -1D)"
+        points = points.select("*", F.expr(nearest).alias("_near")).select("*", F.expr(metres_of("_near")).alias("_nearest"))
     totals = {}
     for i in range(0, len(candidates), LANDMARKS_PER_PASS):
-        rows = ", ".join(
-            f"named_struct('place', {p[0]}L, 'm', {f'least(_nearest, {metres_sql(p)})' if chosen else metres_sql(p)})"
-            for p in candidates[i : i + LANDMARKS_PER_PASS]
-        )
-        scored = points.select(F.expr(f"inline(array({rows}))"))
-        totals |= {r.place: r.total for r in scored.groupBy("place").agg(F.sum("m").alias("total")).collect()}
+        some = candidates[i : i + LANDMARKS_PER_PASS]
+        cosines = points.select("*", *[F.expr(cosine_sql(p)).alias(f"_d{j}") for j, p in enumerate(some)])
+        metres = [metres_of(f"_d{j}") for j in range(len(some))]
+        if chosen:
+            metres = [f"CASE WHEN _d{j} > _near THEN {m} ELSE _nearest END" for j, m in enumerate(metres)]
+        sums = cosines.agg(*[F.sum(F.expr(m)) for m in metres]).first()
+        totals |= {p[0]: total for p, total in zip(some, sums) if total is not None}
     return totals
 
 
@@ -40,7 +45,7 @@ def choose_stands(points: DataFrame, places: Sequence[tuple], stands: int = STAN
     Each step takes the place that leaves the least sum of metres; ties go to the lowest id.
     Without points every place ties and the means are NULL.
     """
-    spark, points = points.sparkSession, with_great_circle_parts(points)
+    spark, points = points.sparkSession, with_great_circle_parts(points).drop("features")
     chosen: list[tuple] = []
     sums: list[float] = []
     while len(chosen) < min(stands, len(places)):

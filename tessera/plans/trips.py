@@ -43,6 +43,17 @@ def metres_sql(place) -> str:
     return E.sql(M.great_circle_from_parts(*parts, lat2, lon2))
 
 
+def cosine_sql(place) -> str:
+    """The cosine of the angle between a place and a point with great-circle parts."""
+    own = [E.column(c) for c in ("_s1", "_c1", "_l1")]
+    return E.sql(M.great_circle_cosine(own, M.great_circle_parts(*(E.SqlExpr(E.double_literal(v)) for v in place[1:3]))))
+
+
+def metres_of(cosine: str) -> str:
+    """Great-circle metres for the name of a column of :func:`cosine_sql`."""
+    return E.sql(M.EARTH_RADIUS_M * E.acos(E.column(cosine)))
+
+
 def great_circle_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metres from every valid pickup row to every landmark.
 

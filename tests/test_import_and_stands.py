@@ -79,3 +79,14 @@ def test_stands(spark, monkeypatch, per_pass):
     if per_pass == 3:
         assert stands.choose_stands(table, [], 5).count() == 0
         assert [tuple(r) for r in stands.choose_stands(table.limit(0), places, 2).collect()] == [(1, 0, None, 0), (2, 1, None, 0)]
+
+
+def test_candidates_summed_in_several_scans(spark, monkeypatch):
+    rng = random.Random(8)
+    points = spark.createDataFrame([([rng.uniform(-74, -73), rng.uniform(40, 41)],) for _ in range(300)], "features array<double>")
+    places = [(i, rng.uniform(40, 41), rng.uniform(-74, -73), "rank") for i in range(9)]
+    whole = stands.choose_stands(points, places, 4)
+    plan = trips.with_great_circle_parts(points)
+    monkeypatch.setattr(stands, "LANDMARKS_PER_PASS", 2)
+    assert_same_rows(stands.choose_stands(points, places, 4).collect(), [tuple(r) for r in whole.collect()])
+    assert stands._total_metres(plan.where("false"), places[:1], places[1:]) == {}
