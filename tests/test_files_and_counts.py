@@ -35,7 +35,8 @@ def test_files_split_in_parts_keep_their_line_numbers(spark, tmp_path):
         found = {(r.source_file.rsplit("/", 1)[1], r.line_no): r.line for r in lines.collect()}
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
-    assert found == {(name, i): line for name, lines in files.items() for i, line in enumerate(lines)}
+    # A carriage return before the line feed is part of the line end.
+    assert found == {(name, i): line.removesuffix("\r") for name, lines in files.items() for i, line in enumerate(lines)}
 
 
 def test_lines_end_alike_wherever_a_file_is_split(spark, tmp_path):
