@@ -1,14 +1,12 @@
 """Lloyd's k-means rounds on DataFrames.
 
-One round is a single Spark job over the persisted points::
+One round is a single Spark job over the persisted points, which are packed once a
+fit (:mod:`tessera.operators.blocks`).  Each task returns one row of partial sums per
+cluster, and the driver turns these into the next centres, so each round's plan is
+rebuilt from the cached points and the lineage stays flat however many rounds run.
 
-    Project(argmin over literal centres) -> HashAggregate(partial)
-        -> Exchange(cluster_id) -> HashAggregate(final) -> collect (at most k rows)
-
-Only per-partition partial sums cross the shuffle, and only one row per cluster
-reaches the driver.  The driver turns those rows into the next literal centres,
-so each round's plan is rebuilt from the cached points and the lineage stays flat
-however many rounds run.
+Distances that are only known as expressions, and centres that are not finite, are
+compared by an argmin expression over the unpacked points instead.
 
 Semantics of a round:
 
@@ -41,8 +39,9 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.metrics import Metric, resolve
+from tessera.functions.metrics import Metric, great_circle_lonlat, resolve
 from tessera.functions.vectors import MapVec, Unrolled, Vec
+from tessera.operators import blocks
 from tessera.operators.assign import assigned_sql, lookup, nearest, nearest_sql, spread
 
 UID = "_uid"
@@ -86,6 +85,17 @@ class DenseSpace:
             cols.append(norm_sq.alias(NORM_SQ))
         return df.select(*keep, *cols)
 
+    def pack(self, prepared: DataFrame, metric: Metric) -> DataFrame | None:
+        """The prepared points in blocks, or None if the metric is not known for them."""
+        return blocks.pack_dense(prepared, UID, self.cols) if metric in blocks.SPANS else None
+
+    def packed_stats(self, packed: DataFrame, centers: Sequence, metric: Metric) -> dict[int, tuple[int, int, list[float]]]:
+        """:meth:`round_stats` of packed points."""
+        return blocks.dense_round(packed, centers, metric)
+
+    def finite(self, center: list[float]) -> bool:
+        return all(map(math.isfinite, center))
+
     def point(self) -> Vec:
         return Unrolled.sql_columns(self.cols, norm_sq=NORM_SQ if self.norms else None)
 
@@ -140,6 +150,13 @@ class SparseSpace:
     def project(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         return df.select(*keep, F.col(self.source).alias("_m"))
 
+    def pack(self, prepared: DataFrame, metric: Metric) -> DataFrame | None:
+        """The prepared points in blocks, or None if the metric is not known for them."""
+        return None
+
+    def finite(self, center: dict[int, float]) -> bool:
+        return all(map(math.isfinite, center.values()))
+
     def point(self) -> Vec:
         return MapVec(F.col("_m"))
 
@@ -320,28 +337,37 @@ def fit_prepared(
     max_iter: int = 300,
     start_iteration: int = 0,
     on_round: RoundHook | None = None,
+    packed: DataFrame | None = None,
 ) -> Fit:
     """Run rounds from ``init_centers`` until nothing moves or ``max_iter`` is reached.
 
     ``start_iteration`` counts rounds already run elsewhere (a resumed fit), and
     ``max_iter`` counts them too; at least one round always runs.  ``on_round``
     is called after each round with the round record, the centres it assigned by
-    and the renumbering from old to new ids.
+    and the renumbering from old to new ids.  Fits that share their points can also share
+    them ``packed`` (persisted); otherwise they are packed here and released at the end.
     """
     if max_iter < 1:
         raise ValueError("max_iter must be at least 1")
     if not init_centers:
         raise ValueError("at least one start centre is needed")
     dist = resolve(metric)
+    if dist is great_circle_lonlat and not space.sparse and space.dims != 2:
+        raise ValueError("great-circle distance needs (lon, lat) vectors of length 2")
+    own = space.pack(prepared, dist) if packed is None else None
+    if own is not None:
+        own.persist(StorageLevel.MEMORY_AND_DISK)
     view = f"tessera_points_{uuid.uuid4().hex}"
     prepared.createOrReplaceTempView(view)
     try:
-        return _rounds(prepared, view, space, init_centers, dist, tol, max_iter, start_iteration, on_round)
+        return _rounds(prepared, own if packed is None else packed, view, space, init_centers, dist, tol, max_iter, start_iteration, on_round)
     finally:
         prepared.sparkSession.catalog.dropTempView(view)
+        if own is not None:
+            own.unpersist()
 
 
-def _rounds(prepared, view, space, init_centers, dist, tol, max_iter, start_iteration, on_round) -> Fit:
+def _rounds(prepared, packed, view, space, init_centers, dist, tol, max_iter, start_iteration, on_round) -> Fit:
     centers = [space.center_value(c) for c in init_centers]
     prints: list[tuple[int, int] | None] = [None] * len(centers)
     iteration = start_iteration
@@ -349,7 +375,10 @@ def _rounds(prepared, view, space, init_centers, dist, tol, max_iter, start_iter
     n_points = 0
     while True:
         iteration += 1
-        stats = space.round_stats(prepared, _assign_for_round(space, centers, dist, view))
+        if packed is not None and all(map(space.finite, centers)):
+            stats = space.packed_stats(packed, centers, dist)
+        else:
+            stats = space.round_stats(prepared, _assign_for_round(space, centers, dist, view))
         n_points = sum(n for n, _, _ in stats.values())
         if n_points == 0:
             raise ValueError("there are no points to fit")
