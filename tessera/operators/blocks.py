@@ -180,6 +180,22 @@ def pack_dense(points: DataFrame, uid: str, columns: Sequence[str]) -> DataFrame
     )
 
 
+def _pack_sparse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for table in _blocks(batches):
+        marks, entries = table["mark"].to_numpy(), table["entries"].chunk(0)
+        sizes = np.diff(entries.offsets.to_numpy())
+        flat = entries.flatten()
+        keys, at = np.unique(flat.field("key").to_numpy(), return_inverse=True)
+        yield _row(marks=marks, sizes=sizes.astype(np.int64), keys=keys.astype(np.int64), at=at.astype(np.int64), values=flat.field("value").to_numpy())
+
+
+def pack_sparse(points: DataFrame, uid: str, column: str) -> DataFrame:
+    """Packed points of one ``map<int,double>`` column."""
+    return points.select(F.xxhash64(uid).alias("mark"), F.map_entries(column).alias("entries")).mapInArrow(
+        _pack_sparse, "marks binary, sizes binary, keys binary, at binary, values binary"
+    )
+
+
 # --------------------------------------------------------------------------- rounds
 
 
@@ -233,3 +249,44 @@ def dense_round(packed: DataFrame, centers: Sequence[Sequence[float]], metric: M
         size, marks, before = total.get(cluster, (0, 0, [0.0] * len(values)))
         total[cluster] = size + n, marks ^ mark, [a + b for a, b in zip(before, values)]
     return {cluster: (n, mark, [s / n for s in values]) for cluster, (n, mark, values) in total.items()}
+
+
+def _sparse_sums(batches: Iterator[pa.RecordBatch], centers: list[dict[int, float]], metric: Metric) -> Iterator[pa.RecordBatch]:
+    k = len(centers)
+    known = np.array(sorted({key for c in centers for key in c}), np.int64)
+    table = np.array([[c.get(key, 0.0) for key in known.tolist()] + [0.0] for c in centers])
+    squares = [sum((c[key] * c[key] for key in sorted(c)), 0.0) for c in centers]
+    types = dict(marks=np.int64, sizes=np.int64, keys=np.int64, at=np.int64, values=np.float64)
+    for marks, sizes, keys, at, values in _rows(batches, **types):
+        n, row = len(marks), np.repeat(np.arange(len(marks)), sizes)
+        place = np.searchsorted(known, keys)
+        place[~np.isin(keys, known)] = len(known)
+        own = np.bincount(row, values * values, n)
+        with np.errstate(all="ignore"):
+            cluster = _least(PRODUCTS[metric](np.bincount(row, values * c[place][at], n), own, s) for c, s in zip(table, squares))
+        prints = np.zeros(k, np.int64)
+        np.bitwise_xor.at(prints, cluster, marks)
+        counts = np.bincount(cluster, minlength=k)
+        code = cluster[row] * len(keys) + at
+        sums, held = np.bincount(code, values, k * len(keys)), np.flatnonzero(np.bincount(code, minlength=k * len(keys)))
+        kept, none = np.flatnonzero(counts), np.zeros(len(held), np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array(np.concatenate([kept, held // max(len(keys), 1)]).astype(np.int32)),
+                pa.concat_arrays([pa.nulls(len(kept), pa.int64()), pa.array(keys[held % max(len(keys), 1)])]),
+                pa.array(np.concatenate([counts[kept], none])), pa.array(np.concatenate([prints[kept], none])),
+                pa.array(np.concatenate([np.zeros(len(kept)), sums[held]])),
+            ],
+            ["cluster", "key", "n", "print", "s"],
+        )
+
+
+def sparse_round(packed: DataFrame, centers: list[dict[int, float]], metric: Metric) -> dict[int, tuple[int, int, dict[int, float]]]:
+    """Per cluster: member count, membership fingerprint and mean without its zeros."""
+    sums = packed.mapInArrow(partial(_sparse_sums, centers=centers, metric=metric), "cluster int, key long, n long, print long, s double")
+    rows = sums.groupBy("cluster", "key").agg(F.sum("n"), F.bit_xor("print"), F.sum("s")).collect()
+    out: dict = {r[0]: (r[2], r[3], {}) for r in rows if r["key"] is None}
+    for cluster, key, _, _, total in sorted((r for r in rows if r["key"] is not None), key=lambda r: r[:2]):
+        if total != 0.0:
+            out[cluster][2][key] = total / out[cluster][0]
+    return out

@@ -152,7 +152,11 @@ class SparseSpace:
 
     def pack(self, prepared: DataFrame, metric: Metric) -> DataFrame | None:
         """The prepared points in blocks, or None if the metric is not known for them."""
-        return None
+        return blocks.pack_sparse(prepared, UID, "_m") if metric in blocks.PRODUCTS else None
+
+    def packed_stats(self, packed: DataFrame, centers: Sequence, metric: Metric) -> dict[int, tuple[int, int, dict[int, float]]]:
+        """:meth:`round_stats` of packed points."""
+        return blocks.sparse_round(packed, centers, metric)
 
     def finite(self, center: dict[int, float]) -> bool:
         return all(map(math.isfinite, center.values()))

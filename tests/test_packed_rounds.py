@@ -32,6 +32,17 @@ def test_dense_rounds(spark, metric):
     lloyd.release(points)
 
 
+def test_sparse_rounds(spark):
+    rng = random.Random(6)
+    rows = [({k: float(rng.randint(-1, 3)) for k in rng.sample(range(9), rng.randint(0, 4))},) for _ in range(2000)]
+    space, measure = lloyd.SparseSpace(), resolve("tanimoto")
+    points = lloyd.prepare(spark.createDataFrame(rows, "tags map<int,double>"), space)
+    for centers in ([{1: 1.0, 2: 0.5}, {3: 2.0}, {20: 1.0}, {3: 2.0}], [{}, {0: 1.0}]):
+        expected = space.round_stats(points, lloyd.assign_column(space, centers, measure))
+        assert_same_stats(space.packed_stats(space.pack(points, measure), centers, measure), expected)
+    lloyd.release(points)
+
+
 def test_most_points_are_not_compared_one_by_one(monkeypatch):
     """A round compares only the points of leaves that lie between centres."""
     import numpy as np
