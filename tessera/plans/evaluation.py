@@ -9,6 +9,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.metrics import euclidean
 from tessera.operators import lloyd
 from tessera.operators.agreement import adjusted_rand, silhouette
 from tessera.operators.prepare import random_centers
@@ -31,18 +32,21 @@ def score_cluster_counts(points: DataFrame, ks: Sequence[int], seed: int = DEFAU
     """
     space = lloyd.DenseSpace(2)
     prepared = lloyd.prepare(points, space)
+    packed = space.pack(prepared, euclidean).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         bounds = lloyd.prepared_bounds(prepared, space)
         if bounds[0][0] is None:
             raise ValueError("there are no points to fit")
+        packed.count()
 
         def scored(k: int) -> tuple:
-            fit = lloyd.fit_prepared(prepared, space, random_centers(bounds, k, seed))
-            return k, len(fit.centers), fit.iterations, fit.converged, silhouette(prepared, fit)
+            fit = lloyd.fit_prepared(prepared, space, random_centers(bounds, k, seed), packed=packed)
+            return k, len(fit.centers), fit.iterations, fit.converged, silhouette(prepared, fit, packed)
 
         with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
             rows = list(pool.map(scored, ks))
     finally:
+        packed.unpersist()
         lloyd.release(prepared)
     greatest = max((r[4] for r in rows if r[4] is not None), default=None)
     best = min((r[0] for r in rows if r[4] is not None and r[4] >= greatest - EQUAL_SCORE), default=None)
