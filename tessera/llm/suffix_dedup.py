@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.words import byte_blocks, mix, prefix_hashes, span_hashes
+from tessera.sources.tables import broadcast_small
 from tessera.workspace import job_dir
 
 LENGTH = 100
@@ -224,7 +225,11 @@ def remove_repeats(spark: SparkSession, documents: DataFrame) -> DataFrame:
         return spark.read.parquet(f"{path}/{name}")
 
     texts = documents.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 62))).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
-    texts = texts.withColumn("version", F.xxhash64("text"))
+    # Texts are told apart by a hash only under an id that has several, since a hash in every run takes much disk.
+    text_hash = F.xxhash64("text")
+    several = texts.groupBy("id").agg(F.min(text_hash).alias("least"), F.max(text_hash).alias("greatest")).where("least < greatest")
+    several = stored(several.select("id", F.lit(True).alias("several")), "several")
+    texts = texts.join(broadcast_small(several), "id", "left").withColumn("version", F.when(F.col("several"), text_hash).otherwise(0)).drop("several")
     runs = texts.select("id", "version", "text").mapInArrow(_run_rows, "id long, version long, run long, anchor long, body long").repartition("anchor")
     by_text = Window.partitionBy("anchor").orderBy("body", "id", "version", "run")
     group = Window.partitionBy("anchor")
