@@ -87,7 +87,8 @@ class DenseSpace:
 
     def pack(self, prepared: DataFrame, metric: Metric) -> DataFrame | None:
         """The prepared points in blocks, or None if the metric is not known for them."""
-        return blocks.pack_dense(prepared, UID, self.cols) if metric in blocks.SPANS else None
+        known = metric in blocks.SPANS or metric in blocks.PRODUCTS
+        return blocks.pack_dense(prepared, UID, self.cols) if known else None
 
     def packed_stats(self, packed: DataFrame, centers: Sequence, metric: Metric) -> dict[int, tuple[int, int, list[float]]]:
         """:meth:`round_stats` of packed points."""

@@ -17,7 +17,7 @@ def assert_same_stats(packed: dict, expected: dict) -> None:
         assert packed[cluster][2] == pytest.approx(mean, abs=1e-9)
 
 
-@pytest.mark.parametrize("metric", ["euclidean", "manhattan", "great_circle"])
+@pytest.mark.parametrize("metric", ["euclidean", "manhattan", "great_circle", "cosine", "tanimoto"])
 def test_dense_rounds(spark, metric):
     rng = random.Random(5)
     # Crowded places that lie wholly with one centre, and a grid with many ties.
