@@ -29,6 +29,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from tessera.llm.words import byte_blocks, mix, prefix_hashes, span_hashes
 from tessera.sources.tables import broadcast_small
@@ -132,11 +133,22 @@ def _run_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+@F.arrow_udf(BinaryType())
+def _packed(texts: pa.Array) -> pa.Array:
+    codec = pa.Codec("zstd", 1)
+    return pa.array([codec.compress(t.as_buffer(), asbytes=True) for t in texts], pa.binary())
+
+
+def _bytes(text: pa.Scalar, size: pa.Scalar) -> bytes:
+    """The bytes of a text, which is packed if it comes with its size."""
+    return pa.decompress(text.as_buffer(), size.as_py(), "zstd", asbytes=True) if size.is_valid else text.as_py()
+
+
 def _run_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The texts of the wanted runs of each document."""
     for batch in batches:
-        for doc, version, text, wanted in zip(batch["id"], batch["version"], batch["text"], batch["wanted"]):
-            data = text.as_py().encode()
+        for doc, version, text, size, wanted in zip(*[batch[c] for c in ("id", "version", "text", "size", "wanted")]):
+            data = _bytes(text, size)
             runs = wanted.values.field("run").to_numpy()
             texts = [data[r >> 7 : (r >> 7) + (r & 127) + LENGTH] for r in runs.tolist()]
             yield pa.RecordBatch.from_arrays(
@@ -190,8 +202,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge each document's spans and cut them from its bytes."""
     for batch in batches:
         out = []
-        for text, spans in zip(batch["text"], batch["spans"]):
-            data = text.as_py().encode()
+        for text, size, spans in zip(batch["text"], batch["size"], batch["spans"]):
+            data = _bytes(text, size)
             kept, done, removed, merged = [], 0, 0, 0
             if spans.is_valid:
                 starts, ends = spans.values.field("start").to_numpy(), spans.values.field("end").to_numpy()
@@ -213,7 +225,10 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _joined(texts: DataFrame, spans: DataFrame, rows: int, how: str) -> DataFrame:
-    return texts.join(F.broadcast(spans) if rows <= BROADCAST_SPANS else spans, ["id", "version"], how)
+    """Texts as bytes, with their spans.  Texts that have to be shuffled are packed, as a shuffle keeps them on disk."""
+    if rows <= BROADCAST_SPANS:
+        return texts.withColumns({"text": F.col("text").cast("binary"), "size": F.lit(None).cast("int")}).join(F.broadcast(spans), ["id", "version"], how)
+    return texts.withColumns({"text": _packed("text"), "size": F.octet_length("text")}).join(spans, ["id", "version"], how)
 
 
 def remove_repeats(spark: SparkSession, documents: DataFrame) -> DataFrame:
@@ -252,7 +267,7 @@ def remove_repeats(spark: SparkSession, documents: DataFrame) -> DataFrame:
 
     spans = whole.unionByName(partly)
     per_document = spans.groupBy("id", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return _joined(texts, per_document, marked.count() + partly.count(), "left").select("doc_id", "text", "spans").mapInArrow(
+    return _joined(texts, per_document, marked.count() + partly.count(), "left").select("doc_id", "text", "size", "spans").mapInArrow(
         _cut, f"doc_id {dict(documents.dtypes)['doc_id']}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     )
 

@@ -121,6 +121,21 @@ def test_texts_under_one_id_are_documents_of_their_own(spark):
     assert sorted((r.doc_id, bytes(r.kept).decode()) for r in found if r.n_removed) in ([(1, "and one end"), (2, "")], [(1, "nd one end"), (2, "")])
 
 
+def test_shuffled_texts_are_packed(spark, monkeypatch):
+    rng = random.Random(21)
+    shared = sentence(rng, 60)
+    texts = [(1, f"{shared} \u00fc"), (2, f"{sentence(rng, 900)} {shared}"), (3, ""), (4, None), (5, f"x{shared[:150]}")]
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    found = [sorted(map(tuple, suffix_dedup.remove_repeats(spark, documents).collect()))]
+    monkeypatch.setattr(suffix_dedup, "BROADCAST_SPANS", -1)
+    found.append(sorted(map(tuple, suffix_dedup.remove_repeats(spark, documents).collect())))
+    assert found[0] == found[1] and sum(r[2] > 0 for r in found[0]) == 2
+
+    long = documents.where("doc_id = 2").selectExpr("doc_id AS id", "0L AS version", "text")
+    row = suffix_dedup._joined(long, long.select("id", "version"), 1, "inner").first()
+    assert row.size == len(texts[1][1]) and len(row.text) < 0.7 * row.size
+
+
 def test_string_classes():
     rng = np.random.default_rng(2)
     data = np.concatenate([np.tile(rng.integers(97, 99, 130, dtype=np.uint8), 5), np.full(300, 97, np.uint8)])
